@@ -64,10 +64,12 @@ def latest_elements(df: DataFrame, keys: Sequence[str], version: str, array: str
     element struct as ``element_name``.  With ``distinct_snapshots`` identical
     snapshot rows count once.
     """
-    holding = df.select(*keys, version, array).filter(F.size(array) > 0)
-    if distinct_snapshots:
-        holding = holding.distinct()
+    holding = df.filter(F.size(array) > 0)
+    if not distinct_snapshots:
+        holding = holding.select(*keys, version, array)
     chosen = latest_rows(holding, keys, version)
+    if distinct_snapshots:
+        chosen = chosen.distinct()
     return chosen.select(*keys, version, F.posexplode(array).alias(index_name, element_name))
 
 

@@ -1,0 +1,25 @@
+"""Join helpers: size-checked broadcasts and band lookups."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup (in rows) that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+
+    The count is one small job over a lookup table.  Above the bound the
+    frame is returned unmarked and Spark picks a shuffle join (or adaptive
+    execution converts it when its measured size allows).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def band_lookup(df: DataFrame, bands: DataFrame, cond: Column, how: str = "left") -> DataFrame:
+    """Theta join of facts to a small band table (equality plus inclusive range)."""
+    return df.join(bounded_broadcast(bands), cond, how)

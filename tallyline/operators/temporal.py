@@ -35,7 +35,7 @@ def validity_intervals(df: DataFrame, partition_by: Sequence[str | Column],
 
 def asof_lookup(left: DataFrame, right: DataFrame, key: str, at: Column,
                 start: str, end: str, payload: Mapping[str, Column],
-                partition_extra: Sequence[str] = ()) -> DataFrame:
+                channel: str | None = None, channels: Sequence[str] = ()) -> DataFrame:
     """Attach to each ``left`` row the ``right`` interval that covers ``at``.
 
     Same result as a left join on ``key`` and ``at BETWEEN start AND end`` when
@@ -47,11 +47,16 @@ def asof_lookup(left: DataFrame, right: DataFrame, key: str, at: Column,
     re-tested.  Work is linear in the rows of a key, so a hot key costs one
     sort rather than a quadratic pair check.  NULL keys and NULL instants
     never match.  ``payload`` maps output names to expressions over ``right``.
+
+    With ``channel``, the right rows form separate interval sets per value in
+    ``channels`` (for example one per source); each left row then gets one
+    match per channel, in columns named ``<payload>_<channel value>``.
     """
     names = list(payload)
+    chan = F.col(channel) if channel else F.lit(None).cast("string")
     cand = right.select(
         F.col(key).alias("__key"),
-        *[F.col(c).alias(c) for c in partition_extra],
+        chan.alias("__chan"),
         F.col(start).cast("timestamp_ntz").alias("__t"),
         F.struct(F.col(start).cast("timestamp_ntz").alias("s"),
                  F.coalesce(F.col(end).cast("timestamp_ntz"),
@@ -62,16 +67,20 @@ def asof_lookup(left: DataFrame, right: DataFrame, key: str, at: Column,
                  .withColumn("__t", at.cast("timestamp_ntz"))
                  .withColumn("__side", F.lit(0)))
     both = probe.unionByName(cand, allowMissingColumns=True)
-    w = (Window.partitionBy("__key", *partition_extra).orderBy("__t")
+    w = (Window.partitionBy("__key").orderBy("__t")
          .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    best = F.max(F.when(F.col("__side") == 1, F.col("__cand"))).over(w)
-    hit = (F.col("__best").isNotNull() & F.col("__key").isNotNull()
-           & F.col("__t").isNotNull() & (F.col("__best.e") >= F.col("__t")))
-    out = (both.withColumn("__best", best)
-               .filter(F.col("__side") == 0)
-               .select(*left.columns,
-                       *[F.when(hit, F.col(f"__best.{n}")).alias(n) for n in names]))
-    return out
+    is_cand = F.col("__side") == 1
+    groups = [(None, is_cand)] if not channel else [
+        (v, is_cand & (F.col("__chan") == v)) for v in channels]
+    outputs = []
+    for value, cond in groups:
+        best = f"__best_{value}" if value else "__best"
+        both = both.withColumn(best, F.max(F.when(cond, F.col("__cand"))).over(w))
+        hit = (F.col(best).isNotNull() & F.col("__key").isNotNull()
+               & F.col("__t").isNotNull() & (F.col(f"{best}.e") >= F.col("__t")))
+        outputs += [F.when(hit, F.col(f"{best}.{n}")).alias(f"{n}_{value}" if value else n)
+                    for n in names]
+    return both.filter(F.col("__side") == 0).select(*left.columns, *outputs)
 
 
 def month_spine(start_month: str, end_month: str) -> Column:

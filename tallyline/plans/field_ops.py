@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.columns import full_name, size_band, title_case
@@ -713,8 +713,12 @@ def job_funnel(detail: DataFrame, conversion: DataFrame, summary: DataFrame) ->
     error.
     """
     partner = conversion.select(F.col("initial_job_id").alias("__jid"),
-                                "associated_job_id", "associated_job_number",
-                                "associated_job_type").dropDuplicates(["__jid"])
+                                F.col("associated_job_id").alias("partner_job_id"),
+                                F.col("associated_job_number").alias("partner_job_number"),
+                                F.col("associated_job_type").alias("partner_job_type"))
+    first = Window.partitionBy("__jid").orderBy("partner_job_id", "partner_job_number")
+    partner = (partner.withColumn("__n", F.row_number().over(first))
+               .filter(F.col("__n") == 1).drop("__n"))
     cost = summary.groupBy(F.col("job_id").alias("__cid")).agg(
         F.max("total_job_cost").alias("total_job_cost"))
     joined = (detail.join(partner, F.col("job_id") == F.col("__jid"), "left")
@@ -726,14 +730,14 @@ def job_funnel(detail: DataFrame, conversion: DataFrame, summary: DataFrame) ->
               .when(F.col("status").isin("Lead", "Pending Sales", "Estimate Sent"), "Unstarted")
               .otherwise("WIP"))
     potential = (F.col("job_type") == EMERGENCY_TYPE) & (
-        (F.col("associated_job_type") == REBUILD_TYPE)
-        | (F.col("associated_job_id").isNull()
+        (F.col("partner_job_type") == REBUILD_TYPE)
+        | (F.col("partner_job_id").isNull()
            & ((F.col("status") != "Closed")
               | ~F.coalesce(F.col("reason_for_closing"), F.lit("")).like("Internal Error%"))))
     return joined.select(
         "job_id", "job_number", "job_name", "job_type", "division", "status",
         "reason_for_closing", "date_added", "last_update", "associated_job_id",
-        "associated_job_number", "total_job_cost",
+        "partner_job_id", "partner_job_number", "total_job_cost",
         numeric.alias("numeric_job_number"), status.alias("funnel_status"),
         F.coalesce(potential, F.lit(False)).alias("potential_conversion"))
 

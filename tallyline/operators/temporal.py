@@ -41,46 +41,57 @@ def asof_lookup(left: DataFrame, right: DataFrame, key: str, at: Column,
     Same result as a left join on ``key`` and ``at BETWEEN start AND end`` when
     the right intervals of a key do not overlap, which holds for intervals
     made by :func:`validity_intervals` (a degenerate ``end < start`` row never
-    matches).  Instead of testing every pair of a key, both sides are unioned,
-    sorted once by time within the key, and each left row carries the right
-    interval with the greatest ``(start, end)`` at or before it; its end is then
-    re-tested.  Work is linear in the rows of a key, so a hot key costs one
-    sort rather than a quadratic pair check.  NULL keys and NULL instants
-    never match.  ``payload`` maps output names to expressions over ``right``.
+    matches).  No pair of rows is ever tested:
+
+    1. right intervals are reduced to the best one per ``(key, start)``, the
+       one with the greatest ``(start, end)``;
+    2. left rows are reduced to their distinct ``(key, at)`` points;
+    3. both point sets are sorted once per key and each left point carries
+       the best interval starting at or before it (a running maximum);
+    4. the resolved points are joined back to the left rows on
+       ``(key, at)`` and the interval's end is re-tested.
+
+    Only step 3 sorts by key, and it sees distinct instants, not rows; the
+    row-level work is an equi-join on ``(key, at)`` that spreads a hot key
+    over its instants.  NULL keys and NULL instants never match.  ``payload``
+    maps output names to expressions over ``right``.
 
     With ``channel``, the right rows form separate interval sets per value in
     ``channels`` (for example one per source); each left row then gets one
     match per channel, in columns named ``<payload>_<channel value>``.
     """
     names = list(payload)
-    chan = F.col(channel) if channel else F.lit(None).cast("string")
-    cand = right.select(
-        F.col(key).alias("__key"),
-        chan.alias("__chan"),
-        F.col(start).cast("timestamp_ntz").alias("__t"),
-        F.struct(F.col(start).cast("timestamp_ntz").alias("s"),
-                 F.coalesce(F.col(end).cast("timestamp_ntz"),
-                            F.lit(_MIN_TS).cast("timestamp_ntz")).alias("e"),
-                 *[payload[n].alias(n) for n in names]).alias("__cand"),
-    ).filter(F.col("__t").isNotNull()).withColumn("__side", F.lit(1))
-    probe = (left.withColumn("__key", F.col(key))
-                 .withColumn("__t", at.cast("timestamp_ntz"))
-                 .withColumn("__side", F.lit(0)))
-    both = probe.unionByName(cand, allowMissingColumns=True)
+    cand = F.struct(F.col(start).cast("timestamp_ntz").alias("s"),
+                    F.coalesce(F.col(end).cast("timestamp_ntz"),
+                               F.lit(_MIN_TS).cast("timestamp_ntz")).alias("e"),
+                    *[payload[n].alias(n) for n in names])
+    groups = [None] if not channel else list(channels)
+    cand_cols = {g: f"__c_{g}" if g else "__c" for g in groups}
+    rows = right.select(F.col(key).alias("__key"), F.col(start).cast("timestamp_ntz")
+                        .alias("__t"), *([F.col(channel).alias("__chan")] if channel else []),
+                        cand.alias("__cand"))
+    rows = rows.filter(F.col("__key").isNotNull() & F.col("__t").isNotNull())
+    best = rows.groupBy("__key", "__t").agg(*[
+        F.max(F.col("__cand") if g is None else F.when(F.col("__chan") == g, F.col("__cand")))
+        .alias(cand_cols[g]) for g in groups])
+    points = (left.select(F.col(key).alias("__key"), at.cast("timestamp_ntz").alias("__t"))
+              .filter(F.col("__key").isNotNull() & F.col("__t").isNotNull()).distinct())
+    both = (points.withColumn("__probe", F.lit(True))
+            .unionByName(best.withColumn("__probe", F.lit(False)), allowMissingColumns=True))
     w = (Window.partitionBy("__key").orderBy("__t")
          .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    is_cand = F.col("__side") == 1
-    groups = [(None, is_cand)] if not channel else [
-        (v, is_cand & (F.col("__chan") == v)) for v in channels]
+    resolved = both.select("__key", "__t", "__probe",
+                           *[F.max(c).over(w).alias(c) for c in cand_cols.values()]
+                           ).filter(F.col("__probe")).drop("__probe")
+    resolved = resolved.withColumnRenamed("__key", "__rk").withColumnRenamed("__t", "__rt")
+    probe = left.withColumn("__lk", F.col(key)).withColumn("__lt", at.cast("timestamp_ntz"))
+    joined = probe.join(resolved, (F.col("__lk") == F.col("__rk"))
+                        & (F.col("__lt") == F.col("__rt")), "left")
     outputs = []
-    for value, cond in groups:
-        best = f"__best_{value}" if value else "__best"
-        both = both.withColumn(best, F.max(F.when(cond, F.col("__cand"))).over(w))
-        hit = (F.col(best).isNotNull() & F.col("__key").isNotNull()
-               & F.col("__t").isNotNull() & (F.col(f"{best}.e") >= F.col("__t")))
-        outputs += [F.when(hit, F.col(f"{best}.{n}")).alias(f"{n}_{value}" if value else n)
-                    for n in names]
-    return both.filter(F.col("__side") == 0).select(*left.columns, *outputs)
+    for g, c in cand_cols.items():
+        hit = F.col(c).isNotNull() & (F.col(f"{c}.e") >= F.col("__lt"))
+        outputs += [F.when(hit, F.col(f"{c}.{n}")).alias(f"{n}_{g}" if g else n) for n in names]
+    return joined.select(*left.columns, *outputs)
 
 
 def month_spine(start_month: str, end_month: str) -> Column:

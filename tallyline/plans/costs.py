@@ -10,11 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyline.functions.columns import (
-    at_midnight, division_of, month_start, natural_account_of,
-)
+from tallyline.functions.columns import division_of, month_start, natural_account_of
 from tallyline.operators.snapshots import drop_repeats, live_rows
-from tallyline.operators.temporal import validity_intervals
+from tallyline.operators.sequence import day_intervals, running_aggregate
 from tallyline.sources.sinks import publish
 from tallyline.sources.tables import read_table
 
@@ -73,17 +71,19 @@ def work_billed(txns: DataFrame) -> DataFrame:
     Partitioned by job number alone (company ignored); rows fully tied on
     (accounting date, date stamp, time stamp) share one running total.  Each
     row is valid from its accounting date until one minute before the next
-    row's.
+    row's.  Totals and intervals are computed per job and day with carried
+    offsets, so a job with a very large share of rows is still spread over
+    many tasks.
     """
     billed = txns.filter(F.col("transaction_type") == "Work billed").select(
         "row_id", "job", "accounting_date", "date_stamp", "time_stamp", "amount")
-    peers = [F.col("accounting_date").asc_nulls_last(), F.col("date_stamp").asc_nulls_last(),
-             F.col("time_stamp").asc_nulls_last()]
-    w = (Window.partitionBy("job").orderBy(*peers)
-         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    with_total = billed.withColumn("work_billed_to_date", F.sum("amount").over(w))
-    return validity_intervals(with_total, ["job"], [*peers, F.col("row_id").asc_nulls_last()],
-                              at_midnight("accounting_date"))
+    peers = [F.col(c).asc_nulls_last() for c in ("accounting_date", "date_stamp", "time_stamp")]
+    with_total = running_aggregate(billed, ["job"], "accounting_date", peers, F.col("amount"),
+                                   "work_billed_to_date", peers=True)
+    return day_intervals(with_total, ["job"], "accounting_date",
+                         [*peers, F.col("row_id").asc_nulls_last()]).select(
+        "row_id", "job", "accounting_date", "date_stamp", "time_stamp", "amount",
+        "work_billed_to_date", "valid_from", "valid_to")
 
 
 def run_work_billed(spark: SparkSession, root: str) -> DataFrame:
@@ -114,8 +114,8 @@ def percent_overrides(txns: DataFrame) -> DataFrame:
         F.col("amount").alias("override"))
     order = [F.col(c).asc_nulls_last() for c in
              ("transaction_date", "date_stamp", "time_stamp", "row_id")]
-    return (validity_intervals(rows, ["job"], order, at_midnight("transaction_date"))
-            .drop("date_stamp"))
+    return day_intervals(rows, ["job"], "transaction_date", order).select(
+        "row_id", "job", "transaction_date", "time_stamp", "override", "valid_from", "valid_to")
 
 
 def run_percent_overrides(spark: SparkSession, root: str) -> DataFrame:

@@ -33,12 +33,16 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.columns import at_midnight, safe_ratio
 from tallyline.operators.snapshots import active_rows
-from tallyline.operators.temporal import asof_lookup, validity_intervals
+from tallyline.operators.sequence import (
+    day_intervals, previous_value, running_aggregate, sequence_number,
+)
+from tallyline.operators.temporal import asof_lookup
 from tallyline.plans.costs import (
     COST_TYPES, job_cost_transactions, percent_overrides, work_billed,
 )
 from tallyline.plans.jobs import estimated_cost_rate, with_job_status
 from tallyline.plans.payables import pending_payables
+from tallyline.sources.staging import stage
 from tallyline.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2026, 6, 30)
@@ -163,18 +167,19 @@ def contract_timeline(events: DataFrame) -> DataFrame:
 
     Contract = running maximum of size (0 before any) plus the running sum of
     scheduled values, row by row in event order; estimated cost = contract x
-    cost rate.  Each event is valid until one minute before the next.
+    cost rate.  Each event is valid until one minute before the next.  The
+    running values are computed per job and day with carried offsets.
     """
     order = event_order()
-    running = (Window.partitionBy("job").orderBy(*order)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     size_value = F.when(F.col("transaction_type") == SIZE, F.col("amount"))
     sched_value = F.when(F.col("transaction_type") == SCHEDULED, F.col("amount")).otherwise(0)
-    contract = (F.coalesce(F.max(size_value).over(running), F.lit(0))
-                + F.sum(sched_value).over(running)).cast("decimal(28,2)")
-    with_value = events.withColumn("contract_value", contract).withColumn(
-        "estimated_cost", (F.col("contract_value") * F.col("cost_rate")).cast("decimal(28,2)"))
-    return validity_intervals(with_value, ["job"], order, at_midnight("event_date"))
+    rows = running_aggregate(events, ["job"], "event_date", order, size_value, "__size", "max")
+    rows = running_aggregate(rows, ["job"], "event_date", order, sched_value, "__sched")
+    contract = (F.coalesce(F.col("__size"), F.lit(0)) + F.col("__sched")).cast("decimal(28,2)")
+    with_value = (rows.withColumn("contract_value", contract).drop("__size", "__sched")
+                  .withColumn("estimated_cost", (F.col("contract_value") * F.col("cost_rate"))
+                              .cast("decimal(28,2)")))
+    return day_intervals(with_value, ["job"], "event_date", order)
 
 
 def cost_events(txns: DataFrame, pending: DataFrame) -> DataFrame:
@@ -202,8 +207,7 @@ def cost_events(txns: DataFrame, pending: DataFrame) -> DataFrame:
              ("accounting_date", "time_stamp", "type", "entry_stamp", "operator_stamp", "__tie",
               "amount")]
     both = ledger.unionByName(unposted)
-    return validity_intervals(both, ["source", "job"], order,
-                              at_midnight("accounting_date")).drop("__tie")
+    return day_intervals(both, ["source", "job"], "accounting_date", order).drop("__tie")
 
 
 def run_cost_events(spark: SparkSession, root: str) -> DataFrame:
@@ -279,30 +283,43 @@ def timeline_order(date: str = "event_date") -> list[Column]:
             F.col("cost_source").asc_nulls_last(), F.col("contract_value").asc_nulls_last()]
 
 
+def order_key(cols: Sequence[str]) -> Column:
+    """A struct whose ordering equals ascending order on ``cols`` with NULLs last."""
+    return F.struct(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(c)
+                      for c in cols])
+
+
+TIMELINE_ORDER = ("event_date", "time_stamp", "event_type", "entry_stamp", "operator_stamp",
+                  "cost_amount", "cost_source", "contract_value")
+
+
 def cumulative_cost(timeline: DataFrame) -> DataFrame:
     """Job-to-date cost on every timeline event.
 
-    The cost is a running sum by date, equal for all events of one date.  A
-    NULL or zero contract, estimate or rate takes the value on the job's
-    latest event (kept as is when that is NULL too).
+    The cost is a running sum by date, equal for all events of one date,
+    computed per job and day with carried offsets.  A NULL or zero contract,
+    estimate or rate takes the value on the job's latest dated event (kept
+    as is when that is NULL too); the latest values come from one grouped
+    pass joined back by job.
     """
-    whole = Window.partitionBy("job")
-    latest_key = F.struct(F.col("event_date"), F.col("time_stamp"), F.col("event_type"),
-                          F.col("entry_stamp"), F.col("operator_stamp"), F.col("cost_amount"),
-                          F.col("cost_source"))
+    latest = order_key(TIMELINE_ORDER)
+    filled = ("contract_value", "estimated_cost", "cost_rate")
+    summary = timeline.filter(F.col("event_date").isNotNull()).groupBy(
+        F.col("job").alias("__kj")).agg(
+        *[F.max_by(F.col(c), latest).alias(f"__last_{c}") for c in filled])
+    rows = timeline.join(summary, F.col("job").eqNullSafe(F.col("__kj")), "left").drop("__kj")
 
     def backfill(col: str) -> Column:
-        last_value = F.max_by(F.col(col), latest_key).over(whole)
         return F.when(F.col(col).isNull() | (F.col(col) == 0),
-                      F.coalesce(last_value, F.col(col))).otherwise(F.col(col))
+                      F.coalesce(F.col(f"__last_{col}"), F.col(col))).otherwise(F.col(col))
 
-    by_date = (Window.partitionBy("job").orderBy(F.col("event_date").asc_nulls_last())
-               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    return timeline.select(
-        "job", "event_date", "cost_amount",
-        *[backfill(c).alias(c) for c in ("contract_value", "estimated_cost", "cost_rate")],
-        F.sum("cost_amount").over(by_date).cast("decimal(28,2)").alias("jtd_cost"),
-        "cost_source", "event_type", "time_stamp", "entry_stamp", "operator_stamp")
+    rows = rows.select("job", "event_date", "cost_amount", *[backfill(c).alias(c) for c in filled],
+                       "cost_source", "event_type", "time_stamp", "entry_stamp", "operator_stamp")
+    rows = running_aggregate(rows, ["job"], "event_date", [F.col("event_date").asc_nulls_last()],
+                             F.col("cost_amount"), "jtd_cost", peers=True)
+    return rows.select("job", "event_date", "cost_amount", *filled,
+                       F.col("jtd_cost").cast("decimal(28,2)").alias("jtd_cost"),
+                       "cost_source", "event_type", "time_stamp", "entry_stamp", "operator_stamp")
 
 
 def completion_inputs(cumulative: DataFrame, overrides: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -367,78 +384,132 @@ def revenue_recognition(jtd: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
     Flags: cost overrun when the latest cost exceeds 1.25 x the latest
     estimate; to complete when the latest completion is 65-99 % and the last
     event is more than 60 days before ``as_of``; has size; is latest.
+    Increments and event numbers are computed per job and day with values
+    carried from earlier days; job-level values come from the job's last
+    event and a grouped pass, joined back by job.
     """
     rows = jtd.filter(F.col("event_date") <= F.lit(as_of))
     if excluded_jobs:
         rows = rows.filter(~F.col("job").isin(*excluded_jobs))
     order = timeline_order()
-    w = Window.partitionBy("job").orderBy(*order)
-    whole = Window.partitionBy("job")
-    key = F.struct(*[F.col(c) for c in ("event_date", "time_stamp", "event_type", "entry_stamp",
-                                        "operator_stamp", "cost_amount", "cost_source",
-                                        "contract_value")])
+    rows = sequence_number(rows, ["job"], "event_date", order, "event_number")
+    cum = ("jtd_revenue", "jtd_cost", "jtd_work_billed")
+    rows = previous_value(rows, ["job"], "event_date", order,
+                          F.struct(*[F.col(c) for c in cum]), "__prev")
 
     def inc(col: str) -> Column:
-        return (F.col(col) - F.lag(col, 1, 0).over(w)).cast("decimal(28,2)")
-
-    latest_cost = F.max_by("jtd_cost", key).over(whole)
-    latest_estimate = F.max_by("estimated_cost", key).over(whole)
-    latest_completion = F.max_by("completion", key).over(whole)
-    latest_date = F.max("event_date").over(whole)
+        prev = F.when(F.col("__prev").isNull(), F.lit(0)).otherwise(F.col(f"__prev.{col}"))
+        return (F.col(col) - prev).cast("decimal(28,2)")
+
+    last = rows.filter(F.col("event_number") == F.col("event_number_count")).select(
+        F.col("job").alias("__lj"), F.col("jtd_cost").alias("__lcost"),
+        F.col("estimated_cost").alias("__lest"),
+        F.col("completion").alias("latest_completion"))
+    whole = rows.groupBy(F.col("job").alias("__wj")).agg(
+        F.max("event_date").alias("latest_event_date"),
+        F.max(F.col("event_type") == SIZE).alias("has_size"))
+    per_job = last.join(whole, F.col("__lj") == F.col("__wj"), "inner").drop("__wj")
+    rows = rows.join(per_job, F.col("job") == F.col("__lj"), "left")
     lo, hi = TO_COMPLETE_RANGE
-    number = F.row_number().over(w)
     return rows.select(
         *jtd.columns,
         inc("jtd_revenue").alias("incremental_revenue"),
         inc("jtd_cost").alias("incremental_cost"),
         inc("jtd_work_billed").alias("incremental_work_billed"),
-        number.alias("event_number"),
-        F.coalesce(latest_cost > latest_estimate * OVERRUN_FACTOR, F.lit(False))
+        "event_number",
+        F.coalesce(F.col("__lcost") > F.col("__lest") * OVERRUN_FACTOR, F.lit(False))
         .alias("cost_overrun"),
-        latest_date.alias("latest_event_date"),
-        latest_completion.alias("latest_completion"),
-        F.coalesce(latest_completion.between(lo, hi)
-                   & (latest_date < F.date_sub(F.lit(as_of), TO_COMPLETE_IDLE_DAYS)),
+        "latest_event_date", "latest_completion",
+        F.coalesce(F.col("latest_completion").between(lo, hi)
+                   & (F.col("latest_event_date") < F.date_sub(F.lit(as_of),
+                                                              TO_COMPLETE_IDLE_DAYS)),
                    F.lit(False)).alias("to_complete"),
-        F.max((F.col("event_type") == SIZE).cast("int")).over(whole).cast("boolean")
-        .alias("has_size"),
-        (number == F.count(F.lit(1)).over(whole)).alias("is_latest"))
+        "has_size",
+        (F.col("event_number") == F.col("event_number_count")).alias("is_latest"))
 
 
 # ---------------------------------------------------------------- assembled runs
 
 class RevenueInputs:
-    """The shared inputs of the revenue chain, built once from the landed tables."""
+    """The revenue chain over one set of landed tables, each layer built once.
+
+    With ``staged`` (the default) every layer that later layers read is
+    written once to the shared checkpoint folder and read back: the job-cost
+    transactions, the job dimension, the contract events and timeline, the
+    cost events, the event timeline, the cumulative cost and the job-to-date
+    revenue.  Each plan then spans one layer, lineage is cut at every layer,
+    and the job-cost feed is scanned and de-duplicated once.
+    """
 
     def __init__(self, cost_entries: DataFrame, payable_headers: DataFrame,
-                 payable_lines: DataFrame, job_versions: DataFrame, rate_cards: DataFrame):
-        self.txns = job_cost_transactions(cost_entries)
-        self.pending = pending_payables(payable_headers, payable_lines)
-        self.jobs = revenue_jobs(job_versions, estimated_cost_rate(job_versions, rate_cards))
-        self.billed = work_billed(self.txns)
-        self.overrides = percent_overrides(self.txns)
+                 payable_lines: DataFrame, job_versions: DataFrame, rate_cards: DataFrame,
+                 staged: bool = True):
+        self._staged = staged
+        self._layers: dict[str, DataFrame] = {}
+        self._sources = (cost_entries, payable_headers, payable_lines, job_versions, rate_cards)
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "RevenueInputs":
         return cls(*[read_table(spark, root, t) for t in REVENUE_TABLES])
 
+    def _layer(self, name: str, build) -> DataFrame:
+        if name not in self._layers:
+            df = build()
+            self._layers[name] = stage(df, name) if self._staged else df
+        return self._layers[name]
+
+    @property
+    def txns(self) -> DataFrame:
+        used = (*CONTRACT_TYPES, *COST_TYPES, "Work billed", "Percent complete")
+        return self._layer("revenue_txns", lambda: job_cost_transactions(self._sources[0])
+                           .filter(F.col("transaction_type").isin(*used))
+                           .select("row_id", "job", "transaction_type", "transaction_date",
+                                   "accounting_date", "amount", "date_stamp", "time_stamp",
+                                   "operator_stamp"))
+
+    @property
+    def jobs(self) -> DataFrame:
+        _, _, _, jv, rc = self._sources
+        return self._layer("revenue_jobs",
+                           lambda: revenue_jobs(jv, estimated_cost_rate(jv, rc)))
+
+    @property
+    def pending(self) -> DataFrame:
+        _, ph, pl, _, _ = self._sources
+        return pending_payables(ph, pl)
+
+    @property
+    def billed(self) -> DataFrame:
+        return self._layer("work_billed", lambda: work_billed(self.txns))
+
+    @property
+    def overrides(self) -> DataFrame:
+        return self._layer("percent_overrides", lambda: percent_overrides(self.txns))
+
     def contract_events(self) -> DataFrame:
-        return contract_events(self.txns, self.jobs, self.billed, self.overrides)
+        return self._layer("contract_events", lambda: contract_events(
+            self.txns, self.jobs, self.billed, self.overrides))
 
     def contract_timeline(self) -> DataFrame:
-        return contract_timeline(self.contract_events())
+        return self._layer("contract_timeline",
+                           lambda: contract_timeline(self.contract_events()))
+
+    def cost_events(self) -> DataFrame:
+        return self._layer("cost_events", lambda: cost_events(self.txns, self.pending))
 
     def event_timeline(self) -> DataFrame:
-        return event_timeline(cost_events(self.txns, self.pending), self.contract_timeline())
+        return self._layer("event_timeline", lambda: event_timeline(
+            self.cost_events(), self.contract_timeline()))
 
     def cumulative_cost(self) -> DataFrame:
-        return cumulative_cost(self.event_timeline())
+        return self._layer("cumulative_cost", lambda: cumulative_cost(self.event_timeline()))
 
     def completion_inputs(self) -> DataFrame:
         return completion_inputs(self.cumulative_cost(), self.overrides, self.jobs)
 
     def jtd_revenue(self) -> DataFrame:
-        return jtd_revenue(self.completion_inputs(), self.billed)
+        return self._layer("jtd_revenue", lambda: jtd_revenue(self.completion_inputs(),
+                                                              self.billed))
 
     def revenue_recognition(self, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
         return revenue_recognition(self.jtd_revenue(), as_of)
@@ -474,11 +545,15 @@ def run_revenue_recognition(spark: SparkSession, root: str,
 
 
 def unbilled_jobs(revenue: DataFrame) -> DataFrame:
-    """Revenue rows of jobs that have a size event but no net billing."""
+    """Revenue rows of jobs that have a size event but no net billing.
+
+    The qualifying jobs come from one grouped pass (partial aggregation) and
+    select the rows with a semi join.
+    """
     jobs = (revenue.groupBy(F.col("job").alias("__uj"))
-            .agg(F.max(F.col("has_size").cast("int")).alias("__size"),
+            .agg(F.max("has_size").alias("__size"),
                  F.sum("incremental_work_billed").alias("__billed"))
-            .filter((F.col("__size") == 1) & (F.col("__billed") == 0)))
+            .filter(F.col("__size") & (F.col("__billed") == 0)))
     return revenue.join(jobs, F.col("job") == F.col("__uj"), "left_semi")
 
 
@@ -535,30 +610,29 @@ def contract_timeline_daily(events: DataFrame) -> DataFrame:
 
     A running sum per job and transaction type by date (dates tie as peers),
     one-day validity intervals per job, and 'Size' and 'Contract Value'
-    events back-filled with the job's first value when theirs is NULL.
+    events replaced by the job's first value when that is not NULL.
     """
-    by_type = (Window.partitionBy("job", "transaction_type").orderBy(
-        F.col("event_date").asc_nulls_last())
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    value = F.sum("amount").over(by_type).cast("decimal(28,2)")
-    rows = (events.withColumn("contract_value", value)
+    rows = running_aggregate(events, ["job", "transaction_type"], "event_date",
+                             [F.col("event_date").asc_nulls_last()], F.col("amount"),
+                             "contract_value", peers=True)
+    rows = (rows.withColumn("contract_value", F.col("contract_value").cast("decimal(28,2)"))
             .withColumn("estimated_cost",
                         (F.col("contract_value") * F.col("cost_rate")).cast("decimal(28,2)")))
-    rows = validity_intervals(rows, ["job"], event_order(), F.col("event_date")
-                              .cast("timestamp_ntz"), gap="day")
-    first_key = F.struct(F.col("event_date"), F.col("time_stamp"), F.col("event_type"),
-                         F.col("entry_stamp"), F.col("operator_stamp"), F.col("amount"))
-    whole = Window.partitionBy("job")
+    rows = day_intervals(rows, ["job"], "event_date", event_order(), gap_minutes=24 * 60)
+    first = order_key(("event_date", "time_stamp", "event_type", "entry_stamp",
+                       "operator_stamp", "amount"))
+    firsts = rows.groupBy(F.col("job").alias("__fj")).agg(
+        F.min_by("contract_value", first).alias("__fc"),
+        F.min_by("estimated_cost", first).alias("__fe"))
+    rows = rows.join(firsts, F.col("job").eqNullSafe(F.col("__fj")), "left")
     fill = F.col("event_type").isin(SIZE, "Contract Value")
-
-    def first_value(col: str) -> Column:
-        return F.when(fill, F.coalesce(F.min_by(col, first_key).over(whole), F.col(col))
-                      ).otherwise(F.col(col))
-
-    return rows.select("job", "event_date", "event_type", "transaction_type", "valid_from",
-                       "valid_to", "cost_rate", first_value("contract_value").alias(
-                           "contract_value"),
-                       first_value("estimated_cost").alias("estimated_cost"))
+    return rows.select(
+        "job", "event_date", "event_type", "transaction_type", "valid_from", "valid_to",
+        "cost_rate",
+        F.when(fill, F.coalesce("__fc", "contract_value")).otherwise(F.col("contract_value"))
+        .alias("contract_value"),
+        F.when(fill, F.coalesce("__fe", "estimated_cost")).otherwise(F.col("estimated_cost"))
+        .alias("estimated_cost"))
 
 
 def run_contract_timeline_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -1,10 +1,7 @@
-"""Session construction and shared-folder helpers."""
+"""Session construction with the library's defaults."""
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings that matter for every job in the library.  Adaptive execution
@@ -27,26 +24,3 @@ def build_session(master: str = "local[*]", app_name: str = "tallyline",
     for key, value in {**SESSION_DEFAULTS, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
-
-
-def shared_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint location.
-
-    The location comes from ``spark.checkpoint.dir``; on a cluster it must be a
-    shared file system so that a lost executor's work can be read back.  The
-    caller owns the returned folder.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder")
-    return os.path.join(base, f"{purpose}-{uuid.uuid4().hex}")
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` only where none is set."""
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        current = fallback
-    spark.sparkContext.setCheckpointDir(current)
-    return current

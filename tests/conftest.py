@@ -10,9 +10,6 @@ from tallyline.session import build_session
 def spark():
     session = build_session("local[4]", "tallyline-tests", shuffle_partitions=8,
                             extra={"spark.driver.memory": "4g"})
-    scratch = tempfile.mkdtemp(prefix="tallyline-tests-")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

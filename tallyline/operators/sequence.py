@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.functions.columns import open_end
+
 # Stand-in for a NULL segment so that it sorts after every real day.
 _LAST_SEGMENT = dt.date(9999, 12, 31)
 
@@ -41,106 +43,146 @@ def _join_back(df: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFr
     return df.join(renamed, cond, "left").drop(*tags.values(), "__s_seg")
 
 
-def running_aggregate(df: DataFrame, keys: Sequence[str], segment: str,
-                      order: Sequence[Column], value: Column, out: str,
-                      func: str = "sum", peers: bool = False) -> DataFrame:
-    """Cumulative ``sum`` or ``max`` of ``value`` over each key's ordered rows.
+def nulls_last_key(cols: Sequence[str]) -> Column:
+    """A struct whose ordering equals ascending order on ``cols`` with NULLs last."""
+    return F.struct(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(c)
+                      for c in cols])
+
+
+def ordered_scan(df: DataFrame, keys: Sequence[str], segment: str, order: Sequence[str], *,
+                 sums: Sequence[tuple[str, Column]] = (),
+                 maxes: Sequence[tuple[str, Column]] = (),
+                 peer_sums: Sequence[tuple[str, Column]] = (), peer_by: Sequence[str] = (),
+                 previous: Sequence[tuple[str, Column]] = (), number: str | None = None,
+                 intervals: tuple[str, str, int] | None = None) -> DataFrame:
+    """Several ordered computations over each key's rows in one split-by-segment pass.
 
-    ``order`` must start with the segment column.  With ``peers`` rows tied on
-    the whole order share one total (a RANGE frame); otherwise the total runs
-    row by row.  NULL values are skipped; a key with no value so far gets NULL
-    (``max``) or NULL (``sum`` before any non-NULL value).
+    ``order`` lists columns sorted ascending with NULLs last and must start
+    with ``segment``.  Outputs, each named by its first element:
+
+    * ``sums`` / ``maxes``: running sum / maximum, row by row;
+    * ``peer_sums``: running sum in which rows tied on ``peer_by`` (which
+      must also start with ``segment``) share one total;
+    * ``previous``: the previous row's value (NULL for a key's first row);
+    * ``number``: 1-based position, plus ``<number>_count``, the key's rows;
+    * ``intervals``: ``(start_name, end_name, gap_minutes)`` validity
+      intervals on the segment date as :func:`day_intervals` describes.
+
+    The input is read twice: once for the within-segment window pass and
+    once for the per-(key, segment) summary whose carried values are joined
+    back.
+    """
+    rows = df.withColumn("__seg", _segment(segment))
+    for out, value in (*sums, *maxes, *peer_sums, *previous):
+        rows = rows.withColumn(f"__v_{out}", value)
+    w = Window.partitionBy(*keys, "__seg").orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = {}
+    for out, _ in sums:
+        local[f"__l_{out}"] = F.sum(f"__v_{out}").over(run)
+    for out, _ in maxes:
+        local[f"__l_{out}"] = F.max(f"__v_{out}").over(run)
+    if peer_sums:
+        wp = (Window.partitionBy(*keys, "__seg")
+              .orderBy(*[F.col(c).asc_nulls_last() for c in peer_by])
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        for out, _ in peer_sums:
+            local[f"__l_{out}"] = F.sum(f"__v_{out}").over(wp)
+    for out, _ in previous:
+        local[f"__l_{out}"] = F.lag(f"__v_{out}", 1).over(w)
+    if previous or number:
+        local["__pos"] = F.row_number().over(w)
+    if intervals:
+        local["__has_next"] = F.lead(F.lit(1), 1).over(w).isNotNull()
+    scanned = rows.withColumns(local) if local else rows
+
+    aggs = [F.sum(f"__v_{out}").alias(f"__s_{out}") for out, _ in (*sums, *peer_sums)]
+    aggs += [F.max(f"__v_{out}").alias(f"__s_{out}") for out, _ in maxes]
+    last = nulls_last_key(order)
+    aggs += [F.max_by(f"__v_{out}", last).alias(f"__s_{out}") for out, _ in previous]
+    aggs.append(F.count(F.lit(1)).alias("__n"))
+    summary = rows.groupBy(*keys, "__seg").agg(*aggs)
+    ws = Window.partitionBy(*keys).orderBy("__seg")
+    before = ws.rowsBetween(Window.unboundedPreceding, -1)
+    carry = [F.sum(f"__s_{out}").over(before).alias(f"__c_{out}") for out, _ in (*sums, *peer_sums)]
+    carry += [F.max(f"__s_{out}").over(before).alias(f"__c_{out}") for out, _ in maxes]
+    carry += [F.lag(f"__s_{out}", 1).over(ws).alias(f"__c_{out}") for out, _ in previous]
+    if number:
+        carry += [F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__c_pos"),
+                  F.sum("__n").over(Window.partitionBy(*keys)).alias(f"{number}_count")]
+    if intervals:
+        carry += [F.lead("__seg", 1).over(ws).alias("__next_seg"),
+                  F.lead(F.lit(1), 1).over(ws).isNotNull().alias("__later")]
+    joined = _join_back(scanned, summary.select(*keys, "__seg", *carry), keys)
+
+    def plus(local_col: str, carried: str) -> Column:
+        lc, cc = F.col(local_col), F.col(carried)
+        return F.when(lc.isNull() & cc.isNull(), F.lit(None)).otherwise(
+            F.coalesce(lc, F.lit(0)) + F.coalesce(cc, F.lit(0)))
+
+    outputs = {}
+    for out, _ in (*sums, *peer_sums):
+        outputs[out] = plus(f"__l_{out}", f"__c_{out}")
+    for out, _ in maxes:
+        outputs[out] = F.greatest(F.col(f"__l_{out}"), F.col(f"__c_{out}"))
+    for out, _ in previous:
+        outputs[out] = F.when(F.col("__pos") == 1, F.col(f"__c_{out}")).otherwise(
+            F.col(f"__l_{out}"))
+    if number:
+        outputs[number] = (F.col("__pos") + F.col("__c_pos")).cast("int")
+    if intervals:
+        start_name, end_name, gap = intervals
+        step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap))
+        start = F.col(segment).cast("timestamp_ntz")
+        next_start = F.when(F.col("__next_seg") != F.lit(_LAST_SEGMENT),
+                            F.col("__next_seg").cast("timestamp_ntz"))
+        outputs[start_name] = start
+        outputs[end_name] = (F.when(F.col("__has_next"), start - step)
+                             .when(F.col("__later"), next_start - step)
+                             .otherwise(open_end()))
+    result = joined.withColumns(outputs)
+    kept = set(df.columns) | set(outputs) | ({f"{number}_count"} if number else set())
+    return result.drop(*[c for c in result.columns if c not in kept])
+
+
+def running_aggregate(df: DataFrame, keys: Sequence[str], segment: str, order: Sequence[str],
+                      value: Column, out: str, func: str = "sum",
+                      peers: bool = False) -> DataFrame:
+    """Cumulative ``sum`` or ``max`` of ``value`` over each key's rows in ``order``.
+
+    With ``peers`` rows tied on the whole order share one total.
     """
-    agg = F.sum if func == "sum" else F.max
-    rows = df.withColumn("__seg", _segment(segment)).withColumn("__v", value)
-    local_w = Window.partitionBy(*keys, "__seg").orderBy(*order)
-    frame = (local_w.rangeBetween(Window.unboundedPreceding, Window.currentRow) if peers
-             else local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = rows.withColumn("__local", agg("__v").over(frame))
-    per_seg = rows.groupBy(*keys, "__seg").agg(agg("__v").alias("__segv"))
-    before = (Window.partitionBy(*keys).orderBy("__seg")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    carried = per_seg.select(*keys, "__seg", agg("__segv").over(before).alias("__carry"))
-    joined = _join_back(rows, carried, keys)
+    if peers:
+        return ordered_scan(df, keys, segment, order, peer_sums=[(out, value)], peer_by=order)
     if func == "sum":
-        total = F.when(F.col("__local").isNull() & F.col("__carry").isNull(), F.lit(None)).otherwise(
-            F.coalesce(F.col("__local"), F.lit(0)) + F.coalesce(F.col("__carry"), F.lit(0)))
-    else:
-        total = F.greatest(F.col("__local"), F.col("__carry"))
-    return joined.withColumn(out, total).drop("__seg", "__v", "__local", "__carry")
+        return ordered_scan(df, keys, segment, order, sums=[(out, value)])
+    return ordered_scan(df, keys, segment, order, maxes=[(out, value)])
 
 
-def previous_value(df: DataFrame, keys: Sequence[str], segment: str, order: Sequence[Column],
+def previous_value(df: DataFrame, keys: Sequence[str], segment: str, order: Sequence[str],
                    value: Column, out: str) -> DataFrame:
-    """The previous row's ``value`` in each key's order (NULL for the first row).
+    """The previous row's ``value`` in each key's order (NULL for the first row)."""
+    return ordered_scan(df, keys, segment, order, previous=[(out, value)])
 
-    Within a segment this is a ``lag``; the first row of a segment takes the
-    value of the last row of the nearest earlier segment, carried by a lag
-    over the per-segment summary.
-    """
-    rows = df.withColumn("__seg", _segment(segment)).withColumn("__v", value)
-    local_w = Window.partitionBy(*keys, "__seg").orderBy(*order)
-    rows = (rows.withColumn("__lag", F.lag("__v", 1).over(local_w))
-                .withColumn("__first", F.row_number().over(local_w) == 1)
-                .withColumn("__last", F.lead(F.lit(1), 1).over(local_w).isNull()))
-    per_seg = rows.filter(F.col("__last")).select(*keys, "__seg", F.col("__v").alias("__lastv"))
-    by_seg = Window.partitionBy(*keys).orderBy("__seg")
-    carried = per_seg.select(*keys, "__seg", F.lag("__lastv", 1).over(by_seg).alias("__carry"))
-    joined = _join_back(rows, carried, keys)
-    result = F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__lag"))
-    return joined.withColumn(out, result).drop("__seg", "__v", "__lag", "__first", "__last",
-                                               "__carry")
-
-
-def sequence_number(df: DataFrame, keys: Sequence[str], segment: str,
-                    order: Sequence[Column], out: str) -> DataFrame:
+
+def sequence_number(df: DataFrame, keys: Sequence[str], segment: str, order: Sequence[str],
+                    out: str) -> DataFrame:
     """1-based position of each row in its key's order, and the key's row count."""
-    rows = df.withColumn("__seg", _segment(segment))
-    local_w = Window.partitionBy(*keys, "__seg").orderBy(*order)
-    rows = rows.withColumn("__local", F.row_number().over(local_w))
-    per_seg = rows.groupBy(*keys, "__seg").agg(F.count(F.lit(1)).alias("__n"))
-    before = (Window.partitionBy(*keys).orderBy("__seg")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    whole = Window.partitionBy(*keys)
-    carried = per_seg.select(*keys, "__seg",
-                             F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__carry"),
-                             F.sum("__n").over(whole).alias(f"{out}_count"))
-    joined = _join_back(rows, carried, keys)
-    return (joined.withColumn(out, (F.col("__local") + F.col("__carry")).cast("int"))
-            .drop("__seg", "__local", "__carry"))
-
-
-def day_intervals(df: DataFrame, keys: Sequence[str], day: str, order: Sequence[Column],
+    return ordered_scan(df, keys, segment, order, number=out)
+
+
+def day_intervals(df: DataFrame, keys: Sequence[str], day: str, order: Sequence[str],
                   gap_minutes: int = 1, start_name: str = "valid_from",
                   end_name: str = "valid_to") -> DataFrame:
     """Validity intervals on a date column, computed segment by segment.
 
     Equal to :func:`tallyline.operators.temporal.validity_intervals` with the
-    start at the date's midnight: each row ends one minute before the next
-    row's start, so every row but the last of a day ends before it starts;
-    the last row of a day ends before the next day present (NULL when the
-    next rows have no date), and the key's last row gets the open end.
+    start at the date's midnight: each row ends ``gap_minutes`` before the
+    next row's start, so every row but the last of a day ends before it
+    starts; the last row of a day ends before the next day present (NULL when
+    the next rows have no date), and the key's last row gets the open end.
     """
-    from tallyline.functions.columns import open_end
-
-    step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
-    rows = df.withColumn("__seg", _segment(day))
-    local_w = Window.partitionBy(*keys, "__seg").orderBy(*order)
-    rows = rows.withColumn("__has_next", F.lead(F.lit(1), 1).over(local_w).isNotNull())
-    per_seg = rows.select(*keys, "__seg").distinct()
-    by_seg = Window.partitionBy(*keys).orderBy("__seg")
-    nxt = F.lead("__seg", 1).over(by_seg)
-    carried = per_seg.select(*keys, "__seg", nxt.alias("__next_seg"),
-                             F.lead(F.lit(1), 1).over(by_seg).isNotNull().alias("__later"))
-    joined = _join_back(rows, carried, keys)
-    start = F.col(day).cast("timestamp_ntz")
-    next_start = F.when(F.col("__next_seg") != F.lit(_LAST_SEGMENT),
-                        F.col("__next_seg").cast("timestamp_ntz"))
-    end = (F.when(F.col("__has_next"), start - step)
-           .when(F.col("__later"), next_start - step)
-           .otherwise(open_end()))
-    return (joined.withColumn(start_name, start).withColumn(end_name, end)
-            .drop("__seg", "__has_next", "__next_seg", "__later"))
+    return ordered_scan(df, keys, day, order, intervals=(start_name, end_name, gap_minutes))
 
 
 def key_summary(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:

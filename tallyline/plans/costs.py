@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.columns import division_of, month_start, natural_account_of
 from tallyline.operators.snapshots import drop_repeats, live_rows
-from tallyline.operators.sequence import day_intervals, running_aggregate
+from tallyline.operators.sequence import day_intervals, ordered_scan
 from tallyline.sources.sinks import publish
 from tallyline.sources.tables import read_table
 
@@ -77,13 +77,12 @@ def work_billed(txns: DataFrame) -> DataFrame:
     """
     billed = txns.filter(F.col("transaction_type") == "Work billed").select(
         "row_id", "job", "accounting_date", "date_stamp", "time_stamp", "amount")
-    peers = [F.col(c).asc_nulls_last() for c in ("accounting_date", "date_stamp", "time_stamp")]
-    with_total = running_aggregate(billed, ["job"], "accounting_date", peers, F.col("amount"),
-                                   "work_billed_to_date", peers=True)
-    return day_intervals(with_total, ["job"], "accounting_date",
-                         [*peers, F.col("row_id").asc_nulls_last()]).select(
-        "row_id", "job", "accounting_date", "date_stamp", "time_stamp", "amount",
-        "work_billed_to_date", "valid_from", "valid_to")
+    peers = ("accounting_date", "date_stamp", "time_stamp")
+    scanned = ordered_scan(billed, ["job"], "accounting_date", [*peers, "row_id"],
+                           peer_sums=[("work_billed_to_date", F.col("amount"))], peer_by=peers,
+                           intervals=("valid_from", "valid_to", 1))
+    return scanned.select("row_id", "job", "accounting_date", "date_stamp", "time_stamp", "amount",
+                          "work_billed_to_date", "valid_from", "valid_to")
 
 
 def run_work_billed(spark: SparkSession, root: str) -> DataFrame:
@@ -112,8 +111,7 @@ def percent_overrides(txns: DataFrame) -> DataFrame:
     rows = txns.filter(F.col("transaction_type") == "Percent complete").select(
         "row_id", "job", "transaction_date", "date_stamp", "time_stamp",
         F.col("amount").alias("override"))
-    order = [F.col(c).asc_nulls_last() for c in
-             ("transaction_date", "date_stamp", "time_stamp", "row_id")]
+    order = ("transaction_date", "date_stamp", "time_stamp", "row_id")
     return day_intervals(rows, ["job"], "transaction_date", order).select(
         "row_id", "job", "transaction_date", "time_stamp", "override", "valid_from", "valid_to")
 

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.columns import at_midnight, safe_ratio
 from tallyline.operators.snapshots import active_rows
 from tallyline.operators.sequence import (
-    day_intervals, previous_value, running_aggregate, sequence_number,
+    day_intervals, nulls_last_key, ordered_scan, running_aggregate,
 )
 from tallyline.operators.temporal import asof_lookup
 from tallyline.plans.costs import (
@@ -76,11 +76,9 @@ def entry_stamp(date_stamp: Column, time_stamp: Column) -> Column:
     return F.when(valid, date_stamp.cast("timestamp_ntz") + offset)
 
 
-def event_order(date: str = "event_date") -> list[Column]:
-    """Total order of a job's events: date, time, kind, stamps, then amount."""
-    return [F.col(date).asc_nulls_last(), F.col("time_stamp").asc_nulls_last(),
-            F.col("event_type").asc_nulls_last(), F.col("entry_stamp").asc_nulls_last(),
-            F.col("operator_stamp").asc_nulls_last(), F.col("amount").asc_nulls_last()]
+# Total order of a job's contract events: date, time, kind, stamps, then amount.
+EVENT_ORDER = ("event_date", "time_stamp", "event_type", "entry_stamp", "operator_stamp",
+               "amount")
 
 
 # ---------------------------------------------------------------- inputs
@@ -170,16 +168,17 @@ def contract_timeline(events: DataFrame) -> DataFrame:
     cost rate.  Each event is valid until one minute before the next.  The
     running values are computed per job and day with carried offsets.
     """
-    order = event_order()
     size_value = F.when(F.col("transaction_type") == SIZE, F.col("amount"))
     sched_value = F.when(F.col("transaction_type") == SCHEDULED, F.col("amount")).otherwise(0)
-    rows = running_aggregate(events, ["job"], "event_date", order, size_value, "__size", "max")
-    rows = running_aggregate(rows, ["job"], "event_date", order, sched_value, "__sched")
-    contract = (F.coalesce(F.col("__size"), F.lit(0)) + F.col("__sched")).cast("decimal(28,2)")
-    with_value = (rows.withColumn("contract_value", contract).drop("__size", "__sched")
-                  .withColumn("estimated_cost", (F.col("contract_value") * F.col("cost_rate"))
-                              .cast("decimal(28,2)")))
-    return day_intervals(with_value, ["job"], "event_date", order)
+    rows = ordered_scan(events, ["job"], "event_date", EVENT_ORDER,
+                        maxes=[("size_so_far", size_value)],
+                        sums=[("scheduled_so_far", sched_value)],
+                        intervals=("valid_from", "valid_to", 1))
+    contract = (F.coalesce(F.col("size_so_far"), F.lit(0))
+                + F.col("scheduled_so_far")).cast("decimal(28,2)")
+    return (rows.withColumn("contract_value", contract).drop("size_so_far", "scheduled_so_far")
+            .withColumn("estimated_cost", (F.col("contract_value") * F.col("cost_rate"))
+                        .cast("decimal(28,2)")))
 
 
 def cost_events(txns: DataFrame, pending: DataFrame) -> DataFrame:
@@ -203,9 +202,8 @@ def cost_events(txns: DataFrame, pending: DataFrame) -> DataFrame:
                         F.col("date_stamp").alias("entry_stamp"),
                         F.col("inserted_by").alias("operator_stamp"), "amount",
                         F.col("date_stamp").alias("__tie")))
-    order = [F.col(c).asc_nulls_last() for c in
-             ("accounting_date", "time_stamp", "type", "entry_stamp", "operator_stamp", "__tie",
-              "amount")]
+    order = ("accounting_date", "time_stamp", "type", "entry_stamp", "operator_stamp", "__tie",
+             "amount")
     both = ledger.unionByName(unposted)
     return day_intervals(both, ["source", "job"], "accounting_date", order).drop("__tie")
 
@@ -276,19 +274,6 @@ def event_timeline(costs: DataFrame, contracts: DataFrame) -> DataFrame:
     return cost_rows.unionByName(contract_rows)
 
 
-def timeline_order(date: str = "event_date") -> list[Column]:
-    return [F.col(date).asc_nulls_last(), F.col("time_stamp").asc_nulls_last(),
-            F.col("event_type").asc_nulls_last(), F.col("entry_stamp").asc_nulls_last(),
-            F.col("operator_stamp").asc_nulls_last(), F.col("cost_amount").asc_nulls_last(),
-            F.col("cost_source").asc_nulls_last(), F.col("contract_value").asc_nulls_last()]
-
-
-def order_key(cols: Sequence[str]) -> Column:
-    """A struct whose ordering equals ascending order on ``cols`` with NULLs last."""
-    return F.struct(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(c)
-                      for c in cols])
-
-
 TIMELINE_ORDER = ("event_date", "time_stamp", "event_type", "entry_stamp", "operator_stamp",
                   "cost_amount", "cost_source", "contract_value")
 
@@ -302,7 +287,7 @@ def cumulative_cost(timeline: DataFrame) -> DataFrame:
     as is when that is NULL too); the latest values come from one grouped
     pass joined back by job.
     """
-    latest = order_key(TIMELINE_ORDER)
+    latest = nulls_last_key(TIMELINE_ORDER)
     filled = ("contract_value", "estimated_cost", "cost_rate")
     summary = timeline.filter(F.col("event_date").isNotNull()).groupBy(
         F.col("job").alias("__kj")).agg(
@@ -315,8 +300,8 @@ def cumulative_cost(timeline: DataFrame) -> DataFrame:
 
     rows = rows.select("job", "event_date", "cost_amount", *[backfill(c).alias(c) for c in filled],
                        "cost_source", "event_type", "time_stamp", "entry_stamp", "operator_stamp")
-    rows = running_aggregate(rows, ["job"], "event_date", [F.col("event_date").asc_nulls_last()],
-                             F.col("cost_amount"), "jtd_cost", peers=True)
+    rows = running_aggregate(rows, ["job"], "event_date", ["event_date"], F.col("cost_amount"),
+                             "jtd_cost", peers=True)
     return rows.select("job", "event_date", "cost_amount", *filled,
                        F.col("jtd_cost").cast("decimal(28,2)").alias("jtd_cost"),
                        "cost_source", "event_type", "time_stamp", "entry_stamp", "operator_stamp")
@@ -391,11 +376,10 @@ def revenue_recognition(jtd: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
     rows = jtd.filter(F.col("event_date") <= F.lit(as_of))
     if excluded_jobs:
         rows = rows.filter(~F.col("job").isin(*excluded_jobs))
-    order = timeline_order()
-    rows = sequence_number(rows, ["job"], "event_date", order, "event_number")
     cum = ("jtd_revenue", "jtd_cost", "jtd_work_billed")
-    rows = previous_value(rows, ["job"], "event_date", order,
-                          F.struct(*[F.col(c) for c in cum]), "__prev")
+    rows = ordered_scan(rows, ["job"], "event_date", TIMELINE_ORDER,
+                        previous=[("__prev", F.struct(*[F.col(c) for c in cum]))],
+                        number="event_number")
 
     def inc(col: str) -> Column:
         prev = F.when(F.col("__prev").isNull(), F.lit(0)).otherwise(F.col(f"__prev.{col}"))
@@ -433,18 +417,18 @@ def revenue_recognition(jtd: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
 class RevenueInputs:
     """The revenue chain over one set of landed tables, each layer built once.
 
-    With ``staged`` (the default) every layer that later layers read is
-    written once to the shared checkpoint folder and read back: the job-cost
-    transactions, the job dimension, the contract events and timeline, the
-    cost events, the event timeline, the cumulative cost and the job-to-date
-    revenue.  Each plan then spans one layer, lineage is cut at every layer,
-    and the job-cost feed is scanned and de-duplicated once.
+    Every layer that later layers read is written once to the shared
+    checkpoint folder and read back: the job-cost transactions, the job
+    dimension, billing and override intervals, the contract events and
+    timeline, the cost events, the event timeline, the cumulative cost and
+    the job-to-date revenue.  Each plan then spans one layer (the split-by-day
+    operators read their input twice, so unstaged layers would double the
+    plan at every step), lineage is cut at every layer, and the job-cost feed
+    is scanned and de-duplicated once.
     """
 
     def __init__(self, cost_entries: DataFrame, payable_headers: DataFrame,
-                 payable_lines: DataFrame, job_versions: DataFrame, rate_cards: DataFrame,
-                 staged: bool = True):
-        self._staged = staged
+                 payable_lines: DataFrame, job_versions: DataFrame, rate_cards: DataFrame):
         self._layers: dict[str, DataFrame] = {}
         self._sources = (cost_entries, payable_headers, payable_lines, job_versions, rate_cards)
 
@@ -455,7 +439,7 @@ class RevenueInputs:
     def _layer(self, name: str, build) -> DataFrame:
         if name not in self._layers:
             df = build()
-            self._layers[name] = stage(df, name) if self._staged else df
+            self._layers[name] = stage(df, name)
         return self._layers[name]
 
     @property
@@ -612,14 +596,13 @@ def contract_timeline_daily(events: DataFrame) -> DataFrame:
     one-day validity intervals per job, and 'Size' and 'Contract Value'
     events replaced by the job's first value when that is not NULL.
     """
-    rows = running_aggregate(events, ["job", "transaction_type"], "event_date",
-                             [F.col("event_date").asc_nulls_last()], F.col("amount"),
-                             "contract_value", peers=True)
+    rows = running_aggregate(events, ["job", "transaction_type"], "event_date", ["event_date"],
+                             F.col("amount"), "contract_value", peers=True)
     rows = (rows.withColumn("contract_value", F.col("contract_value").cast("decimal(28,2)"))
             .withColumn("estimated_cost",
                         (F.col("contract_value") * F.col("cost_rate")).cast("decimal(28,2)")))
-    rows = day_intervals(rows, ["job"], "event_date", event_order(), gap_minutes=24 * 60)
-    first = order_key(("event_date", "time_stamp", "event_type", "entry_stamp",
+    rows = day_intervals(rows, ["job"], "event_date", EVENT_ORDER, gap_minutes=24 * 60)
+    first = nulls_last_key(("event_date", "time_stamp", "event_type", "entry_stamp",
                        "operator_stamp", "amount"))
     firsts = rows.groupBy(F.col("job").alias("__fj")).agg(
         F.min_by("contract_value", first).alias("__fc"),

@@ -7,6 +7,8 @@ The job-cost feed is the largest input.  Every job here starts from
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,14 +27,20 @@ TRANSACTION_COLUMNS = (
 )
 
 
-def job_cost_transactions(cost_entries: DataFrame) -> DataFrame:
+def job_cost_transactions(cost_entries: DataFrame,
+                          types: Sequence[str] | None = None) -> DataFrame:
     """Live job-cost rows with a real cost code, posting account chosen and split.
 
     The posting account is the credit account, else the debit account; its
     first 5 characters are the division and its last 7 the natural account.
+    With ``types`` only those transaction types are kept; the test runs before
+    the repeated row ids are dropped (copies of a row id are identical), so it
+    reaches the Parquet scan and the de-duplication reads only those rows.
     """
     live = live_rows(cost_entries).filter(
         F.col("cost_code").isNotNull() & ~F.col("cost_code").endswith("-000"))
+    if types is not None:
+        live = live.filter(F.col("transaction_type").isin(*types))
     full = F.coalesce(F.col("credit_account"), F.col("debit_account"))
     return (drop_repeats(live, "row_id")
             .select(*TRANSACTION_COLUMNS, full.alias("full_account"))
@@ -86,7 +94,8 @@ def work_billed(txns: DataFrame) -> DataFrame:
 
 
 def run_work_billed(spark: SparkSession, root: str) -> DataFrame:
-    return work_billed(run_job_cost_transactions(spark, root))
+    return work_billed(job_cost_transactions(read_table(spark, root, "cost_entries"),
+                                             ["Work billed"]))
 
 
 WORK_BILLED_SQL = f"""
@@ -117,7 +126,8 @@ def percent_overrides(txns: DataFrame) -> DataFrame:
 
 
 def run_percent_overrides(spark: SparkSession, root: str) -> DataFrame:
-    return percent_overrides(run_job_cost_transactions(spark, root))
+    return percent_overrides(job_cost_transactions(read_table(spark, root, "cost_entries"),
+                                                   ["Percent complete"]))
 
 
 PERCENT_OVERRIDES_SQL = f"""
@@ -157,7 +167,8 @@ def job_cost_to_date(txns: DataFrame) -> DataFrame:
 
 
 def run_job_cost_to_date(spark: SparkSession, root: str) -> DataFrame:
-    return job_cost_to_date(run_job_cost_transactions(spark, root))
+    return job_cost_to_date(job_cost_transactions(read_table(spark, root, "cost_entries"),
+                                                  COST_TYPES))
 
 
 JOB_COST_TO_DATE_SQL = f"""
@@ -185,7 +196,8 @@ def monthly_job_cost_by_type(txns: DataFrame) -> DataFrame:
 
 
 def run_monthly_job_cost_by_type(spark: SparkSession, root: str) -> DataFrame:
-    return monthly_job_cost_by_type(run_job_cost_transactions(spark, root))
+    return monthly_job_cost_by_type(job_cost_transactions(read_table(spark, root, "cost_entries"),
+                                                          COST_TYPES))
 
 
 MONTHLY_JOB_COST_BY_TYPE_SQL = f"""

@@ -209,7 +209,7 @@ def cost_events(txns: DataFrame, pending: DataFrame) -> DataFrame:
 
 
 def run_cost_events(spark: SparkSession, root: str) -> DataFrame:
-    return cost_events(job_cost_transactions(read_table(spark, root, "cost_entries")),
+    return cost_events(job_cost_transactions(read_table(spark, root, "cost_entries"), COST_TYPES),
                        pending_payables(read_table(spark, root, "payable_headers"),
                                         read_table(spark, root, "payable_lines")))
 
@@ -445,8 +445,7 @@ class RevenueInputs:
     @property
     def txns(self) -> DataFrame:
         used = (*CONTRACT_TYPES, *COST_TYPES, "Work billed", "Percent complete")
-        return self._layer("revenue_txns", lambda: job_cost_transactions(self._sources[0])
-                           .filter(F.col("transaction_type").isin(*used))
+        return self._layer("revenue_txns", lambda: job_cost_transactions(self._sources[0], used)
                            .select("row_id", "job", "transaction_type", "transaction_date",
                                    "accounting_date", "amount", "date_stamp", "time_stamp",
                                    "operator_stamp"))

@@ -38,13 +38,26 @@ def cost_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
-def streaming_totals(stream: DataFrame) -> DataFrame:
-    """Totals per company and job from a stream of job-cost rows."""
+def streaming_totals(stream: DataFrame, repeat_window: str | None = None) -> DataFrame:
+    """Totals per company and job from a stream of job-cost rows.
+
+    By default every ``row_id`` ever seen is remembered, so a copy arriving
+    at any later time is dropped (exact, with state growing with the feed;
+    use a RocksDB state store for large feeds).  With ``repeat_window`` (for
+    example ``"7 days"``) copies are assumed to arrive within that span of
+    ``synced_at``; ids older than the watermark are forgotten, which bounds
+    the state.
+    """
     live = stream.filter((F.col("is_deleted") == F.lit(False)) & F.col("cost_code").isNotNull()
                          & ~F.col("cost_code").endswith("-000")
                          & F.col("transaction_type").isin(*COST_TYPES))
-    once = live.select("row_id", *TOTAL_KEYS, "amount", "accounting_date").dropDuplicates(
-        ["row_id"])
+    rows = live.select("row_id", *TOTAL_KEYS, "amount", "accounting_date",
+                       F.col("synced_at").cast("timestamp").alias("synced"))
+    if repeat_window:
+        once = (rows.withWatermark("synced", repeat_window)
+                .dropDuplicatesWithinWatermark(["row_id"]))
+    else:
+        once = rows.dropDuplicates(["row_id"])
     return once.groupBy(*TOTAL_KEYS).agg(
         F.sum("amount").alias("total_cost"), F.count(F.lit(1)).alias("entries"),
         F.max("accounting_date").alias("last_accounting_date"))
@@ -58,9 +71,11 @@ def _append_batch(out: str):
 
 
 def run_totals_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                      file_glob: str = "*.parquet", files_per_batch: int | None = None) -> None:
+                      file_glob: str = "*.parquet", files_per_batch: int | None = None,
+                      repeat_window: str | None = None) -> None:
     """Process every matching file now in ``source`` and stop; rerun to pick up new files."""
-    query = (streaming_totals(cost_stream(spark, source, file_glob, files_per_batch))
+    query = (streaming_totals(cost_stream(spark, source, file_glob, files_per_batch),
+                              repeat_window)
              .writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
              .foreachBatch(_append_batch(out))

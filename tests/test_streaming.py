@@ -54,6 +54,15 @@ def test_stream_totals_survive_restart_and_repeats(spark, data_dir, scratch):
     assert difference(got, root, job_cost_stream.JOB_COST_TOTALS_SQL) is None
 
 
+def test_stream_totals_with_bounded_repeat_window(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    out, ckpt = os.path.join(scratch, "totals"), os.path.join(scratch, "ckpt")
+    job_cost_stream.run_totals_stream(spark, root, out, ckpt, file_glob="cost_entries.parquet",
+                                      repeat_window="3650 days")
+    got = job_cost_stream.current_totals(spark, out)
+    assert difference(got, root, job_cost_stream.JOB_COST_TOTALS_SQL) is None
+
+
 def test_stream_totals_match_batch_on_sample(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     got = job_cost_stream.run_stream_job_cost_totals(spark, root)

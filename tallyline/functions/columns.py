@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Open end of a validity interval, as written by the interval builders.
 OPEN_END = dt.datetime(9999, 12, 31, 23, 59, 59)
@@ -134,3 +135,15 @@ def year_start(date: str | Column) -> Column:
 
 def month_start(date: str | Column) -> Column:
     return F.trunc(col_of(date), "month")
+
+
+def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
+    """Map a frame onto a target layout.
+
+    Columns come out in the target's order and types; the ones the frame
+    lacks are NULL.  ``schema`` is a StructType or a DDL string.
+    """
+    target = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    have = set(df.columns)
+    return df.select(*[(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType)
+                       .alias(f.name) for f in target.fields])

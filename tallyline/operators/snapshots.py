@@ -92,3 +92,18 @@ def latest_file(df: DataFrame, file: str = "file_name", modified: str = "modifie
 def latest_upload(df: DataFrame, file: str = "file_name", modified: str = "modified_at") -> DataFrame:
     """Rows from the latest upload of each file, so a re-uploaded file counts once."""
     return latest_rows(df, [file], modified)
+
+
+def latest_dated_file(df: DataFrame, file: str = "file_name", valid: Column | None = None,
+                      date_pattern: str = r"(\d{4}-\d{2}-\d{2})") -> DataFrame:
+    """Rows of the files stamped with the newest date found among ``valid`` rows.
+
+    The date is the first ``YYYY-MM-DD`` in the file name.  Several files of
+    one date (for example one per branch) are all kept.  The newest date is
+    a one-row aggregate, so broadcasting it is bounded.
+    """
+    stamped = df.withColumn("__d", F.regexp_extract(F.col(file), date_pattern, 1).try_cast("date"))
+    pool = stamped.filter(valid) if valid is not None else stamped
+    newest = pool.agg(F.max("__d").alias("__newest"))
+    return (stamped.join(F.broadcast(newest), F.col("__d") == F.col("__newest"), "inner")
+            .drop("__d", "__newest"))

@@ -21,6 +21,46 @@ def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
             .filter(F.col("occurrences") > 1))
 
 
+def key_audit(df: DataFrame, keys: list[str], parent: DataFrame,
+              parent_keys: list[str] | None = None) -> DataFrame:
+    """Uniqueness, NULLs and orphans of ``keys`` in one row.
+
+    ``rows``, ``distinct_keys`` (rows with no NULL key part), ``null_keys``
+    (rows with a NULL key part), ``duplicate_keys`` (keys on more than one
+    row) and ``orphan_rows`` (rows whose complete key has no match in
+    ``parent``).  The feed's keys are reduced with partial aggregation before
+    the anti join; the result is a single global aggregate.
+    """
+    parent_keys = parent_keys or keys
+    complete = F.lit(True)
+    for k in keys:
+        complete = complete & F.col(k).isNotNull()
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).withColumn("__ok", complete)
+    known = parent.select(*[F.col(p).alias(f"__p{i}") for i, p in enumerate(parent_keys)]).distinct()
+    cond = [F.col(k) == F.col(f"__p{i}") for i, k in enumerate(keys)]
+    orphan = counts.filter("__ok").join(known, cond, "left_anti").select(
+        *keys, F.col("__n").alias("__orphan"))
+    flagged = counts.join(orphan, [counts[k].eqNullSafe(orphan[k]) for k in keys], "left")
+    return flagged.agg(
+        F.sum("__n").alias("rows"),
+        F.count(F.when(F.col("__ok"), F.lit(1))).alias("distinct_keys"),
+        F.coalesce(F.sum(F.when(~F.col("__ok"), F.col("__n"))), F.lit(0)).alias("null_keys"),
+        F.count(F.when(F.col("__ok") & (F.col("__n") > 1), F.lit(1))).alias("duplicate_keys"),
+        F.coalesce(F.sum("__orphan"), F.lit(0)).alias("orphan_rows"))
+
+
+def entitled_rows(df: DataFrame, rights: DataFrame, user: str, keys: list[str],
+                  user_col: str = "user_name") -> DataFrame:
+    """Rows of ``df`` that ``user`` may see: those whose ``keys`` appear in the user's rights rows.
+
+    The user's rights are a small set, joined as a semi join (adaptive
+    execution broadcasts it when its measured size allows).
+    """
+    mine = (rights.filter(F.col(user_col) == user)
+            .select(*[F.col(k).alias(f"__r_{k}") for k in keys]).distinct())
+    return df.join(mine, [F.col(k) == F.col(f"__r_{k}") for k in keys], "left_semi")
+
+
 def duplicate_cost_rows(cost_entries: DataFrame) -> DataFrame:
     """Row ids of the job-cost feed that occur more than once, and whether the copies are identical.
 

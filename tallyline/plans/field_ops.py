@@ -633,6 +633,27 @@ def run_milestone_cycle_times(spark: SparkSession, root: str,
                                  job_detail(fj), as_of)
 
 
+def _cycle_times_sql(as_of: dt.date = dt.date(2026, 6, 30)) -> str:
+    lags = ",\n  ".join(
+        f"CAST(CAST({b} AS DATE) - CAST({a} AS DATE) AS INTEGER) AS {name}"
+        for name, a, b in CYCLE_LAGS)
+    return f"""
+WITH p AS ({MILESTONE_PIVOT_SQL}), k AS ({JOB_ID_LOOKUP_SQL}),
+t AS (SELECT DISTINCT job_id AS jid, job_type AS detail_job_type FROM ({JOB_DETAIL_SQL}))
+SELECT p.job_id, k.job_number, t.detail_job_type AS job_type,
+  {', '.join('p.' + name for name, _ in MILESTONES)},
+  CASE WHEN t.detail_job_type = '{EMERGENCY_TYPE}'
+       THEN CAST(CAST(estimate_sent AS DATE) - CAST(majority_complete AS DATE) AS INTEGER)
+       ELSE CAST(CAST(estimate_sent AS DATE) - CAST(received AS DATE) AS INTEGER)
+  END AS estimate_repair_lag,
+  {lags},
+  CAST(target_start AS DATE) < DATE '{as_of.isoformat()}' AS past_target_start
+FROM p LEFT JOIN k ON p.job_id = k.job_id LEFT JOIN t ON p.job_id = t.jid
+"""
+
+
+MILESTONE_CYCLE_TIMES_SQL = _cycle_times_sql()
+
 # Field statuses of a job that is open and won.
 OPEN_STATUSES = ("Work in Progress", "Invoice Pending", "Pre-Production", "Accounts Receivable",
                  "Waiting for Final Closure", "Completed without Paperwork")

@@ -284,6 +284,26 @@ def run_account_classification(spark: SparkSession, root: str) -> DataFrame:
     return account_classification(read_table(spark, root, "general_ledger"))
 
 
+def _listed(values: tuple[str, ...]) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+ACCOUNT_CLASSIFICATION_SQL = f"""
+SELECT account_no, account_title, account_type, category, normal_balance,
+  CASE WHEN category IN ({_listed(ASSET_CATEGORIES)}) THEN 'Asset'
+       WHEN category IN ({_listed(EQUITY_CATEGORIES)}) THEN 'Equity'
+       WHEN category IN ({_listed(EXPENSE_CATEGORIES)}) THEN 'Expense'
+       WHEN category IN ({_listed(LIABILITY_CATEGORIES)}) THEN 'Liability'
+       WHEN category IN ({_listed(REVENUE_CATEGORIES)}) THEN 'Revenue'
+       WHEN category IS NULL THEN NULL
+       WHEN normal_balance = 'debit' AND account_type = 'balancesheet' THEN 'Asset'
+       WHEN normal_balance = 'debit' AND account_type = 'incomestatement' THEN 'Expense'
+       ELSE 'Liability' END AS classification
+FROM (SELECT DISTINCT account_no, account_title, account_type, category, normal_balance
+      FROM general_ledger)
+"""
+
+
 COMBO = ("account_no", "account_title", "account_type", "book_id", "currency", "entry_state")
 DEFAULT_START_MONTH = "2021-01"
 DEFAULT_END_MONTH = "2026-09"

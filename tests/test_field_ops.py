@@ -20,6 +20,7 @@ CASES = [
     (f.run_crm_jobs, f.CRM_JOBS_SQL),
     (f.run_participants_pivot, f.PARTICIPANTS_PIVOT_SQL),
     (f.run_milestone_pivot, f.MILESTONE_PIVOT_SQL),
+    (f.run_milestone_cycle_times, f.MILESTONE_CYCLE_TIMES_SQL),
     (f.run_open_leads, f.OPEN_LEADS_SQL),
     (f.run_staff_name_comparison, f.STAFF_NAME_COMPARISON_SQL),
 ]

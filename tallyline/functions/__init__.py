@@ -2,13 +2,13 @@
 
 from tallyline.functions.columns import (
     OPEN_END, at_midnight, composite_key, conform, division_of, full_name, left, minus_minutes,
-    month_start, natural_account_of, open_end, previous_sunday, previous_weekday,
+    month_start, natural_account_of, ntz, open_end, previous_sunday, previous_weekday,
     report_status, right, safe_ratio, size_band, title_case, total_contract, year_start,
 )
 
 __all__ = [
     "OPEN_END", "at_midnight", "composite_key", "conform", "division_of", "full_name", "left",
-    "minus_minutes", "month_start", "natural_account_of", "open_end", "previous_sunday",
+    "minus_minutes", "month_start", "natural_account_of", "ntz", "open_end", "previous_sunday",
     "previous_weekday", "report_status", "right", "safe_ratio", "size_band", "title_case",
     "total_contract", "year_start",
 ]

@@ -27,9 +27,18 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz(value: dt.datetime) -> Column:
+    """A zone-free timestamp literal.
+
+    Built from text, so the result does not depend on the session's or the
+    machine's time zone (a Python datetime literal would be shifted by them).
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def open_end() -> Column:
     """The open-end sentinel as a zone-free timestamp literal."""
-    return F.lit(OPEN_END).cast("timestamp_ntz")
+    return ntz(OPEN_END)
 
 
 def size_band(value: str | Column) -> Column:

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.functions.columns import ntz
+
 
 def live_rows(df: DataFrame, flag: str = "is_deleted") -> DataFrame:
     """Rows whose delete flag is false; a NULL flag counts as deleted."""
@@ -28,7 +30,7 @@ def active_rows(df: DataFrame, flag: str = "is_active") -> DataFrame:
 def version_at(df: DataFrame, instant: dt.datetime | Column,
                start: str = "valid_from", end: str = "valid_to") -> DataFrame:
     """Versions valid at ``instant``, both ends inclusive, whatever the active flag says."""
-    at = instant if isinstance(instant, Column) else F.lit(instant).cast("timestamp_ntz")
+    at = instant if isinstance(instant, Column) else ntz(instant)
     return df.filter((F.col(start) <= at) & (at <= F.col(end)))
 
 

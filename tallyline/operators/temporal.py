@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.functions.columns import open_end
+from tallyline.functions.columns import ntz, open_end
 
 _MIN_TS = dt.datetime(1, 1, 1)
 
@@ -63,7 +63,7 @@ def asof_lookup(left: DataFrame, right: DataFrame, key: str, at: Column,
     names = list(payload)
     cand = F.struct(F.col(start).cast("timestamp_ntz").alias("s"),
                     F.coalesce(F.col(end).cast("timestamp_ntz"),
-                               F.lit(_MIN_TS).cast("timestamp_ntz")).alias("e"),
+                               ntz(_MIN_TS)).alias("e"),
                     *[payload[n].alias(n) for n in names])
     groups = [None] if not channel else list(channels)
     cand_cols = {g: f"__c_{g}" if g else "__c" for g in groups}

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.columns import (
-    left, previous_sunday, report_status, right, size_band, total_contract,
+    left, ntz, previous_sunday, report_status, right, size_band, total_contract,
 )
 from tallyline.operators.joins import bounded_broadcast
 from tallyline.operators.snapshots import active_rows, live_rows, version_at
@@ -135,7 +135,7 @@ def job_prior_week(job_versions: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> D
     jobs = version_at(job_versions, t)
     return jobs.select("job", "dbid", "status", report_status().alias("report_status"),
                        total_contract().alias("total_contract"),
-                       F.lit(t).cast("timestamp_ntz").alias("snapshot_date"))
+                       ntz(t).alias("snapshot_date"))
 
 
 def run_job_prior_week(spark: SparkSession, root: str,

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.columns import previous_sunday
+from tallyline.functions.columns import ntz, previous_sunday
 from tallyline.operators.snapshots import active_rows, version_at
 from tallyline.sources.tables import read_table
 
@@ -60,7 +60,7 @@ def payables_prior_week(headers: DataFrame, lines: DataFrame,
     """Pending payables as they stood at 00:00 last Sunday, both tables read at that instant."""
     t = dt.datetime.combine(previous_sunday(as_of), dt.time())
     pairs = _pending(_pairs(version_at(lines, t), version_at(headers, t)))
-    return pairs.select(*OUTPUT_COLUMNS, F.lit(t).cast("timestamp_ntz").alias("snapshot_date"))
+    return pairs.select(*OUTPUT_COLUMNS, ntz(t).alias("snapshot_date"))
 
 
 def run_payables_prior_week(spark: SparkSession, root: str,

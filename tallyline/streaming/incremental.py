@@ -17,6 +17,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.functions.columns import ntz
 from tallyline.plans.costs import job_cost_transactions
 from tallyline.plans.ledger import job_gl_metrics, ledger_reconciliation
 from tallyline.plans.revenue import DEFAULT_AS_OF, REVENUE_TABLES, RevenueInputs
@@ -48,7 +49,7 @@ def _newest_sync(*frames: DataFrame) -> dt.datetime | None:
 
 def _synced_after(df: DataFrame, since: dt.datetime | None) -> DataFrame:
     return df if since is None else df.filter(
-        F.col("synced_at") > F.lit(since).cast("timestamp_ntz"))
+        F.col("synced_at") > ntz(since))
 
 
 # ---------------------------------------------------------------- ledger reconciliation
@@ -102,7 +103,7 @@ def run_incremental_ledger_reconciliation(spark: SparkSession, root: str) -> Dat
     """
     table = os.path.join(work_folder(spark, "ledger-reconciliation"), "table")
     ce, le = read_table(spark, root, "cost_entries"), read_table(spark, root, "ledger_entries")
-    cut = F.lit(_midpoint(ce)).cast("timestamp_ntz")
+    cut = ntz(_midpoint(ce))
     refresh_ledger_reconciliation(spark, ce.filter(F.col("synced_at") <= cut),
                                   le.filter(F.col("synced_at") <= cut), table, None)
     refresh_ledger_reconciliation(spark, ce, le, table, read_progress(spark, table))
@@ -158,7 +159,7 @@ def run_incremental_revenue_refresh(spark: SparkSession, root: str) -> DataFrame
     """
     table = os.path.join(work_folder(spark, "revenue"), "table")
     full = {t: read_table(spark, root, t) for t in REVENUE_TABLES}
-    cut = F.lit(_midpoint(full["cost_entries"])).cast("timestamp_ntz")
+    cut = ntz(_midpoint(full["cost_entries"]))
     early = {t: (df.filter(F.col("synced_at") <= cut) if "synced_at" in df.columns else df)
              for t, df in full.items()}
     refresh_revenue(spark, early, table, None)

@@ -16,6 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.functions.columns import ntz
 from tallyline.operators.snapshots import latest_rows
 from tallyline.sources.tables import read_table
 from tallyline.streaming.storage import work_folder
@@ -62,9 +63,9 @@ def arrival_batches(job_versions: DataFrame, count: int) -> list[DataFrame]:
     t = F.col("synced_at")
     batches = []
     for i in range(count):
-        cond = t >= F.lit(lo + i * step).cast("timestamp_ntz") if i else F.lit(True)
+        cond = t >= ntz(lo + i * step) if i else F.lit(True)
         if i < count - 1:
-            cond = cond & (t < F.lit(lo + (i + 1) * step).cast("timestamp_ntz"))
+            cond = cond & (t < ntz(lo + (i + 1) * step))
         batches.append(job_versions.filter(cond))
     return batches
 

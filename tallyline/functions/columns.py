@@ -98,6 +98,19 @@ def at_midnight(date: str | Column) -> Column:
     return col_of(date).cast("timestamp_ntz")
 
 
+def assemble_timestamp(date: str | Column, time_text: str | Column) -> Column:
+    """A date plus an ``HH:MM:SS`` time text as a zone-free timestamp.
+
+    NULL when the time is NULL or not of that shape; no time zone is involved.
+    """
+    d, t = col_of(date), col_of(time_text)
+    parts = F.split(t, ":")
+    valid = t.rlike(r"^\d{1,2}:\d{2}:\d{2}$")
+    offset = F.make_dt_interval(F.lit(0), F.get(parts, 0).cast("int"),
+                                F.get(parts, 1).cast("int"), F.get(parts, 2).cast("int"))
+    return F.when(valid, d.cast("timestamp_ntz") + offset)
+
+
 def minus_minutes(ts: Column, minutes: int = 1) -> Column:
     return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
 

@@ -31,7 +31,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyline.functions.columns import at_midnight, safe_ratio
+from tallyline.functions.columns import assemble_timestamp, at_midnight, safe_ratio
 from tallyline.operators.snapshots import active_rows
 from tallyline.operators.sequence import (
     day_intervals, nulls_last_key, ordered_scan, running_aggregate,
@@ -67,15 +67,6 @@ REVENUE_TABLES = ("cost_entries", "payable_headers", "payable_lines", "job_versi
 SIZE = "Size"
 
 
-def entry_stamp(date_stamp: Column, time_stamp: Column) -> Column:
-    """Date stamp plus an ``HH:MM:SS`` time stamp as a zone-free timestamp (NULL without time)."""
-    parts = F.split(time_stamp, ":")
-    valid = time_stamp.rlike(r"^\d{1,2}:\d{2}:\d{2}$")
-    offset = F.make_dt_interval(F.lit(0), F.get(parts, 0).cast("int"),
-                                F.get(parts, 1).cast("int"), F.get(parts, 2).cast("int"))
-    return F.when(valid, date_stamp.cast("timestamp_ntz") + offset)
-
-
 # Total order of a job's contract events: date, time, kind, stamps, then amount.
 EVENT_ORDER = ("event_date", "time_stamp", "event_type", "entry_stamp", "operator_stamp",
                "amount")
@@ -112,7 +103,7 @@ def contract_events(txns: DataFrame, jobs: DataFrame, billed: DataFrame,
     known = jobs.select("job", "cost_rate")
     sched = (txns.filter(F.col("transaction_type").isin(*CONTRACT_TYPES)
                          & (F.col("amount") != 0))
-             .withColumn("entry_stamp", entry_stamp(F.col("date_stamp"), F.col("time_stamp")))
+             .withColumn("entry_stamp", assemble_timestamp(F.col("date_stamp"), F.col("time_stamp")))
              .groupBy("job", F.col("transaction_date").alias("event_date"), "time_stamp",
                       "entry_stamp", "operator_stamp")
              .agg(F.sum("amount").alias("amount"))
@@ -151,8 +142,8 @@ def contract_events(txns: DataFrame, jobs: DataFrame, billed: DataFrame,
                         .alias("operator_stamp"))
                 .distinct())
 
-    wb = marker(billed.withColumn("entry_stamp", entry_stamp(F.col("date_stamp"),
-                                                             F.col("time_stamp"))),
+    wb = marker(billed.withColumn("entry_stamp", assemble_timestamp(F.col("date_stamp"),
+                                                                    F.col("time_stamp"))),
                 "Work Billed", "accounting_date")
     pc = marker(overrides.withColumn("entry_stamp", F.lit(None).cast("timestamp_ntz")),
                 "Percent Complete", "transaction_date")
@@ -192,7 +183,7 @@ def cost_events(txns: DataFrame, pending: DataFrame) -> DataFrame:
               .agg(F.sum("amount").alias("amount"))
               .select(F.lit("ledger").alias("source"), "job",
                       F.col("transaction_type").alias("type"), "accounting_date", "time_stamp",
-                      entry_stamp(F.col("date_stamp"), F.col("time_stamp")).alias("entry_stamp"),
+                      assemble_timestamp(F.col("date_stamp"), F.col("time_stamp")).alias("entry_stamp"),
                       "operator_stamp", "amount", F.col("date_stamp").cast("timestamp_ntz")
                       .alias("__tie")))
     unposted = (pending.groupBy("job", "accounting_date", "date_stamp", "inserted_by")

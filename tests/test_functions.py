@@ -103,3 +103,10 @@ def test_band_lookup_is_inclusive_and_keeps_unmatched(spark):
     got = sorted((r["id"], r["label"]) for r in out.collect())
     assert got == [(1, "low"), (1, "mid"), (2, None), (3, None)]
     assert bounded_broadcast(bands, max_rows=1) is bands
+
+
+def test_assemble_timestamp(spark):
+    rows = [(dt.date(2024, 3, 9), "07:05:09"), (dt.date(2024, 3, 9), None),
+            (dt.date(2024, 3, 9), "7:5"), (None, "01:00:00"), (dt.date(2024, 3, 9), "9:00:00")]
+    got = _one(spark, c.assemble_timestamp("d", "t"), "d date, t string", rows)
+    assert got == [dt.datetime(2024, 3, 9, 7, 5, 9), None, None, None, dt.datetime(2024, 3, 9, 9)]

@@ -90,7 +90,8 @@ def work_billed(txns: DataFrame) -> DataFrame:
                            peer_sums=[("work_billed_to_date", F.col("amount"))], peer_by=peers,
                            intervals=("valid_from", "valid_to", 1))
     return scanned.select("row_id", "job", "accounting_date", "date_stamp", "time_stamp", "amount",
-                          "work_billed_to_date", "valid_from", "valid_to")
+                          F.col("work_billed_to_date").cast("decimal(28,2)")
+                          .alias("work_billed_to_date"), "valid_from", "valid_to")
 
 
 def run_work_billed(spark: SparkSession, root: str) -> DataFrame:

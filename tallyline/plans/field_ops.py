@@ -723,20 +723,30 @@ WHERE NOT EXISTS (SELECT 1 FROM job_versions v WHERE v.is_active AND v.job = d.j
 """
 
 
+# Field statuses that count as not started in the funnel.
+UNSTARTED_STATUSES = ("Unknown Status", "Pending Sales")
+# Closing reason that takes a job out of the conversion funnel.
+INTERNAL_ERROR = "Internal Error"
+# Job-number prefix of jobs left out of the conversion funnel.
+EXCLUDED_PREFIX = "-PAS"
+
+
 def job_funnel(detail: DataFrame, conversion: DataFrame, summary: DataFrame) -> DataFrame:
     """Field job detail for the sales funnel.
 
-    Adds the converted partner, whether the job number is numeric in the
-    ``YY-TT-NNNNN`` shape, a funnel status (Unsold when closed at zero cost,
-    else Closed, Unstarted for leads and pending sales, else WIP) and the
-    potential-conversion flag: an emergency job whose partner is a rebuild, or
-    that has no partner and is open or closed for any reason but an internal
-    error.
+    Adds the converted partner (from pairs flagged as rebuild conversions),
+    whether the job number is numeric once dashes are removed, a funnel
+    status (Unsold when closed at zero cost, else Closed; Unstarted for unknown
+    status and pending sales; else WIP) and the potential-conversion flag: an
+    emergency job (number not starting with ``-PAS``) whose partner is a
+    rebuild, or that has no partner and is open, or closed for any reason but
+    an internal error.
     """
-    partner = conversion.select(F.col("initial_job_id").alias("__jid"),
-                                F.col("associated_job_id").alias("partner_job_id"),
-                                F.col("associated_job_number").alias("partner_job_number"),
-                                F.col("associated_job_type").alias("partner_job_type"))
+    partner = conversion.filter(F.col("rebuild_conversion")).select(
+        F.col("initial_job_id").alias("__jid"),
+        F.col("associated_job_id").alias("partner_job_id"),
+        F.col("associated_job_number").alias("partner_job_number"),
+        F.col("associated_job_type").alias("partner_job_type"))
     first = Window.partitionBy("__jid").orderBy("partner_job_id", "partner_job_number")
     partner = (partner.withColumn("__n", F.row_number().over(first))
                .filter(F.col("__n") == 1).drop("__n"))
@@ -744,22 +754,28 @@ def job_funnel(detail: DataFrame, conversion: DataFrame, summary: DataFrame) ->
         F.max("total_job_cost").alias("total_job_cost"))
     joined = (detail.join(partner, F.col("job_id") == F.col("__jid"), "left")
               .join(cost, F.col("job_id") == F.col("__cid"), "left").drop("__jid", "__cid"))
-    numeric = F.trim("job_number").rlike(r"^\d{2}-\d{2}-\d{5}$")
-    status = (F.when((F.col("status") == "Closed")
-                     & (F.coalesce(F.col("total_job_cost"), F.lit(0)) == 0), "Unsold")
+    digits = F.regexp_replace("job_number", "-", "")
+    numeric = (digits.try_cast("double").isNotNull() & ~F.trim(digits).rlike("[dDfF]$"))
+    status = (F.when((F.col("status") == "Closed") & (F.col("total_job_cost") == 0), "Unsold")
               .when(F.col("status") == "Closed", "Closed")
-              .when(F.col("status").isin("Lead", "Pending Sales", "Estimate Sent"), "Unstarted")
+              .when(F.col("status").isin(*UNSTARTED_STATUSES), "Unstarted")
               .otherwise("WIP"))
-    potential = (F.col("job_type") == EMERGENCY_TYPE) & (
-        (F.col("partner_job_type") == REBUILD_TYPE)
-        | (F.col("partner_job_id").isNull()
-           & ((F.col("status") != "Closed")
-              | ~F.coalesce(F.col("reason_for_closing"), F.lit("")).like("Internal Error%"))))
+    no_partner = (F.when(F.col("status").isin(*OPEN_STATUSES), True)
+                  .when(F.col("status") == "Closed",
+                        F.coalesce(F.col("reason_for_closing") != INTERNAL_ERROR, F.lit(True)))
+                  .otherwise(False))
+    in_funnel = ((F.col("job_type") == EMERGENCY_TYPE)
+                 & ~F.col("job_number").startswith(EXCLUDED_PREFIX))
+    potential = (F.when(~in_funnel, False)
+                 .when(F.col("partner_job_type") == REBUILD_TYPE, True)
+                 .when(F.col("partner_job_type").isNull(), no_partner)
+                 .otherwise(False))
     return joined.select(
         "job_id", "job_number", "job_name", "job_type", "division", "status",
         "reason_for_closing", "date_added", "last_update", "associated_job_id",
         "partner_job_id", "partner_job_number", "total_job_cost",
-        numeric.alias("numeric_job_number"), status.alias("funnel_status"),
+        F.coalesce(numeric, F.lit(False)).alias("numeric_job_number"),
+        status.alias("funnel_status"),
         F.coalesce(potential, F.lit(False)).alias("potential_conversion"))
 
 

@@ -29,3 +29,35 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, root, query, sql):
     assert difference(query(spark, root), root, sql) is None
+
+
+def test_job_funnel_rules(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    t = dt.datetime(2024, 1, 1)
+    detail = spark.createDataFrame(
+        [(1, "24-02-11001", "Work in Progress", None, "02"),
+         (2, "24-02-11002", "Closed", "Internal Error", "02"),
+         (3, "24-02-11003", "Closed", "Lost to Competitor", "02"),
+         (4, "-PAS-11004", "Work in Progress", None, "02"),
+         (5, "24-02-11005", "Lead", None, "02"),
+         (6, "24-04-11006", "Pending Sales", None, "04"),
+         (7, "24-02-11007", "Closed", None, "02")],
+        "job_id long, job_number string, status string, reason_for_closing string, "
+        "job_type string").selectExpr(
+        "job_id", "job_number", "'x' AS job_name", "job_type", "'d' AS division", "status",
+        "reason_for_closing", f"TIMESTAMP_NTZ'{t}' AS date_added",
+        f"TIMESTAMP_NTZ'{t}' AS last_update", "CAST(NULL AS BIGINT) AS associated_job_id")
+    conversion = spark.createDataFrame(
+        [(5, 6, "24-04-11006", "04", True)],
+        "initial_job_id long, associated_job_id long, associated_job_number string, "
+        "associated_job_type string, rebuild_conversion boolean")
+    summary = spark.createDataFrame([(7, Decimal(0)), (3, Decimal(10))],
+                                    "job_id long, total_job_cost decimal(18,2)")
+    out = {r["job_id"]: r for r in f.job_funnel(detail, conversion, summary).collect()}
+    assert [out[i]["potential_conversion"] for i in range(1, 8)] == [
+        True, False, True, False, True, False, True]
+    assert [out[i]["funnel_status"] for i in range(1, 8)] == [
+        "WIP", "Closed", "Closed", "WIP", "WIP", "Unstarted", "Unsold"]
+    assert out[4]["numeric_job_number"] is False and out[1]["numeric_job_number"] is True

@@ -110,3 +110,13 @@ def test_assemble_timestamp(spark):
             (dt.date(2024, 3, 9), "7:5"), (None, "01:00:00"), (dt.date(2024, 3, 9), "9:00:00")]
     got = _one(spark, c.assemble_timestamp("d", "t"), "d date, t string", rows)
     assert got == [dt.datetime(2024, 3, 9, 7, 5, 9), None, None, None, dt.datetime(2024, 3, 9, 9)]
+
+
+def test_cluster_settings_size_partitions_from_input():
+    from tallyline.session import cluster_settings
+
+    big = cluster_settings(100 * 2**40, executor_cores=8, executors=1000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 << 20)
+    small = cluster_settings(10 << 20, executor_cores=8, executors=2)
+    assert int(small["spark.sql.shuffle.partitions"]) == 32
+    assert "RocksDB" in big["spark.sql.streaming.stateStore.providerClass"]

@@ -123,3 +123,4 @@ def test_latest_file_breaks_ties_by_name(spark):
         "file_name string, line_no long, modified_at timestamp_ntz")
     got = normalise(latest_file(df).collect())
     assert got == normalise([("b", 1, t), ("b", 2, t)])
+

@@ -82,7 +82,10 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], segment: str, order: Sequen
         local[f"__l_{out}"] = F.sum(f"__v_{out}").over(run)
     for out, _ in maxes:
         local[f"__l_{out}"] = F.max(f"__v_{out}").over(run)
-    if peer_sums:
+    # Peers that are whole segments share the segment's total, which the
+    # summary already holds, so no per-row window pass is needed for them.
+    whole_segments = list(peer_by) == [segment]
+    if peer_sums and not whole_segments:
         wp = (Window.partitionBy(*keys, "__seg")
               .orderBy(*[F.col(c).asc_nulls_last() for c in peer_by])
               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
@@ -105,6 +108,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], segment: str, order: Sequen
     ws = Window.partitionBy(*keys).orderBy("__seg")
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     carry = [F.sum(f"__s_{out}").over(before).alias(f"__c_{out}") for out, _ in (*sums, *peer_sums)]
+    if whole_segments:
+        carry += [F.col(f"__s_{out}").alias(f"__l_{out}") for out, _ in peer_sums]
     carry += [F.max(f"__s_{out}").over(before).alias(f"__c_{out}") for out, _ in maxes]
     carry += [F.lag(f"__s_{out}", 1).over(ws).alias(f"__c_{out}") for out, _ in previous]
     if number:

@@ -124,3 +124,11 @@ def test_latest_file_breaks_ties_by_name(spark):
     got = normalise(latest_file(df).collect())
     assert got == normalise([("b", 1, t), ("b", 2, t)])
 
+
+
+def test_running_aggregate_whole_day_peers(events):
+    w = (Window.partitionBy("job").orderBy(F.col("day").asc_nulls_last())
+         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    want = events.withColumn("r", F.sum("amount").over(w))
+    got = running_aggregate(events, ["job"], "day", ["day"], F.col("amount"), "r", peers=True)
+    assert _same(got, want, ["id", "r"])

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm import exact_dedup, near_dedup, secrets
+from tallyline.llm import exact_dedup, mixing, near_dedup, secrets
 from tallyline.sources.tables import table_path
 from tallyline.streaming.storage import work_folder
 
@@ -39,3 +39,8 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose sets of two-word shingles are at least 80 per cent alike."""
     return near_dedup.near_groups(_table(spark, root, "documents"), words_each=2, percent=80)
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mixture of all sources takes."""
+    return mixing.taken_words(_table(spark, root, "documents"))

@@ -88,31 +88,26 @@ def likely_similarity(one: np.ndarray, others: np.ndarray, n_one: int, n_others:
     return grid[score.argmax(axis=1)]
 
 
-def _promising(percent: int):
-    """Members of a bucket that some other member resembles, by their registers alone.
+def promising(sketches: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets of a bucket some other set resembles, by their registers alone.
 
     The margin below the wanted similarity is over five standard errors.
     """
-    def run(bucket: pd.DataFrame) -> pd.DataFrame:
-        sketches = np.stack([np.frombuffer(x, np.uint16) for x in bucket["registers"]])
-        sizes = bucket["n_shingles"].to_numpy()
-        share = percent / 100
-        error = np.sqrt(share * (1 - share) / sketches.shape[1])
-        lowest = share - 5.5 * error
-        found = np.zeros(len(bucket), bool)
-        for turn in range(len(bucket)):
-            if found[turn]:
-                continue
-            close = np.flatnonzero((sketches == sketches[turn]).mean(axis=1) >= lowest - error)
-            close = close[close != turn]
-            if len(close):
-                likely = likely_similarity(sketches[turn], sketches[close], sizes[turn],
-                                           sizes[close])
-                close = close[likely >= lowest]
-                found[close] = True
-                found[turn] = len(close) > 0
-        return bucket.loc[found, ["bucket", "one", "two", "id"]]
-    return run
+    share = percent / 100
+    error = np.sqrt(share * (1 - share) / sketches.shape[1])
+    lowest = share - 5.5 * error
+    found = np.zeros(len(sketches), bool)
+    for turn in range(len(sketches)):
+        if found[turn]:
+            continue
+        close = np.flatnonzero((sketches == sketches[turn]).mean(axis=1) >= lowest - error)
+        close = close[close != turn]
+        if len(close):
+            likely = likely_similarity(sketches[turn], sketches[close], sizes[turn], sizes[close])
+            close = close[likely >= lowest]
+            found[close] = True
+            found[turn] = len(close) > 0
+    return found
 
 
 def _sketches(words_each: int, bands: int, rows: int):
@@ -147,12 +142,16 @@ def _content(values: np.ndarray) -> bytes | None:
 
 def _confirm(words_each: int, percent: int):
     def run(bucket: pd.DataFrame) -> pd.DataFrame:
-        bucket = bucket.drop_duplicates("id")
-        ids = bucket["id"].to_numpy()
-        order = np.argsort(ids, kind="stable")
-        ids = ids[order]
-        sets = [shingles(bucket["text"].iloc[k], words_each) for k in order]
-        return pd.DataFrame(links_within(ids, sets, percent), columns=["high", "low"])
+        sketches = np.stack([np.frombuffer(x, np.uint16) for x in bucket["registers"]])
+        kept = np.flatnonzero(promising(sketches, bucket["n_shingles"].to_numpy(), percent))
+        links = []
+        if len(kept) > 1:
+            ids = bucket["id"].to_numpy()[kept]
+            order = np.argsort(ids, kind="stable")
+            texts = bucket["text"].to_numpy()[kept[order]]
+            links = links_within(ids[order], [shingles(text, words_each) for text in texts],
+                                 percent)
+        return pd.DataFrame(links, columns=["high", "low"])
     return run
 
 
@@ -233,13 +232,11 @@ def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
             lambda other: F.struct(F.least(F.col("own"), other).alias("one"),
                                    F.greatest(F.col("own"), other).alias("two")))).alias("pair"))
     placed = stage(spread.select("id", "bucket", "pair.one", "pair.two"), "placed")
-    wanted = stage(placed.join(alike.select("id", "n_shingles", "registers"), "id")
-                   .groupBy("bucket", "one", "two")
-                   .applyInPandas(_promising(percent), "bucket long, one int, two int, id long"),
-                   "wanted")
-    texts = stage(source.join(wanted.select("id").distinct(), "id", "left_semi")
+    # The ids grow with the documents, so they are never broadcast.
+    texts = stage(source.join(placed.select("id").distinct().hint("merge"), "id", "left_semi")
                   .dropDuplicates(["id"]), "texts")
-    links = (texts.join(wanted, "id").groupBy("bucket", "one", "two")
+    links = (texts.join(alike.select("id", "n_shingles", "registers").hint("merge"), "id")
+             .join(placed.hint("merge"), "id").groupBy("bucket", "one", "two")
              .applyInPandas(_confirm(words_each, percent), "high long, low long"))
     roots = connected(links)
 

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm import exact_dedup, mixing, near_dedup, secrets
+from tallyline.llm import (
+    decontamination, exact_dedup, html_text, mixing, near_dedup, secrets,
+)
 from tallyline.sources.tables import table_path
 from tallyline.streaming.storage import work_folder
 
@@ -44,3 +46,14 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document a mixture of all sources takes."""
     return mixing.taken_words(_table(spark, root, "documents"))
+
+
+def page_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(_table(spark, root, "pages"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that repeats a benchmark item, with that item."""
+    return decontamination.contaminated(_table(spark, root, "documents"),
+                                        _table(spark, root, "benchmark"))

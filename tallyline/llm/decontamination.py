@@ -96,7 +96,8 @@ class ItemIndex:
         return found
 
 
-def _search(index: ItemIndex, window: int, share: float, overlap: float):
+def matcher(index: ItemIndex, window: int = 128, share: float = 0.6, overlap: float = 0.6):
+    """A function that finds the items a text repeats: number, and shares of question and answer."""
     reach = max((len(words) for _, words in index.items), default=1)
     size = max(window, 2 * reach)  # passages overlap by half, so one holds any whole item
 
@@ -128,6 +129,12 @@ def _search(index: ItemIndex, window: int, share: float, overlap: float):
                     best[number] = max(best.get(number, (0.0, 0.0)), tuple(parts))
         return [(index.items[number][0], *parts) for number, parts in sorted(best.items())]
 
+    return matches
+
+
+def _search(index: ItemIndex, **options):
+    matches = matcher(index, **options)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [(doc_id, *match) for doc_id, text in zip(batch["id"], batch["text"])
@@ -136,44 +143,66 @@ def _search(index: ItemIndex, window: int, share: float, overlap: float):
     return run
 
 
-def contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
-                 text_column: str = "text", item_id_column: str = "item_id",
-                 item_text_column: str = "text", window: int = 128, share: float = 0.6,
-                 overlap: float = 0.6, shard_bytes: int = 2 << 20) -> DataFrame:
-    """Pairs of a document and a test item that it repeats.
-
-    A passage is retrieved when its BM25 score reaches ``share`` of what the
-    whole item would score, and counts when it holds at least ``overlap`` of
-    the five-word runs of both the item's question and its answer.  Returns
-    the id column, the item's id and the shares ``question`` and ``answer``.
+def item_shards(items: DataFrame, item_id_column: str = "item_id", text_column: str = "text",
+                shard_bytes: int = 2 << 20) -> Iterator[ItemIndex]:
+    """Indexes of at most ``shard_bytes`` of item text each (or one item).
 
-    The index is sent to all tasks in shards of at most ``shard_bytes`` of item
-    text (or one item), so its size never depends on the number of items.
-    NULL and empty documents or items match nothing.  Repeated documents each
-    give their pairs; repeated items are indexed once.  Empty tables give an
-    empty result; other columns are ignored.
+    An index is sent to all tasks, so its size must not depend on the number of
+    items.  Items without id or words are left out, repeated ones taken once.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("id"),
-                        F.col(text_column).cast("string").alias("text"))
-    shape = "id long, item_id long, question double, answer double"
-    result = docs.sparkSession.createDataFrame([], shape)
     rows = (items.select(F.col(item_id_column).cast("long").alias("item_id"),
-                         F.col(item_text_column).cast("string").alias("text"))
+                         F.col(text_column).cast("string").alias("text"))
             .where("item_id is not null and trim(text) <> ''").distinct()
             .orderBy("item_id", "text").toLocalIterator())
     shard, size = [], 0
     for row in rows:
         if shard and size + len(row["text"]) > shard_bytes:
-            result = result.union(_searched(texts, shard, window, share, overlap, shape))
+            yield ItemIndex(shard)
             shard, size = [], 0
         shard.append((row["item_id"], row["text"]))
         size += len(row["text"])
     if shard:
-        result = result.union(_searched(texts, shard, window, share, overlap, shape))
+        yield ItemIndex(shard)
+
+
+def contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
+                 text_column: str = "text", item_id_column: str = "item_id",
+                 shard_bytes: int = 2 << 20, **options) -> DataFrame:
+    """Pairs of a document and a test item that it repeats.
+
+    A passage (``window`` words at least) is retrieved when its BM25 score
+    reaches ``share`` of what the whole item would score, and counts when it
+    holds at least ``overlap`` of the five-word runs of both the item's question
+    and its answer.  Returns the id column, the item's id and the shares
+    ``question`` and ``answer``.
+
+    NULL and empty documents or items match nothing.  Repeated documents each
+    give their pairs.  Empty tables give an empty result; other columns are
+    ignored.
+    """
+    texts = docs.select(F.col(id_column).cast("long").alias("id"),
+                        F.col(text_column).cast("string").alias("text"))
+    shape = "id long, item_id long, question double, answer double"
+    result = docs.sparkSession.createDataFrame([], shape)
+    for index in item_shards(items, item_id_column, shard_bytes=shard_bytes):
+        result = result.union(texts.mapInPandas(_search(index, **options), shape))
     return result.select(F.col("id").alias(id_column), F.col("item_id").alias(item_id_column),
                          "question", "answer")
 
 
-def _searched(texts: DataFrame, shard: list[tuple[int, str]], window: int, share: float,
-              overlap: float, shape: str) -> DataFrame:
-    return texts.mapInPandas(_search(ItemIndex(shard), window, share, overlap), shape)
+def _is_clean(matches):
+    def run(texts: pd.Series) -> pd.Series:
+        return pd.Series([not matches(text) for text in texts], dtype=bool)
+    return run
+
+
+def without_leaks(docs: DataFrame, items: DataFrame, text_column: str = "text", **options
+                  ) -> DataFrame:
+    """The rows of ``docs`` that repeat no test item, in all their columns.
+
+    The rules are those of :func:`contaminated`; each row is judged where it is.
+    """
+    for index in item_shards(items):
+        is_clean = F.pandas_udf(_is_clean(matcher(index, **options)), "boolean")
+        docs = docs.where(is_clean(F.col(text_column).cast("string")))
+    return docs

@@ -188,7 +188,8 @@ def mix_words(docs: DataFrame, id_column: str = "doc_id", text_column: str = "te
             F.floor((F.col("start") + F.col("size") - 1) / block_words))).alias("block"))
     block_start = F.col("block") * block_words
     block_end = block_start + F.when(F.col("words") > 0, F.col("words")).otherwise(block_words)
-    taken = (pieces.join(slots, ["source_rank", "block"])
+    # Draws grow with the input, so they are never broadcast.
+    taken = (pieces.join(slots.hint("merge"), ["source_rank", "block"])
              .select("id", "copy_no", "shard", "pass",
                      (F.greatest(block_start, "start") - F.col("start")).alias("first"),
                      (F.least(block_end, F.col("start") + F.col("size")) - F.col("start"))
@@ -255,14 +256,17 @@ def mixed_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     passes = stretches.groupBy(id_column, "copy_no", "pass").agg(
         F.sort_array(F.collect_list("first")).alias("firsts"),
         F.sort_array(F.collect_list("last")).alias("lasts"))
-    passes = stage(passes.select(
-        F.col(id_column).alias("taken_id"), F.col("copy_no").alias("taken_no"), "firsts", "lasts"),
-        "passes")
+    keys = [F.xxhash64("id").alias("key"), F.hash("id").alias("key_2")]
+    passes = stage(passes.withColumnRenamed(id_column, "id").select(
+        *keys, F.col("copy_no").alias("taken_no"), "firsts", "lasts"), "passes")
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_column).alias("id"),
                        F.xxhash64(F.col(source_column).cast("string"), text_or_empty(text_column))
-                       .alias("digest"))
-    joined = _numbered(rows).join(passes, F.col("id").eqNullSafe(F.col("taken_id"))
-                                  & (F.col("copy_no") == F.col("taken_no")))
+                       .alias("digest")).select("row", "digest", *keys)
+    numbered = rows.withColumn("copy_no", F.row_number().over(
+        Window.partitionBy("key", "key_2").orderBy("digest")))
+    # The number is compared as a difference, which leaves the texts where the window put them.
+    joined = numbered.join(passes.hint("merge"), ["key", "key_2"]).where(
+        F.col("copy_no") - F.col("taken_no") == 0)
     text = F.pandas_udf(_cut, "string")(F.col("row")[text_column], "firsts", "lasts")
     return joined.select(*[
         (text if name == text_column else F.col("row")[name]).alias(name) for name in docs.columns])

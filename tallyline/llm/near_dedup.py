@@ -249,3 +249,17 @@ def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     return per_row.select(
         F.col("id").alias(id_column), "n_shingles", "component_id",
         F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))
+
+
+def without_near_copies(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, in all their columns.
+
+    The one with the smallest id stays.  Repeated rows of an id count as one
+    document; rows with a NULL id all stay.
+    """
+    groups = near_groups(docs, id_column, **options)
+    dropped = stage(groups.where("not kept").select(F.col(id_column).alias("dropped_id"))
+                    .distinct(), "dropped")
+    named = docs.where(F.col(id_column).isNotNull())
+    kept = named.join(dropped.hint("merge"), F.col(id_column) == F.col("dropped_id"), "left_anti")
+    return kept.dropDuplicates([id_column]).unionByName(docs.where(F.col(id_column).isNull()))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm import (
-    decontamination, exact_dedup, html_text, mixing, near_dedup, secrets,
+    decontamination, exact_dedup, html_text, mixing, near_dedup, quality, secrets, token_counts,
+    token_files, toxicity,
 )
 from tallyline.sources.tables import table_path
 from tallyline.streaming.storage import work_folder
@@ -57,3 +58,28 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every document that repeats a benchmark item, with that item."""
     return decontamination.contaminated(_table(spark, root, "documents"),
                                         _table(spark, root, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score and decision for every document."""
+    return quality.classify_quality(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score and decision for every document."""
+    return toxicity.classify_toxicity(_table(spark, root, "documents"),
+                                      _table(spark, root, "labels"))
+
+
+def token_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Words and unigram tokens of every document, with the vocabulary in TOKENIZER_DIR."""
+    return token_counts.count_tokens(_table(spark, root, "documents"), os.path.join(
+        os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def token_id_files(spark: SparkSession, root: str) -> DataFrame:
+    """Position, length and checksum of every document's token ids, read back from their files."""
+    path = work_folder(spark, "token-ids")
+    token_files.write_tokens(_table(spark, root, "documents"), path, os.path.join(
+        os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return token_files.checksums(token_files.read_tokens(spark, path))

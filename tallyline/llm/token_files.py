@@ -37,23 +37,59 @@ WRITE_OPTIONS = {
 class WordEncoder:
     """Encodes texts word by word with a tokenizer that never joins words across white space.
 
-    Each distinct word is encoded once and remembered.
+    Each distinct word is encoded once and remembered.  If the tokenizer treats
+    plain ASCII words and the mark behind them apart, which a few samples show,
+    those go straight to its model, without normalising them again.
     """
 
+    MARKS = b".,;:!?"
+
     def __init__(self, definition: str, most_words: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.most_words = most_words
-        self.known: dict[bytes, np.ndarray] = {}
+        self.known: dict[bytes, bytes] = {}
+        self.stems: dict[bytes, bytes] = {}
+        letters = "abcdefghijklmnopqrstuvwxyz"
+        samples = [letters, letters.upper(), letters[::-1].title(), "the", "Was", "a", "X"]
+        self.direct = not any(token.content.isalpha() for token in
+                              self.tokenizer.get_added_tokens_decoder().values()) and all(
+            self._ids(word + mark) == self._model_ids(word.lower()) + self._ids(mark)
+            for word in samples for mark in ["", *self.MARKS.decode()])
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _model_ids(self, word: str) -> bytes:
+        return np.array([token.id for token in self.tokenizer.model.tokenize(word)],
+                        "<u4").tobytes()
+
+    def _learn_plain(self, words: list[bytes]) -> list[bytes]:
+        """Encode the plain words among ``words`` and return the others."""
+        others, stems = [], self.stems
+        for word in words:
+            lower = word.lower()
+            mark = lower[-1:] if lower[-1] in self.MARKS else b""
+            stem = lower[:-1] if mark else lower
+            if not stem.isalpha():
+                others.append(word)
+                continue
+            for part in (stem, mark):
+                if part and part not in stems:
+                    stems[part] = (self._model_ids if part is stem else self._ids)(part.decode())
+            self.known[word] = stems[stem] + stems[mark] if mark else stems[stem]
+        return others
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         split = [(text or "").encode("utf-8", "replace").split() for text in texts]
         distinct = set(chain.from_iterable(split))
         fresh = list(distinct.difference(self.known))
         if len(self.known) + len(fresh) > self.most_words:
-            self.known, fresh = {}, list(distinct)
+            self.known, self.stems, fresh = {}, {}, list(distinct)
+        if self.direct:
+            fresh = self._learn_plain(fresh)
         for start in range(0, len(fresh), 10_000):
             words = fresh[start:start + 10_000]
             found = self.tokenizer.encode_batch_fast([word.decode() for word in words],

@@ -87,6 +87,41 @@ SCHEMAS: dict[str, str] = {
         "file_name string, line_no bigint, modified_at timestamp_ntz, id string, "
         "employee_name string, work_date date, hours decimal(9,2), wages decimal(18,2), "
         "hourly_rate decimal(18,2), pay_code string, account string"),
+    "accounting_records": (
+        "record_id bigint, cost_code struct<job: string, dbid: string, cost_code: string, "
+        "description: string, status: string, extra: string, is_deleted: boolean, "
+        "synced_at: timestamp_ntz>, receipt struct<dbid: string, customer: string, "
+        "invoice: string, job: string, activity_type: string, cash_receipt_type: string, "
+        "amount: decimal(18,2), activity_date: date, bank_account: string, deposit_id: string, "
+        "is_deleted: boolean, synced_at: timestamp_ntz>, bank struct<bank_account: string, "
+        "deposit_id: string, type: string, description: string, accounting_date: date, "
+        "addition: decimal(18,2), subtraction: decimal(18,2), is_posted: boolean, "
+        "is_voided: boolean, is_deleted: boolean, synced_at: timestamp_ntz>, "
+        "project struct<project_id: string, name: string, status: string, "
+        "changed_at: timestamp_ntz, is_deleted: boolean>"),
+    "uploaded_lines": (
+        "file_name string, line_no bigint, modified_at timestamp_ntz, "
+        "staff struct<associate_id: string, position_id: string, first_name: string, "
+        "last_name: string, job_title: string, department: string, location: string, "
+        "position_status: string, hire_date: date, termination_date: date, reports_to: string, "
+        "annual_salary: decimal(18,2)>, aging struct<client: string, job: string, "
+        "current: decimal(18,2), d1_30: decimal(18,2), d31_60: decimal(18,2), "
+        "d61_90: decimal(18,2), over_90: decimal(18,2), total: decimal(18,2)>, "
+        "wip struct<job: string, team: string, contract: decimal(18,2), budget: decimal(18,2), "
+        "cost: decimal(18,2), billed: decimal(18,2)>, access struct<email: string, "
+        "location: string>"),
+    "crm_documents": (
+        "document_id bigint, modified_at timestamp_ntz, is_active boolean, "
+        "company struct<info: struct<name: string, company_type: string, "
+        "categories: array<string>, campaigns: array<string>, parent_company_id: bigint, "
+        "responsible_rep: struct<first_name: string, last_name: string>, sales_stage: string>>, "
+        "individual struct<info: struct<name: struct<first_name: string, last_name: string>, "
+        "company_id: bigint, contact_type: string, title: string, categories: array<string>, "
+        "responsible_rep: struct<first_name: string, last_name: string>, sales_stage: string>>, "
+        "location struct<provider_id: bigint, name: string, address: struct<line1: string, "
+        "city: string, state: string, postal_code: string>, main_phone: string, "
+        "primary_contact: struct<first_name: string, last_name: string>, "
+        "development_manager: struct<first_name: string, last_name: string>>"),
     "general_ledger": (
         "entry_id bigint, account_no string, account_title string, account_type string, "
         "category string, normal_balance string, book_id string, currency string, "

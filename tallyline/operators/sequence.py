@@ -53,7 +53,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], segment: str, order: Sequen
                  sums: Sequence[tuple[str, Column]] = (),
                  maxes: Sequence[tuple[str, Column]] = (),
                  peer_sums: Sequence[tuple[str, Column]] = (), peer_by: Sequence[str] = (),
-                 previous: Sequence[tuple[str, Column]] = (), number: str | None = None,
+                 previous: Sequence[tuple[str, Column]] = (),
+                 last_known: Sequence[tuple[str, Column]] = (), number: str | None = None,
                  intervals: tuple[str, str, int] | None = None) -> DataFrame:
     """Several ordered computations over each key's rows in one split-by-segment pass.
 
@@ -64,6 +65,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], segment: str, order: Sequen
     * ``peer_sums``: running sum in which rows tied on ``peer_by`` (which
       must also start with ``segment``) share one total;
     * ``previous``: the previous row's value (NULL for a key's first row);
+    * ``last_known``: the latest value before the row that is not NULL;
     * ``number``: 1-based position, plus ``<number>_count``, the key's rows;
     * ``intervals``: ``(start_name, end_name, gap_minutes)`` validity
       intervals on the segment date as :func:`day_intervals` describes.
@@ -73,7 +75,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], segment: str, order: Sequen
     back.
     """
     rows = df.withColumn("__seg", _segment(segment))
-    for out, value in (*sums, *maxes, *peer_sums, *previous):
+    for out, value in (*sums, *maxes, *peer_sums, *previous, *last_known):
         rows = rows.withColumn(f"__v_{out}", value)
     w = Window.partitionBy(*keys, "__seg").orderBy(*[F.col(c).asc_nulls_last() for c in order])
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -93,6 +95,9 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], segment: str, order: Sequen
             local[f"__l_{out}"] = F.sum(f"__v_{out}").over(wp)
     for out, _ in previous:
         local[f"__l_{out}"] = F.lag(f"__v_{out}", 1).over(w)
+    for out, _ in last_known:
+        local[f"__l_{out}"] = F.last(f"__v_{out}", ignorenulls=True).over(
+            w.rowsBetween(Window.unboundedPreceding, -1))
     if previous or number:
         local["__pos"] = F.row_number().over(w)
     if intervals:
@@ -103,6 +108,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], segment: str, order: Sequen
     aggs += [F.max(f"__v_{out}").alias(f"__s_{out}") for out, _ in maxes]
     last = nulls_last_key(order)
     aggs += [F.max_by(f"__v_{out}", last).alias(f"__s_{out}") for out, _ in previous]
+    aggs += [F.max_by(f"__v_{out}", F.when(F.col(f"__v_{out}").isNotNull(), last))
+             .alias(f"__s_{out}") for out, _ in last_known]
     aggs.append(F.count(F.lit(1)).alias("__n"))
     summary = rows.groupBy(*keys, "__seg").agg(*aggs)
     ws = Window.partitionBy(*keys).orderBy("__seg")
@@ -112,6 +119,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], segment: str, order: Sequen
         carry += [F.col(f"__s_{out}").alias(f"__l_{out}") for out, _ in peer_sums]
     carry += [F.max(f"__s_{out}").over(before).alias(f"__c_{out}") for out, _ in maxes]
     carry += [F.lag(f"__s_{out}", 1).over(ws).alias(f"__c_{out}") for out, _ in previous]
+    carry += [F.last(f"__s_{out}", ignorenulls=True).over(before).alias(f"__c_{out}")
+              for out, _ in last_known]
     if number:
         carry += [F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__c_pos"),
                   F.sum("__n").over(Window.partitionBy(*keys)).alias(f"{number}_count")]
@@ -133,6 +142,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], segment: str, order: Sequen
     for out, _ in previous:
         outputs[out] = F.when(F.col("__pos") == 1, F.col(f"__c_{out}")).otherwise(
             F.col(f"__l_{out}"))
+    for out, _ in last_known:
+        outputs[out] = F.coalesce(f"__l_{out}", f"__c_{out}")
     if number:
         outputs[number] = (F.col("__pos") + F.col("__c_pos")).cast("int")
     if intervals:

@@ -623,7 +623,8 @@ def milestone_cycle_times(pivot: DataFrame, lookup: DataFrame, detail: DataFrame
         *[name for name, _ in MILESTONES],
         estimate_lag.alias("estimate_repair_lag"),
         *[lag(a, b).alias(name) for name, a, b in CYCLE_LAGS],
-        (F.to_date("target_start") < F.lit(as_of)).alias("past_target_start"))
+        F.coalesce(F.to_date("target_start") < F.lit(as_of), F.lit(False))
+        .alias("past_target_start"))
 
 
 def run_milestone_cycle_times(spark: SparkSession, root: str,
@@ -647,7 +648,7 @@ SELECT p.job_id, k.job_number, t.detail_job_type AS job_type,
        ELSE CAST(CAST(estimate_sent AS DATE) - CAST(received AS DATE) AS INTEGER)
   END AS estimate_repair_lag,
   {lags},
-  CAST(target_start AS DATE) < DATE '{as_of.isoformat()}' AS past_target_start
+  coalesce(CAST(target_start AS DATE) < DATE '{as_of.isoformat()}', false) AS past_target_start
 FROM p LEFT JOIN k ON p.job_id = k.job_id LEFT JOIN t ON p.job_id = t.jid
 """
 

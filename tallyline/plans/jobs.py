@@ -350,14 +350,21 @@ FROM job_versions WHERE is_active
 """
 
 
+# Milestones whose latest date the job report shows.
+LATEST_MILESTONES = (("date_of_cos", "Date of COS"), ("date_paid", "Date Paid"),
+                     ("date_majority_complete", "Date of Majority Completion"),
+                     ("date_target_completion", "Date Target Completion"))
+
+
 def job_data(job_versions: DataFrame, detail: DataFrame, external: DataFrame,
              summary: DataFrame, milestones: DataFrame) -> DataFrame:
     """Wide current job report.
 
     Active job rows with status, contract, new date, size band and rebuild
     flag, plus from the field system (matched on job number): field status,
-    insurer and administrator, total estimates and the latest of four
-    milestones.  Field facts are reduced to one row per job id before the
+    insurer and administrator, total estimates and the latest date of four
+    milestones: certificate of satisfaction, payment, majority completion and
+    target completion.  Field facts are reduced to one row per job id before the
     joins so no join multiplies the job rows beyond the field system's own
     job-number duplicates.
     """
@@ -372,11 +379,10 @@ def job_data(job_versions: DataFrame, detail: DataFrame, external: DataFrame,
         F.max("administrator_name").alias("administrator_name"))
     est = summary.groupBy(F.col("job_id").alias("__sj")).agg(
         F.max("total_estimates").alias("total_estimates"))
-    ms = milestones.select(F.col("job_id").alias("__mj"),
-                           F.col("received").alias("date_received"),
-                           F.col("started").alias("date_started"),
-                           F.col("majority_complete").alias("date_majority_complete"),
-                           F.col("invoiced").alias("date_invoiced"))
+    ms = milestones.filter(F.col("date_name").isin(*[name for _, name in LATEST_MILESTONES])).groupBy(
+        F.col("job_id").alias("__mj")).agg(*[
+            F.max(F.when(F.col("date_name") == name, F.col("value"))).alias(column)
+            for column, name in LATEST_MILESTONES])
     out = (lean.join(rebuild, (F.col("job") == F.col("__rj")) & (F.col("dbid") == F.col("__rd")),
                      "left")
            .join(field, F.col("job") == F.col("__num"), "left")
@@ -390,8 +396,7 @@ def job_data(job_versions: DataFrame, detail: DataFrame, external: DataFrame,
         "supervisor", "estimator", "coordinator", "size", "revised_contract_amount",
         "co_request_contract_changes", "cost_rate_override", "revised_comp_date",
         "actual_complete_date", "field_job_id", "field_status", "insurer_name",
-        "administrator_name", "total_estimates", "date_received", "date_started",
-        "date_majority_complete", "date_invoiced")
+        "administrator_name", "total_estimates", *[column for column, _ in LATEST_MILESTONES])
 
 
 def run_job_data(spark: SparkSession, root: str) -> DataFrame:
@@ -402,4 +407,4 @@ def run_job_data(spark: SparkSession, root: str) -> DataFrame:
     return job_data(read_table(spark, root, "job_versions"), field_ops.job_detail(fj),
                     field_ops.external_participants(fj),
                     field_ops.accounting_summary(fa, field_ops.invoice_headers(fa)),
-                    field_ops.milestone_pivot(field_ops.job_dates(fj)))
+                    field_ops.job_dates(fj))

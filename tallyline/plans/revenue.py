@@ -74,23 +74,35 @@ EVENT_ORDER = ("event_date", "time_stamp", "event_type", "entry_stamp", "operato
 
 # ---------------------------------------------------------------- inputs
 
-def revenue_jobs(job_versions: DataFrame, rates: DataFrame) -> DataFrame:
-    """One row per job number with what the revenue chain needs.
+def revenue_versions(job_versions: DataFrame, rates: DataFrame) -> DataFrame:
+    """Every active job version with the job number's greatest estimated cost rate.
 
-    A number held by two companies keeps the version with the latest date
-    stamp (then company), so the chain never multiplies events by company.
-    The cost rate is the job number's greatest estimated rate.
+    A number held by two companies has two rows, so both companies' sizes and
+    dates make events.
     """
-    jobs = with_job_status(active_rows(job_versions))
-    pick = F.struct(F.col("date_stamp"), F.col("dbid"), F.col("description"),
-                    F.col("job_type"), F.col("size"), F.col("new_date"),
-                    F.col("revised_comp_date"), F.col("actual_complete_date"))
-    one = jobs.groupBy("job").agg(F.max(pick).alias("j")).select("job", "j.*")
+    jobs = with_job_status(active_rows(job_versions)).select(
+        "job", "dbid", "date_stamp", "description", "job_type", "size", "new_date",
+        "revised_comp_date", "actual_complete_date")
     rate = rates.groupBy(F.col("job").alias("__rj")).agg(F.max("cost_rate").alias("cost_rate"))
-    return one.join(rate, F.col("job") == F.col("__rj"), "left").drop("__rj")
+    return jobs.join(rate, F.col("job") == F.col("__rj"), "left").drop("__rj")
 
 
-def contract_events(txns: DataFrame, jobs: DataFrame, billed: DataFrame,
+def revenue_jobs(versions: DataFrame) -> DataFrame:
+    """One row per job number with its description, type, dates and company.
+
+    Of two companies' versions the one not marked void, then the one stamped
+    last, describes the job.  ``dbid`` is NULL for a number that they share.
+    """
+    void = F.col("description").isNull() | F.col("description").rlike("(VOID|JNS)$")
+    pick = F.struct((~void).alias("live"), "date_stamp", "dbid", "description", "job_type",
+                    "revised_comp_date", "actual_complete_date")
+    return versions.groupBy("job").agg(
+        F.max(pick).alias("j"), F.min("dbid").alias("__low"), F.max("dbid").alias("__high")).select(
+        "job", F.when(F.col("__low") == F.col("__high"), F.col("__low")).alias("dbid"),
+        "j.description", "j.job_type", "j.revised_comp_date", "j.actual_complete_date")
+
+
+def contract_events(txns: DataFrame, versions: DataFrame, billed: DataFrame,
                     overrides: DataFrame) -> DataFrame:
     """Dated, stamped events that set or re-evaluate a job's contract value.
 
@@ -98,9 +110,10 @@ def contract_events(txns: DataFrame, jobs: DataFrame, billed: DataFrame,
     changes ('Contract Value'); the job's size on its new date ('Size'); and
     zero-amount events that force a recalculation: revised completion plus 14
     or 21 days, actual completion, each work-billed entry and each percent
-    override.  Only jobs of the job master take part.
+    override.  Only jobs of the job master take part; each active version of
+    a job makes its own size and date events.
     """
-    known = jobs.select("job", "cost_rate")
+    known = versions.select("job", "cost_rate").distinct()
     sched = (txns.filter(F.col("transaction_type").isin(*CONTRACT_TYPES)
                          & (F.col("amount") != 0))
              .withColumn("entry_stamp", assemble_timestamp(F.col("date_stamp"), F.col("time_stamp")))
@@ -115,7 +128,7 @@ def contract_events(txns: DataFrame, jobs: DataFrame, billed: DataFrame,
 
     def job_event(kind: str, date: Column, cond: Column, amount: Column | None = None,
                   ttype: str = SCHEDULED) -> DataFrame:
-        return jobs.filter(cond).select(
+        return versions.filter(cond).select(
             "job", date.alias("event_date"), F.lit(kind).alias("event_type"),
             F.lit(ttype).alias("transaction_type"),
             (amount if amount is not None else F.lit(0)).cast("decimal(28,2)").alias("amount"),
@@ -274,15 +287,14 @@ def cumulative_cost(timeline: DataFrame) -> DataFrame:
 
     The cost is a running sum by date, equal for all events of one date,
     computed per job and day with carried offsets.  A NULL or zero contract,
-    estimate or rate takes the value on the job's latest dated event (kept
-    as is when that is NULL too); the latest values come from one grouped
+    estimate or rate takes the job's latest value that is neither; events
+    without a date count as the latest.  Those values come from one grouped
     pass joined back by job.
     """
     latest = nulls_last_key(TIMELINE_ORDER)
     filled = ("contract_value", "estimated_cost", "cost_rate")
-    summary = timeline.filter(F.col("event_date").isNotNull()).groupBy(
-        F.col("job").alias("__kj")).agg(
-        *[F.max_by(F.col(c), latest).alias(f"__last_{c}") for c in filled])
+    summary = timeline.groupBy(F.col("job").alias("__kj")).agg(
+        *[F.max_by(F.col(c), F.when(F.col(c) != 0, latest)).alias(f"__last_{c}") for c in filled])
     rows = timeline.join(summary, F.col("job").eqNullSafe(F.col("__kj")), "left").drop("__kj")
 
     def backfill(col: str) -> Column:
@@ -360,8 +372,10 @@ def revenue_recognition(jtd: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
     Flags: cost overrun when the latest cost exceeds 1.25 x the latest
     estimate; to complete when the latest completion is 65-99 % and the last
     event is more than 60 days before ``as_of``; has size; is latest.
-    Increments and event numbers are computed per job and day with values
-    carried from earlier days; job-level values come from the job's last
+    An increment is the change since the last known value (0 before any), so
+    a job's increments add up to its last known value.  Increments and event
+    numbers are computed per job and day with values carried from earlier
+    days; job-level values come from the job's last
     event and a grouped pass, joined back by job.
     """
     rows = jtd.filter(F.col("event_date") <= F.lit(as_of))
@@ -369,12 +383,11 @@ def revenue_recognition(jtd: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
         rows = rows.filter(~F.col("job").isin(*excluded_jobs))
     cum = ("jtd_revenue", "jtd_cost", "jtd_work_billed")
     rows = ordered_scan(rows, ["job"], "event_date", TIMELINE_ORDER,
-                        previous=[("__prev", F.struct(*[F.col(c) for c in cum]))],
+                        last_known=[(f"__prev_{c}", F.col(c)) for c in cum],
                         number="event_number")
 
     def inc(col: str) -> Column:
-        prev = F.when(F.col("__prev").isNull(), F.lit(0)).otherwise(F.col(f"__prev.{col}"))
-        return (F.col(col) - prev).cast("decimal(28,2)")
+        return (F.col(col) - F.coalesce(f"__prev_{col}", F.lit(0))).cast("decimal(28,2)")
 
     last = rows.filter(F.col("event_number") == F.col("event_number_count")).select(
         F.col("job").alias("__lj"), F.col("jtd_cost").alias("__lcost"),
@@ -442,10 +455,14 @@ class RevenueInputs:
                                    "operator_stamp"))
 
     @property
-    def jobs(self) -> DataFrame:
+    def versions(self) -> DataFrame:
         _, _, _, jv, rc = self._sources
-        return self._layer("revenue_jobs",
-                           lambda: revenue_jobs(jv, estimated_cost_rate(jv, rc)))
+        return self._layer("revenue_versions",
+                           lambda: revenue_versions(jv, estimated_cost_rate(jv, rc)))
+
+    @property
+    def jobs(self) -> DataFrame:
+        return self._layer("revenue_jobs", lambda: revenue_jobs(self.versions))
 
     @property
     def pending(self) -> DataFrame:
@@ -462,7 +479,7 @@ class RevenueInputs:
 
     def contract_events(self) -> DataFrame:
         return self._layer("contract_events", lambda: contract_events(
-            self.txns, self.jobs, self.billed, self.overrides))
+            self.txns, self.versions, self.billed, self.overrides))
 
     def contract_timeline(self) -> DataFrame:
         return self._layer("contract_timeline",
@@ -539,7 +556,8 @@ def wip_schedule(revenue: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFram
     """Over or under billing per job at ``as_of`` from its latest recognised event.
 
     ``earned_minus_billed`` above 0 means the job is under-billed (revenue
-    earned but not yet invoiced); below 0 over-billed.
+    earned but not yet invoiced); below 0 over-billed.  A job without a known
+    contract or estimate has no earned revenue and the position ``Unknown``.
     """
     latest = revenue.filter(F.col("is_latest"))
     diff = (F.col("jtd_revenue") - F.col("jtd_work_billed")).cast("decimal(28,2)")
@@ -548,7 +566,8 @@ def wip_schedule(revenue: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFram
         "contract_value", "estimated_cost", "jtd_cost", "completion",
         F.col("jtd_revenue").alias("earned_revenue"),
         F.col("jtd_work_billed").alias("billed_to_date"), diff.alias("earned_minus_billed"),
-        F.when(diff > 0, "Under billed").when(diff < 0, "Over billed").otherwise("Even")
+        F.when(diff > 0, "Under billed").when(diff < 0, "Over billed").when(diff == 0, "Even")
+        .otherwise("Unknown")
         .alias("billing_position"))
 
 
@@ -561,7 +580,8 @@ def monthly_revenue_by_division(revenue: DataFrame, jobs: DataFrame) -> DataFram
     """Recognised revenue, cost and billing increments per month, company and division.
 
     The job's company and division come from the revenue job dimension (one
-    row per job number), so the join cannot multiply revenue.
+    row per job number), so the join cannot multiply revenue.  The company is
+    NULL where two companies share the job number.
     """
     dims = jobs.select(F.col("job").alias("__mj"), "dbid",
                        F.substring("job", 7, 2).alias("division"))

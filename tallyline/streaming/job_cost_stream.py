@@ -13,12 +13,13 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators.snapshots import latest_rows
 from tallyline.plans.costs import COST_TYPES
-from tallyline.sources.tables import schema_of
+from tallyline.sources.tables import schema_of, table_path
 from tallyline.streaming.storage import work_folder
 
 TOTAL_KEYS = ("dbid", "job")
@@ -85,18 +86,25 @@ def run_totals_stream(spark: SparkSession, source: str, out: str, checkpoint: st
 
 
 def current_totals(spark: SparkSession, out: str) -> DataFrame:
-    """The newest total per key from the batch log."""
-    log = spark.read.parquet(out)
+    """The newest total per key from the batch log; no rows if no batch was written."""
+    try:
+        log = spark.read.parquet(out)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log = spark.createDataFrame([], (
+            "dbid string, job string, total_cost decimal(28,2), entries bigint, "
+            "last_accounting_date date, batch_id int"))
     return latest_rows(log, list(TOTAL_KEYS), "batch_id").select(
         *TOTAL_KEYS, F.col("total_cost").cast("decimal(28,2)").alias("total_cost"), "entries",
         "last_accounting_date")
 
 
 def run_stream_job_cost_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Run the stream over a folder's job-cost feed and return the maintained totals."""
+    """Run the stream over the job-cost feed, one file or a folder of them, and return the totals."""
     folder = work_folder(spark, "job-cost-totals")
-    run_totals_stream(spark, root, os.path.join(folder, "totals"),
-                      os.path.join(folder, "checkpoint"), file_glob="cost_entries.parquet")
+    run_totals_stream(spark, table_path(root, "cost_entries"), os.path.join(folder, "totals"),
+                      os.path.join(folder, "checkpoint"))
     return current_totals(spark, os.path.join(folder, "totals"))
 
 

@@ -68,14 +68,63 @@ def test_increments_sum_to_final_values(small_revenue):
     assert bad.count() == 0
 
 
-def test_revenue_increments_sum_where_defined(small_revenue):
-    jobs = (small_revenue.groupBy("job")
-            .agg(F.sum(F.col("jtd_revenue").isNull().cast("int")).alias("nulls"),
-                 F.sum("incremental_revenue").alias("inc"),
-                 F.max_by("jtd_revenue", "event_number").alias("last"))
-            .filter(F.col("nulls") == 0))
+def test_revenue_increments_sum_to_last_known_revenue(small_revenue):
+    jobs = small_revenue.groupBy("job").agg(
+        F.sum("incremental_revenue").alias("inc"),
+        F.max_by("jtd_revenue", F.when(F.col("jtd_revenue").isNotNull(), F.col("event_number")))
+        .alias("last"))
     assert jobs.count() > 0
-    assert jobs.filter(F.col("inc") != F.col("last")).count() == 0
+    assert jobs.filter(~F.col("inc").eqNullSafe(F.col("last"))).count() == 0
+
+
+def test_undated_contract_event_gives_the_job_its_revenue(spark):
+    schema = ("job string, event_date date, cost_amount decimal(28,2), "
+              "contract_value decimal(28,2), estimated_cost decimal(28,2), "
+              "cost_rate decimal(9,6), cost_source string, event_type string, time_stamp string, "
+              "entry_stamp timestamp_ntz, operator_stamp string")
+    rate = Decimal("0.5")
+    rows = [
+        ("A", D(2024, 1, 1), Decimal(100), None, None, rate, "ledger", "JC cost", None, None, None),
+        ("A", D(2024, 1, 5), Decimal(50), Decimal(0), None, rate, "ledger", "JC cost", None, None,
+         None),
+        ("A", None, Decimal(0), Decimal(1000), Decimal(500), rate, None, "Size", None, None, None),
+    ]
+    got = r.cumulative_cost(spark.createDataFrame(rows, schema)).orderBy(
+        F.col("event_date").asc_nulls_last()).collect()
+    assert [x["contract_value"] for x in got] == [1000, 1000, 1000]
+    assert [x["estimated_cost"] for x in got] == [500, 500, 500]
+    assert [x["jtd_cost"] for x in got] == [100, 150, 150]
+
+
+def test_both_companies_of_a_job_number_make_size_events(spark):
+    versions = spark.createDataFrame([
+        ("22-06-17004", "HARBOR", dt.datetime(2024, 1, 2), "Roof", "06", Decimal("23128.20"),
+         D(2024, 1, 1), None, None, Decimal("0.5")),
+        ("22-06-17004", "METRO", dt.datetime(2024, 3, 2), "Roof VOID", "06", Decimal("10.00"),
+         D(2024, 2, 1), None, None, Decimal("0.5")),
+    ], "job string, dbid string, date_stamp timestamp_ntz, description string, job_type string, "
+       "size decimal(18,2), new_date date, revised_comp_date date, actual_complete_date date, "
+       "cost_rate decimal(9,6)")
+    txns = spark.createDataFrame([], (
+        "job string, transaction_type string, transaction_date date, amount decimal(18,2), "
+        "date_stamp date, time_stamp string, operator_stamp string"))
+    billed = spark.createDataFrame([], (
+        "job string, accounting_date date, date_stamp date, time_stamp string"))
+    overrides = spark.createDataFrame([], "job string, transaction_date date, time_stamp string")
+    events = r.contract_events(txns, versions, billed, overrides).collect()
+    assert sorted(x["amount"] for x in events) == [Decimal("10.00"), Decimal("23128.20")]
+    job = r.revenue_jobs(versions).first()
+    assert (job["dbid"], job["description"]) == (None, "Roof")
+
+
+def test_unknown_revenue_is_not_even(spark):
+    rows = [("A", Decimal(5), Decimal(5)), ("B", None, Decimal(5)), ("C", Decimal(9), Decimal(5))]
+    df = spark.createDataFrame(rows, "job string, jtd_revenue decimal(28,2), "
+                                     "jtd_work_billed decimal(28,2)").selectExpr(
+        "*", "true as is_latest", "date'2024-01-01' as event_date", "1 as contract_value",
+        "1 as estimated_cost", "1 as jtd_cost", "1 as completion")
+    got = {x["job"]: x["billing_position"] for x in r.wip_schedule(df).collect()}
+    assert got == {"A": "Even", "B": "Unknown", "C": "Under billed"}
 
 
 def test_result_does_not_depend_on_input_partitioning(spark, data_dir):

@@ -103,7 +103,9 @@ def current_totals(spark: SparkSession, out: str) -> DataFrame:
 def run_stream_job_cost_totals(spark: SparkSession, root: str) -> DataFrame:
     """Run the stream over the job-cost feed, one file or a folder of them, and return the totals."""
     folder = work_folder(spark, "job-cost-totals")
-    run_totals_stream(spark, table_path(root, "cost_entries"), os.path.join(folder, "totals"),
+    # A stream takes a pattern that matches a file or a folder, but not the path of a file.
+    table = table_path(root, "cost_entries")
+    run_totals_stream(spark, f"{table[:-1]}[{table[-1]}]", os.path.join(folder, "totals"),
                       os.path.join(folder, "checkpoint"))
     return current_totals(spark, os.path.join(folder, "totals"))
 

@@ -23,7 +23,7 @@ CLOSED_PROJECT_DAYS = 60
 RECENT_STATUSES = ("In progress", "Unstarted")
 
 
-def _kind(df: DataFrame, kind: str, *others: str) -> DataFrame:
+def kind_rows(df: DataFrame, kind: str, *others: str) -> DataFrame:
     """Rows of one kind with that struct's fields as columns, beside ``others``."""
     return df.where(F.col(kind).isNotNull()).select(*others, f"{kind}.*")
 
@@ -32,7 +32,7 @@ def _kind(df: DataFrame, kind: str, *others: str) -> DataFrame:
 
 def cost_codes(records: DataFrame) -> DataFrame:
     """Live job cost codes with the key that joins them to job cost."""
-    codes = live_rows(_kind(records, "cost_code"))
+    codes = live_rows(kind_rows(records, "cost_code"))
     return codes.where(~F.col("cost_code").endswith("-000") & (F.col("extra") != "99-FCA")).select(
         F.concat("job", F.lit("-"), "cost_code").alias("jc_key"), "job", "dbid", "cost_code",
         "description", "status", "extra")
@@ -53,7 +53,7 @@ WHERE c.is_deleted = false AND c.cost_code NOT LIKE '%-000' AND c.extra <> '99-F
 def procurement_cost_codes(records: DataFrame) -> DataFrame:
     """Cost-code lookup feed for the procurement system, keyed by job and cost code."""
     text = F.lit
-    return _kind(records, "cost_code").select(
+    return kind_rows(records, "cost_code").select(
         F.col("description").alias("name"),
         F.coalesce(F.col("status").isin(*RECENT_STATUSES), text(False)).alias("active"),
         text("Job_Number").alias("lookup"), F.col("cost_code").alias("external_ref_num"),
@@ -85,7 +85,7 @@ def project_feed(records: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFram
     status = F.lower("status")
     since = F.lit(as_of - dt.timedelta(days=CLOSED_PROJECT_DAYS)).cast("timestamp_ntz")
     listed = (status == "active") | ((status == "inactive") & (F.col("changed_at") >= since))
-    return live_rows(_kind(records, "project")).where(listed).select(
+    return live_rows(kind_rows(records, "project")).where(listed).select(
         F.concat("project_id", F.lit(".")).alias("project_id"), "name", "status")
 
 
@@ -108,7 +108,7 @@ WHERE p.is_deleted = false AND (lower(p.status) = 'active'
 
 def collections(records: DataFrame) -> DataFrame:
     """Live customer receipts with their deposit, for following up collections."""
-    receipts = live_rows(_kind(records, "receipt", "record_id"))
+    receipts = live_rows(kind_rows(records, "receipt", "record_id"))
     return receipts.where(F.col("cash_receipt_type") != "Not Used").select(
         F.col("record_id").alias("activity_id"), "dbid", "customer", "invoice", "job",
         "activity_type", "cash_receipt_type", "amount", "activity_date", "bank_account",
@@ -132,7 +132,7 @@ def cash_register(records: DataFrame) -> DataFrame:
     collected = (collections(records).groupBy(F.col("bank_account").alias("account_of"),
                                               F.col("deposit_id").alias("deposit_of"))
                  .agg(F.sum("amount").alias("collected")))
-    return (_kind(records, "bank", "record_id")
+    return (kind_rows(records, "bank", "record_id")
             .join(collected, (F.col("bank_account") == F.col("account_of"))
                   & (F.col("deposit_id") == F.col("deposit_of")), "left")
             .select(F.col("record_id").alias("register_id"), "bank_account", "deposit_id",
@@ -157,6 +157,50 @@ FROM b LEFT JOIN c ON b.b.bank_account = c.bank_account AND b.b.deposit_id = c.d
 """
 
 
+def expense_allocations(records: DataFrame) -> DataFrame:
+    """Employee expenses with report status, split over the jobs and accounts that bear them.
+
+    An expense without itemisation, or an itemisation without split, keeps one
+    row.  The amounts are the whole expense's and repeat on each of its rows.
+    """
+    entries = kind_rows(records, "expense", F.col("record_id").alias("entry_id"))
+    items = kind_rows(records, "itemization", F.col("record_id").alias("itemization_id")).select(
+        "itemization_id", F.col("entry_id").alias("item_of"))
+    splits = kind_rows(records, "split", F.col("record_id").alias("allocation_id")).select(
+        "allocation_id", F.col("itemization_id").alias("split_of"),
+        F.col("job").alias("allocation_job"), "division", "account_code")
+    reports = kind_rows(records, "expense_report", F.col("record_id").alias("report")).select(
+        "report", "approval_status_name", "payment_status_name")
+    # The organisation's text starts with the job number in brackets.
+    job_number = F.expr("right(left(org_unit_2, 12), 11)")
+    return (entries.join(items, F.col("entry_id") == F.col("item_of"), "left")
+            .join(splits, F.col("itemization_id") == F.col("split_of"), "left")
+            .join(reports, F.col("report_id") == F.col("report"), "left")
+            .select("entry_id", "itemization_id", "allocation_id", "user_id", "transaction_date",
+                    "posted_amount", "approved_amount", "expense_type", "vendor", "org_unit_1",
+                    "org_unit_2", "approval_status_name", "payment_status_name", "allocation_job",
+                    "division", "account_code", job_number.alias("job_number")))
+
+
+def run_expense_allocations(spark: SparkSession, root: str) -> DataFrame:
+    return expense_allocations(read_table(spark, root, "accounting_records"))
+
+
+EXPENSE_ALLOCATIONS_SQL = """
+WITH r AS (SELECT * FROM accounting_records)
+SELECT e.record_id AS entry_id, i.record_id AS itemization_id, s.record_id AS allocation_id,
+  e.expense.user_id, e.expense.transaction_date, e.expense.posted_amount,
+  e.expense.approved_amount, e.expense.expense_type, e.expense.vendor, e.expense.org_unit_1,
+  e.expense.org_unit_2, p.expense_report.approval_status_name,
+  p.expense_report.payment_status_name, s.split.job AS allocation_job, s.split.division,
+  s.split.account_code, right(left(e.expense.org_unit_2, 12), 11) AS job_number
+FROM r e LEFT JOIN r i ON i.itemization.entry_id = e.record_id
+  LEFT JOIN r s ON s.split.itemization_id = i.record_id
+  LEFT JOIN r p ON p.record_id = e.expense.report_id AND p.expense_report IS NOT NULL
+WHERE e.expense IS NOT NULL
+"""
+
+
 # ---------------------------------------------------------------- ledger
 
 def project_ledger_totals(ledger_entries: DataFrame) -> DataFrame:
@@ -200,7 +244,7 @@ FROM t
 
 def headcount(lines: DataFrame) -> DataFrame:
     """Current staff list: the newest headcount file with the latest rows of each associate."""
-    staff = _kind(lines, "staff", "file_name", "line_no", "modified_at")
+    staff = kind_rows(lines, "staff", "file_name", "line_no", "modified_at")
     newest = staff.agg(F.max(F.struct("modified_at", "file_name")).alias("newest")).select(
         F.col("newest.file_name").alias("newest_file"))
     current = staff.join(F.broadcast(newest), F.col("file_name") == F.col("newest_file")).drop(
@@ -241,7 +285,7 @@ def aging_report(lines: DataFrame) -> DataFrame:
 
     A client stands on a line of its own above its jobs.
     """
-    sheets = _newest_sheets(_kind(lines, "aging", "file_name", "line_no"))
+    sheets = _newest_sheets(kind_rows(lines, "aging", "file_name", "line_no"))
     above = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return (sheets.withColumn("client_name", F.last("client", ignorenulls=True).over(above))
@@ -274,7 +318,7 @@ FROM s WHERE job IS NOT NULL
 
 def wip_report(lines: DataFrame) -> DataFrame:
     """Work in progress of the subsidiary from its newest uploaded sheets."""
-    return _newest_sheets(_kind(lines, "wip", "file_name", "line_no")).where(
+    return _newest_sheets(kind_rows(lines, "wip", "file_name", "line_no")).where(
         F.col("job").isNotNull())
 
 
@@ -293,7 +337,7 @@ DEFAULT_USER = "avery.calder@mail.example"
 def entitled_payroll(payroll_files: DataFrame, lines: DataFrame, email: str = DEFAULT_USER
                      ) -> DataFrame:
     """Payroll lines that one user may see, by the locations granted to the user."""
-    rights = (_kind(lines, "access").where(F.col("email") == email)
+    rights = (kind_rows(lines, "access").where(F.col("email") == email)
               .select(F.col("location").alias("granted")).distinct())
     return payroll_costing(payroll_files).join(
         rights, F.col("location") == F.col("granted"), "left_semi")
@@ -417,3 +461,47 @@ SELECT DISTINCT document_id AS location_id, l.provider_id, modified_at, l.name,
   l.development_manager.last_name AS manager_last_name
 FROM (SELECT *, location AS l FROM {_latest_documents_sql('location')})
 """
+
+
+ADDRESS_FIELDS = ("line1", "city", "state", "postal_code")
+
+
+def crm_contacts(documents: DataFrame) -> DataFrame:
+    """Contacts of each company with their three addresses, e-mail and phone for the CRM export.
+
+    They come from the newest snapshot that lists any, so an emptied list
+    brings back the contacts before it.
+    """
+    listed = documents.where(F.size("company.contacts") > 0)
+    contact = _latest_documents(listed, "company").select(
+        F.col("document_id").alias("company_id"), F.explode("company.contacts").alias("contact"))
+    addresses = [F.col(f"contact.{prefix}address.{field}").alias(prefix + field)
+                 for prefix in ("", "billing_", "mailing_") for field in ADDRESS_FIELDS]
+    return contact.select(
+        "company_id", "contact.contact_id", "contact.email",
+        F.col("contact.main_phone.number").alias("phone"), "contact.main_phone.extension",
+        *addresses).distinct()
+
+
+def run_crm_contacts(spark: SparkSession, root: str) -> DataFrame:
+    return crm_contacts(read_table(spark, root, "crm_documents"))
+
+
+def publish_crm_contacts(spark: SparkSession, root: str, out: str) -> str:
+    """Write the contact export, replacing the previous one."""
+    return publish(run_crm_contacts(spark, root), out)
+
+
+CRM_CONTACTS_SQL = """
+WITH d AS (SELECT document_id, modified_at, company.contacts AS contacts FROM crm_documents
+           WHERE len(company.contacts) > 0
+           QUALIFY modified_at = max(modified_at) OVER (PARTITION BY document_id)),
+c AS (SELECT document_id AS company_id, unnest(contacts) AS c FROM d)
+SELECT DISTINCT company_id, c.contact_id, c.email, c.main_phone.number AS phone,
+  c.main_phone.extension, c.address.line1, c.address.city, c.address.state, c.address.postal_code,
+  c.billing_address.line1 AS billing_line1, c.billing_address.city AS billing_city,
+  c.billing_address.state AS billing_state, c.billing_address.postal_code AS billing_postal_code,
+  c.mailing_address.line1 AS mailing_line1, c.mailing_address.city AS mailing_city,
+  c.mailing_address.state AS mailing_state, c.mailing_address.postal_code AS mailing_postal_code
+FROM c
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators.snapshots import latest_file, latest_upload
+from tallyline.plans.costs import JOB_COST_TRANSACTIONS_SQL, job_cost_transactions
 from tallyline.sources.sinks import publish
 from tallyline.sources.tables import read_table
 
@@ -99,3 +100,45 @@ SELECT p.file_name, line_no, modified_at, id, employee_name, work_date, hours, w
   account
 FROM payroll_files p JOIN top ON p.file_name = top.file_name AND p.modified_at = top.m
 """
+
+
+def payroll_cost_reconciliation(payroll: DataFrame, cost_entries: DataFrame) -> DataFrame:
+    """Wages paid per job and month against the payroll cost posted to job cost.
+
+    Rows without a job form one group; rows without a date are left out.  Each
+    side is summed before the two meet, so a busy job costs one row a month.
+    """
+    def monthly(date: str):
+        return F.trunc(date, "month").alias("month")
+
+    paid = (payroll_costing(current_payroll_lines(payroll)).where(F.col("work_date").isNotNull())
+            .groupBy(F.col("job_number").alias("job"), monthly("work_date"))
+            .agg(F.sum("hours").alias("hours"), F.sum("wages").alias("wages")))
+    booked = (job_cost_transactions(cost_entries)
+              .where((F.col("transaction_type") == "PR cost") & F.col("accounting_date").isNotNull())
+              .groupBy("job", monthly("accounting_date")).agg(F.sum("amount").alias("posted")))
+    sums = [F.coalesce(F.sum(name), F.lit(0)).cast("decimal(28,2)").alias(name)
+            for name in ("hours", "wages", "posted")]
+    return (paid.unionByName(booked, allowMissingColumns=True).groupBy("job", "month").agg(*sums)
+            .withColumn("difference", F.col("wages") - F.col("posted")))
+
+
+def run_payroll_cost_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return payroll_cost_reconciliation(read_table(spark, root, "payroll_files"),
+                                       read_table(spark, root, "cost_entries"))
+
+
+PAYROLL_COST_RECONCILIATION_SQL = f"""
+WITH l AS (SELECT DISTINCT file_name, modified_at FROM ({CURRENT_PAYROLL_LINES_SQL})),
+u AS (SELECT job_number AS job, work_date AS day, hours, wages, 0 AS posted
+      FROM ({PAYROLL_COSTING_SQL}) SEMI JOIN l USING (file_name, modified_at)
+      UNION ALL
+      SELECT job, accounting_date, 0, 0, amount FROM ({JOB_COST_TRANSACTIONS_SQL})
+      WHERE transaction_type = 'PR cost')
+SELECT job, CAST(date_trunc('month', day) AS DATE) AS month,
+  CAST(coalesce(sum(hours), 0) AS DECIMAL(28,2)) AS hours,
+  CAST(coalesce(sum(wages), 0) AS DECIMAL(28,2)) AS wages,
+  CAST(coalesce(sum(posted), 0) AS DECIMAL(28,2)) AS posted,
+  CAST(coalesce(sum(wages), 0) - coalesce(sum(posted), 0) AS DECIMAL(29,2)) AS difference
+FROM u WHERE day IS NOT NULL GROUP BY ALL
+"""

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 _REPLICATED = "is_deleted boolean, synced_at timestamp_ntz"
 _VERSIONED = ("is_active boolean, valid_from timestamp_ntz, valid_to timestamp_ntz, "
               "synced_at timestamp_ntz")
+_ADDRESS = "struct<line1: string, city: string, state: string, postal_code: string>"
 
 SCHEMAS: dict[str, str] = {
     "job_versions": (
@@ -98,7 +99,23 @@ SCHEMAS: dict[str, str] = {
         "addition: decimal(18,2), subtraction: decimal(18,2), is_posted: boolean, "
         "is_voided: boolean, is_deleted: boolean, synced_at: timestamp_ntz>, "
         "project struct<project_id: string, name: string, status: string, "
-        "changed_at: timestamp_ntz, is_deleted: boolean>"),
+        "changed_at: timestamp_ntz, is_deleted: boolean>, expense_report struct<"
+        "approval_status_code: string, approval_status_name: string, "
+        "payment_status_code: string, payment_status_name: string, submitted_on: date>, "
+        "expense struct<report_id: bigint, user_id: string, transaction_date: date, "
+        "posted_amount: decimal(18,2), approved_amount: decimal(18,2), expense_type: string, "
+        "vendor: string, org_unit_1: string, org_unit_2: string>, "
+        "itemization struct<entry_id: bigint, amount: decimal(18,2)>, "
+        "split struct<itemization_id: bigint, percentage: decimal(9,2), job: string, "
+        "division: string, account_code: string>"),
+    "subsidiary_accounting": (
+        "record_id bigint, customer struct<name: string, full_name: string, parent_id: bigint, "
+        "parent_name: string, job_status: string, job_description: string, job_start_date: date, "
+        "job_projected_end_date: date, job_end_date: date, created_at: timestamp_ntz>, "
+        "estimate struct<customer_id: bigint, total_amount: decimal(18,2), estimate_date: date>, "
+        "invoice struct<customer_name: string, template_name: string, subtotal: decimal(18,2), "
+        "applied_amount: decimal(18,2), invoice_date: date, due_date: date, ship_date: date, "
+        "is_paid: boolean>"),
     "uploaded_lines": (
         "file_name string, line_no bigint, modified_at timestamp_ntz, "
         "staff struct<associate_id: string, position_id: string, first_name: string, "
@@ -114,7 +131,10 @@ SCHEMAS: dict[str, str] = {
         "document_id bigint, modified_at timestamp_ntz, is_active boolean, "
         "company struct<info: struct<name: string, company_type: string, "
         "categories: array<string>, campaigns: array<string>, parent_company_id: bigint, "
-        "responsible_rep: struct<first_name: string, last_name: string>, sales_stage: string>>, "
+        "responsible_rep: struct<first_name: string, last_name: string>, sales_stage: string>, "
+        f"contacts: array<struct<contact_id: bigint, address: {_ADDRESS}, "
+        f"billing_address: {_ADDRESS}, mailing_address: {_ADDRESS}, email: string, "
+        "main_phone: struct<number: string, extension: string>>>>, "
         "individual struct<info: struct<name: struct<first_name: string, last_name: string>, "
         "company_id: bigint, contact_type: string, title: string, categories: array<string>, "
         "responsible_rep: struct<first_name: string, last_name: string>, sales_stage: string>>, "

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyline.plans import feeds, payroll
+from tallyline.plans import feeds, payroll, subsidiary
 from tallyline.testing import difference
 
 CASES = {
@@ -18,6 +18,13 @@ CASES = {
     "crm_companies": (feeds.run_crm_companies, feeds.CRM_COMPANIES_SQL),
     "crm_individuals": (feeds.run_crm_individuals, feeds.CRM_INDIVIDUALS_SQL),
     "crm_locations": (feeds.run_crm_locations, feeds.CRM_LOCATIONS_SQL),
+    "all_jobs": (subsidiary.run_all_jobs, subsidiary.ALL_JOBS_SQL),
+    "subsidiary_job_data": (subsidiary.run_subsidiary_job_data, subsidiary.SUBSIDIARY_JOB_DATA_SQL),
+    "unified_invoices": (subsidiary.run_unified_invoices, subsidiary.UNIFIED_INVOICES_SQL),
+    "expense_allocations": (feeds.run_expense_allocations, feeds.EXPENSE_ALLOCATIONS_SQL),
+    "payroll_cost_reconciliation": (payroll.run_payroll_cost_reconciliation,
+        payroll.PAYROLL_COST_RECONCILIATION_SQL),
+    "crm_contacts": (feeds.run_crm_contacts, feeds.CRM_CONTACTS_SQL),
 }
 
 

@@ -9,9 +9,11 @@ reader fetches a range of documents or only the metadata.
 from __future__ import annotations
 
 import os
+import struct
+import unicodedata
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -34,75 +36,105 @@ WRITE_OPTIONS = {
 }
 
 
-class WordEncoder:
-    """Encodes texts word by word with a tokenizer that never joins words across white space.
+class Spelling(dict):
+    """For ``str.translate``: letters as the tokenizer's model spells them, in lower case.
+
+    A letter that lower-casing turns into more than letters becomes a space.
+    """
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.split = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer else None
+
+    def __missing__(self, code: int) -> str:
+        lower = chr(code).lower()
+        self[code] = found = lower if self.split is None else "".join(
+            piece for piece, _ in self.split(lower)) if lower.isalpha() else " "
+        return found
+
+
+class WordEncoder(dict):
+    """The ids of each word under a tokenizer that never joins words across white space.
 
     Each distinct word is encoded once and remembered.  If the tokenizer treats
-    plain ASCII words and the mark behind them apart, which a few samples show,
-    those go straight to its model, without normalising them again.
+    letters and the marks behind them apart, which a few samples show, such
+    words go straight to its model, without normalising them again.
     """
 
-    MARKS = b".,;:!?"
+    MARKS = ".,;:!?*&%$#"
 
-    def __init__(self, definition: str, most_words: int = 300_000):
+    def __init__(self, definition: str, most_words: int = 200_000):
+        super().__init__()
+        self.older: dict[bytes, bytes] = {}
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.most_words = most_words
-        self.known: dict[bytes, bytes] = {}
-        self.stems: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        self.spelling = Spelling(self.tokenizer)
         letters = "abcdefghijklmnopqrstuvwxyz"
-        samples = [letters, letters.upper(), letters[::-1].title(), "the", "Was", "a", "X"]
+        samples = [letters, letters.upper(), letters[::-1].title(), "the", "Was", "a", "X", "Été",
+                   "straße", "ΣΑΣ", "слово"]
         self.direct = not any(token.content.isalpha() for token in
                               self.tokenizer.get_added_tokens_decoder().values()) and all(
-            self._ids(word + mark) == self._model_ids(word.lower()) + self._ids(mark)
-            for word in samples for mark in ["", *self.MARKS.decode()])
+            self._ids(word + marks) == self._letter_ids(word) + self._ids(marks)
+            for word in samples for marks in ["", *self.MARKS, "!!", "&&&", "?!.", self.MARKS])
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _model_ids(self, word: str) -> bytes:
-        return np.array([token.id for token in self.tokenizer.model.tokenize(word)],
-                        "<u4").tobytes()
-
-    def _learn_plain(self, words: list[bytes]) -> list[bytes]:
-        """Encode the plain words among ``words`` and return the others."""
-        others, stems = [], self.stems
-        for word in words:
-            lower = word.lower()
-            mark = lower[-1:] if lower[-1] in self.MARKS else b""
-            stem = lower[:-1] if mark else lower
-            if not stem.isalpha():
-                others.append(word)
-                continue
-            for part in (stem, mark):
-                if part and part not in stems:
-                    stems[part] = (self._model_ids if part is stem else self._ids)(part.decode())
-            self.known[word] = stems[stem] + stems[mark] if mark else stems[stem]
-        return others
+    def _letter_ids(self, letters: str) -> bytes | None:
+        """The ids of a run of letters, or None if normalising changes more than their case."""
+        if not letters.isascii() and not unicodedata.is_normalized("NFC", letters):
+            return None
+        spelled = letters.translate(self.spelling)
+        if " " in spelled:
+            return None
+        found = self.parts.get(spelled)
+        if found is None:
+            ids = [token.id for token in self.tokenizer.model.tokenize(spelled)]
+            self.parts[spelled] = found = struct.pack(f"<{len(ids)}I", *ids)
+        return found
+
+    def _mark_ids(self, marks: str) -> bytes:
+        if marks not in self.parts:
+            self.parts[marks] = self._ids(marks)
+        return self.parts[marks]
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= self.most_words:  # words still in use come back from ``older``
+            self.older = dict(self)
+            self.clear()
+            self.parts.clear()
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self._encode_word(word.decode())
+        self[word] = ids
+        return ids
+
+    def _encode_word(self, text: str) -> bytes:
+        stem = text.rstrip(self.MARKS)
+        ids = self._letter_ids(stem) if self.direct and stem.isalpha() else None
+        if ids is None:
+            return self._ids(text)
+        return ids if stem == text else ids + self._mark_ids(text[len(stem):])
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        split = [(text or "").encode("utf-8", "replace").split() for text in texts]
-        distinct = set(chain.from_iterable(split))
-        fresh = list(distinct.difference(self.known))
-        if len(self.known) + len(fresh) > self.most_words:
-            self.known, self.stems, fresh = {}, {}, list(distinct)
-        if self.direct:
-            fresh = self._learn_plain(fresh)
-        for start in range(0, len(fresh), 10_000):
-            words = fresh[start:start + 10_000]
-            found = self.tokenizer.encode_batch_fast([word.decode() for word in words],
-                                                     add_special_tokens=False)
-            self.known.update((word, np.array(one.ids, "<u4").tobytes())
-                              for word, one in zip(words, found))
-        get = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(get, words)), "<u4") for words in split]
+        ids_of = self.__getitem__
+        return [np.frombuffer(b"".join(map(ids_of, (text or "").encode("utf-8", "replace").split())),
+                              "<u4") for text in texts]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs, so that they share known words."""
+    return WordEncoder(definition)
 
 
 def _encoded(definition: str, end_id: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(definition)
+        encoder = word_encoder(definition)
         shard, first = TaskContext.get().partitionId(), 0
         for batch in batches:
             for start in range(0, len(batch), 500):

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.columns import full_name, size_band, title_case
@@ -741,16 +741,13 @@ def job_funnel(detail: DataFrame, conversion: DataFrame, summary: DataFrame) ->
     status and pending sales; else WIP) and the potential-conversion flag: an
     emergency job (number not starting with ``-PAS``) whose partner is a
     rebuild, or that has no partner and is open, or closed for any reason but
-    an internal error.
+    an internal error.  A job with several converted partners has a row for each.
     """
     partner = conversion.filter(F.col("rebuild_conversion")).select(
         F.col("initial_job_id").alias("__jid"),
         F.col("associated_job_id").alias("partner_job_id"),
         F.col("associated_job_number").alias("partner_job_number"),
-        F.col("associated_job_type").alias("partner_job_type"))
-    first = Window.partitionBy("__jid").orderBy("partner_job_id", "partner_job_number")
-    partner = (partner.withColumn("__n", F.row_number().over(first))
-               .filter(F.col("__n") == 1).drop("__n"))
+        F.col("associated_job_type").alias("partner_job_type")).distinct()
     cost = summary.groupBy(F.col("job_id").alias("__cid")).agg(
         F.max("total_job_cost").alias("total_job_cost"))
     joined = (detail.join(partner, F.col("job_id") == F.col("__jid"), "left")

@@ -1,12 +1,13 @@
 """Restartable incremental refreshes of derived tables.
 
-Each refresh finds the slices of a stored table that rows synced after the
-last processed instant can change (accounting months for the ledger
-reconciliation, hash buckets of job numbers for revenue), recomputes only
-those slices from the full current inputs, and replaces them with a dynamic
-partition overwrite.  A refresh that stops half way is simply run again: it
-recomputes the same slices and overwrites them, so nothing is applied twice.
-After a successful write the processed instant is recorded.
+A stored table is made of slices: accounting months of the ledger
+reconciliation, jobs of the revenue table.  Beside its rows each slice keeps one
+mark, a digest of the input rows that it was built from.  A refresh compares
+the marks with the inputs as they are now and recomputes the slices that
+differ, so it notices late rows, removed rows and rows that moved to another
+slice, whatever their time stamps say.  A slice that lost all its rows keeps its
+mark alone.  Rows and marks are replaced together, partition by partition: a
+refresh that stops half way is simply run again.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,35 +23,52 @@ from tallyline.functions.columns import ntz
 from tallyline.plans.costs import job_cost_transactions
 from tallyline.plans.ledger import job_gl_metrics, ledger_reconciliation
 from tallyline.plans.revenue import DEFAULT_AS_OF, REVENUE_TABLES, RevenueInputs
+from tallyline.sources.staging import stage
 from tallyline.sources.tables import read_table
 from tallyline.streaming.storage import work_folder
 
-REVENUE_BUCKETS = 64
 
+def _stored(spark: SparkSession, table: str) -> DataFrame | None:
+    """The table with its marks, or None before its first build."""
+    try:
+        return spark.read.parquet(table)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
-def _progress_path(table: str) -> str:
-    return table.rstrip("/") + "_progress"
 
+def _digest(hashes: Column) -> Column:
+    return F.concat_ws(":", F.count(F.lit(1)).cast("string"),
+                       F.sum(hashes.cast("decimal(20,0)")).cast("string"))
 
-def record_progress(spark: SparkSession, table: str, synced_to: dt.datetime | None) -> None:
-    (spark.createDataFrame([(synced_to,)], "synced_to timestamp_ntz")
-     .write.mode("overwrite").parquet(_progress_path(table)))
 
+def _marks(inputs: list[DataFrame], key: Column, settings: str = "") -> DataFrame:
+    """``slice`` and ``mark``: a digest of all input rows of each slice and of the settings."""
+    hashes = None
+    for number, rows in enumerate(inputs):
+        part = rows.select(key.alias("slice"),
+                           F.xxhash64(F.lit(number), *[F.col(c) for c in rows.columns]).alias("hash"))
+        hashes = part if hashes is None else hashes.unionByName(part)
+    return (hashes.where("slice is not null").groupBy("slice")
+            .agg(F.concat_ws(":", F.lit(settings), _digest(F.col("hash"))).alias("mark")))
 
-def read_progress(spark: SparkSession, table: str) -> dt.datetime | None:
-    return spark.read.parquet(_progress_path(table)).first()[0]
 
+def _changed(marks: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The slices to recompute with their new marks; the mark of a slice without input is empty."""
+    if stored is None:
+        return stage(marks, "changed")
+    built = stored.where("mark is not null").select("slice", F.col("mark").alias("built"))
+    now = F.coalesce("mark", F.lit(""))
+    return stage(marks.join(built, "slice", "full").where(~now.eqNullSafe(F.col("built")))
+                 .select("slice", now.alias("mark")), "changed")
 
-def _newest_sync(*frames: DataFrame) -> dt.datetime | None:
-    stacked = frames[0].select("synced_at")
-    for f in frames[1:]:
-        stacked = stacked.unionByName(f.select("synced_at"))
-    return stacked.agg(F.max("synced_at")).first()[0]
 
-
-def _synced_after(df: DataFrame, since: dt.datetime | None) -> DataFrame:
-    return df if since is None else df.filter(
-        F.col("synced_at") > ntz(since))
+def _replace_parts(rows: DataFrame, table: str, part: str, files_each: int) -> None:
+    """Replace the partitions that ``rows`` holds, each written as at most ``files_each`` files."""
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(files_each))
+    (rows.repartition(F.col(part), spread).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(table))
 
 
 # ---------------------------------------------------------------- ledger reconciliation
@@ -59,36 +78,28 @@ def _period(date: Column) -> Column:
 
 
 def refresh_ledger_reconciliation(spark: SparkSession, cost_entries: DataFrame,
-                                  ledger_entries: DataFrame, table: str,
-                                  since: dt.datetime | None) -> None:
-    """Recompute the reconciliation months touched by rows synced after ``since``.
+                                  ledger_entries: DataFrame, table: str) -> None:
+    """Build the reconciliation in ``table``, or recompute the months whose postings changed.
 
-    With ``since`` None the whole table is built.  The touched months are a
-    set bounded by the calendar, joined by broadcast.
+    The changed months are a set bounded by the calendar, joined by broadcast.
     """
-    touched = (_synced_after(cost_entries, since).select(_period(F.col("accounting_date"))
-                                                         .alias("period"))
-               .unionByName(_synced_after(ledger_entries, since)
-                            .select(_period(F.col("accounting_date")).alias("period")))
-               .distinct())
-    in_touched = F.broadcast(touched.withColumnRenamed("period", "__p"))
+    period = _period(F.col("accounting_date"))
+    changed = _changed(_marks([cost_entries, ledger_entries], period), _stored(spark, table))
+    months = F.broadcast(changed.select("slice"))
 
     def limit(df: DataFrame) -> DataFrame:
-        return (df.withColumn("__period", _period(F.col("accounting_date")))
-                .join(in_touched, F.col("__period") == F.col("__p"), "left_semi")
-                .drop("__period"))
+        return df.join(months, period == F.col("slice"), "left_semi")
 
     recon = ledger_reconciliation(job_cost_transactions(limit(cost_entries)),
                                   job_gl_metrics(limit(ledger_entries)))
-    period = F.coalesce(F.col("year_jc") * 100 + F.col("month_jc"),
-                        F.col("year_gl") * 100 + F.col("month_gl"), F.lit(-1))
-    (recon.withColumn("period", period).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(table))
-    record_progress(spark, table, _newest_sync(cost_entries, ledger_entries))
+    month = F.coalesce(F.col("year_jc") * 100 + F.col("month_jc"),
+                       F.col("year_gl") * 100 + F.col("month_gl"), F.lit(-1))
+    _replace_parts(recon.withColumn("slice", month)
+                   .unionByName(changed, allowMissingColumns=True), table, "slice", files_each=8)
 
 
 def read_ledger_reconciliation(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop("period")
+    return spark.read.parquet(table).where("mark is null").drop("slice", "mark")
 
 
 def _midpoint(df: DataFrame) -> dt.datetime:
@@ -105,50 +116,52 @@ def run_incremental_ledger_reconciliation(spark: SparkSession, root: str) -> Dat
     ce, le = read_table(spark, root, "cost_entries"), read_table(spark, root, "ledger_entries")
     cut = ntz(_midpoint(ce))
     refresh_ledger_reconciliation(spark, ce.filter(F.col("synced_at") <= cut),
-                                  le.filter(F.col("synced_at") <= cut), table, None)
-    refresh_ledger_reconciliation(spark, ce, le, table, read_progress(spark, table))
+                                  le.filter(F.col("synced_at") <= cut), table)
+    refresh_ledger_reconciliation(spark, ce, le, table)
     return read_ledger_reconciliation(spark, table)
 
 
 # ---------------------------------------------------------------- revenue recognition
 
-def job_bucket(job: Column, buckets: int = REVENUE_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(job), F.lit(buckets)).cast("int")
-
-
 def refresh_revenue(spark: SparkSession, tables: dict[str, DataFrame], table: str,
-                    since: dt.datetime | None, as_of: dt.date = DEFAULT_AS_OF) -> None:
-    """Recompute revenue rows of the job buckets touched by rows synced after ``since``.
+                    as_of: dt.date = DEFAULT_AS_OF, jobs_each: int = 1000) -> None:
+    """Build the revenue rows in ``table``, or recompute the jobs whose inputs changed.
 
-    A vendor-invoice header touches the jobs of its distribution lines.  Every
-    input is narrowed to the touched buckets (a set of at most
-    ``REVENUE_BUCKETS`` values, joined by broadcast) before the chain runs.
+    A vendor-invoice header belongs to the jobs of its distribution lines.
+    Another ``as_of`` or another rate card changes every job.  The first build
+    deals the jobs to partitions of about ``jobs_each``; a refresh copies the
+    unchanged jobs of the partitions that it replaces.
     """
-    ce, ph, pl, jv = (tables[t] for t in ("cost_entries", "payable_headers", "payable_lines",
-                                          "job_versions"))
-    header_jobs = (_synced_after(ph, since).select("invoiceid")
-                   .join(pl.select("invoiceid", "job"), "invoiceid").select("job"))
-    touched_jobs = (_synced_after(ce, since).select("job")
-                    .unionByName(_synced_after(pl, since).select("job"))
-                    .unionByName(_synced_after(jv, since).select("job"))
-                    .unionByName(header_jobs))
-    touched = F.broadcast(touched_jobs.select(job_bucket(F.col("job")).alias("__b")).distinct())
+    ce, ph, pl, jv, cards = (tables[t] for t in (
+        "cost_entries", "payable_headers", "payable_lines", "job_versions", "rate_cards"))
+    headers_by_job = ph.join(pl.select("invoiceid", "job").distinct(), "invoiceid")
+    rates = cards.agg(_digest(F.xxhash64(*[F.col(c) for c in cards.columns]))).first()[0]
+    stored = _stored(spark, table)
+    changed = _changed(_marks([ce, headers_by_job, pl, jv], F.col("job"), f"{as_of}:{rates}"),
+                       stored)
+    parts = (changed.count() // jobs_each + 1 if stored is None
+             else stored.agg(F.max("parts")).first()[0])
+    part = F.pmod(F.xxhash64("slice"), F.lit(parts)).cast("int")
+    changed = changed.withColumn("part", part).withColumn("parts", F.lit(parts))
+    jobs = changed.select("slice")
 
     def limit(df: DataFrame) -> DataFrame:
-        return df.join(touched, job_bucket(F.col("job")) == F.col("__b"), "left_semi")
+        return df.join(jobs, F.col("job") == F.col("slice"), "left_semi")
 
     lines = limit(pl)
-    headers = ph.join(lines.select(F.col("invoiceid").alias("__inv")).distinct(),
-                      F.col("invoiceid") == F.col("__inv"), "left_semi")
-    inputs = RevenueInputs(limit(ce), headers, lines, limit(jv), tables["rate_cards"])
-    (inputs.revenue_recognition(as_of).withColumn("job_bucket", job_bucket(F.col("job")))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("job_bucket").parquet(table))
-    record_progress(spark, table, _newest_sync(ce, ph, pl, jv))
+    headers = ph.join(lines.select("invoiceid").distinct(), "invoiceid", "left_semi")
+    inputs = RevenueInputs(limit(ce), headers, lines, limit(jv), cards)
+    rows = (inputs.revenue_recognition(as_of).withColumn("slice", F.col("job"))
+            .withColumn("part", part).unionByName(changed, allowMissingColumns=True))
+    if stored is not None:
+        kept = (stored.join(changed.select("part").distinct(), "part", "left_semi")
+                .join(jobs, "slice", "left_anti"))
+        rows = rows.unionByName(stage(kept, "kept"))
+    _replace_parts(rows, table, "part", files_each=1)
 
 
 def read_revenue(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop("job_bucket")
+    return spark.read.parquet(table).where("mark is null").drop("slice", "mark", "part", "parts")
 
 
 def run_incremental_revenue_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -162,6 +175,6 @@ def run_incremental_revenue_refresh(spark: SparkSession, root: str) -> DataFrame
     cut = ntz(_midpoint(full["cost_entries"]))
     early = {t: (df.filter(F.col("synced_at") <= cut) if "synced_at" in df.columns else df)
              for t, df in full.items()}
-    refresh_revenue(spark, early, table, None)
-    refresh_revenue(spark, full, table, read_progress(spark, table))
+    refresh_revenue(spark, early, table)
+    refresh_revenue(spark, full, table)
     return read_revenue(spark, table)

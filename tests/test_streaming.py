@@ -110,14 +110,50 @@ def test_incremental_revenue_matches_full_run(spark, data_dir):
     assert normalise(got.select(*want.columns).collect()) == normalise(want.collect())
 
 
-def test_incremental_refresh_rerun_is_idempotent(spark, data_dir, scratch):
+def test_ledger_refresh_notices_removed_moved_and_late_rows(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
     ce, le = read_table(spark, root, "cost_entries"), read_table(spark, root, "ledger_entries")
     table = os.path.join(scratch, "recon")
-    incremental.refresh_ledger_reconciliation(spark, ce, le, table, None)
-    since = incremental.read_progress(spark, table)
-    incremental.refresh_ledger_reconciliation(spark, ce, le, table, None)
-    incremental.refresh_ledger_reconciliation(spark, ce, le, table, since)
-    got = incremental.read_ledger_reconciliation(spark, table)
-    assert difference(got, root, ledger.LEDGER_RECONCILIATION_SQL) is None
-    assert costs.run_job_cost_transactions(spark, root).count() > 0
+    month = F.date_format("accounting_date", "yyyy-MM")
+    months = [r[0] for r in le.where("accounting_date is not null").groupBy(month).count()
+              .orderBy(F.desc("count")).limit(2).collect()]
+    oldest = le.agg(F.min("synced_at")).first()[0]
+    late = F.col("synced_at") == F.lit(oldest).cast("timestamp_ntz")
+
+    def check(cost, ledger_rows):
+        incremental.refresh_ledger_reconciliation(spark, cost, ledger_rows, table)
+        got = incremental.read_ledger_reconciliation(spark, table)
+        want = ledger.ledger_reconciliation(costs.job_cost_transactions(cost),
+                                            ledger.job_gl_metrics(ledger_rows))
+        assert normalise(got.select(*want.columns).collect()) == normalise(want.collect())
+
+    check(ce, le.where(~late))
+    check(ce, le)  # the late row carries the oldest time stamp of all
+    check(ce, le)  # nothing changed
+    emptied = F.coalesce(month == months[0], F.lit(False))
+    moved = le.withColumn("accounting_date", F.when(
+        month == months[1], F.add_months("accounting_date", 240).cast(
+            le.schema["accounting_date"].dataType)).otherwise(F.col("accounting_date")))
+    check(ce.where(~emptied), moved.where(~emptied))
+
+
+def test_revenue_refresh_notices_removed_and_late_rows(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    tables = {t: read_table(spark, root, t) for t in revenue.REVENUE_TABLES}
+    table = os.path.join(scratch, "revenue")
+    jobs = [r[0] for r in tables["cost_entries"].where("job is not null").groupBy("job").count()
+            .orderBy(F.desc("count"), "job").limit(2).collect()]
+
+    def without(job):
+        return {t: df.where(F.coalesce(F.col("job") != job, F.lit(True)))
+                if "job" in df.columns else df for t, df in tables.items()}
+
+    incremental.refresh_revenue(spark, without(jobs[0]), table, jobs_each=5)
+    changed = without(jobs[1])
+    incremental.refresh_revenue(spark, changed, table)
+    got = incremental.read_revenue(spark, table)
+    want = revenue.RevenueInputs(*[changed[t] for t in (
+        "cost_entries", "payable_headers", "payable_lines", "job_versions", "rate_cards")]
+    ).revenue_recognition(revenue.DEFAULT_AS_OF)
+    assert normalise(got.select(*want.columns).collect()) == normalise(want.collect())
+    assert got.where(F.col("job") == jobs[0]).count() > 0

@@ -17,8 +17,8 @@ from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -63,9 +63,9 @@ class WordEncoder(dict):
 
     MARKS = ".,;:!?*&%$#"
 
-    def __init__(self, definition: str, most_words: int = 200_000):
+    def __init__(self, definition: str, most_words: int = 400_000):
         super().__init__()
-        self.older: dict[bytes, bytes] = {}
+        self.older: dict[str, bytes] = {}
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -102,14 +102,14 @@ class WordEncoder(dict):
             self.parts[marks] = self._ids(marks)
         return self.parts[marks]
 
-    def __missing__(self, word: bytes) -> bytes:
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= self.most_words:  # words still in use come back from ``older``
             self.older = dict(self)
             self.clear()
             self.parts.clear()
         ids = self.older.get(word)
         if ids is None:
-            ids = self._encode_word(word.decode())
+            ids = self._encode_word(word)
         self[word] = ids
         return ids
 
@@ -120,10 +120,24 @@ class WordEncoder(dict):
             return self._ids(text)
         return ids if stem == text else ids + self._mark_ids(text[len(stem):])
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        ids_of = self.__getitem__
-        return [np.frombuffer(b"".join(map(ids_of, (text or "").encode("utf-8", "replace").split())),
-                              "<u4") for text in texts]
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, ``end_id`` behind each text, and how many each has.
+
+        Every distinct word is looked up once; its ids are then copied to all its places.
+        """
+        lists = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+        words = lists.flatten().dictionary_encode()
+        found = [self[word] for word in words.dictionary.to_pylist()]
+        table = np.frombuffer(b"".join(found), "<u4").astype(np.int32)
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        places = words.indices.to_numpy()
+        counts = sizes[places]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        shift = (np.cumsum(sizes) - sizes)[places] - ends[:-1]
+        ids = table[np.arange(ends[-1]) + np.repeat(shift, counts)]
+        words_each = pc.list_value_length(lists).to_numpy()
+        bounds = ends[np.concatenate([[0], np.cumsum(words_each)])]
+        return np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
 
 
 @lru_cache(maxsize=1)
@@ -132,20 +146,28 @@ def word_encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
+def _by_size(batch: pa.RecordBatch, most_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about ``most_bytes`` of text, or one text where that is longer."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64)
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // most_bytes)) + 1
+    for start, end in zip([0, *cuts], [*cuts, len(batch)]):
+        yield batch.slice(start, end - start)
+
+
 def _encoded(definition: str, end_id: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(definition)
         shard, first = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.iloc[start:start + 500]
-                ids = [np.append(one, np.uint32(end_id)).astype(np.int32)
-                       for one in encoder.encode(part["text"].tolist())]
-                lengths = np.array([len(one) for one in ids], np.int64)
-                firsts = first + np.concatenate([[0], np.cumsum(lengths)[:-1]])
-                first += int(lengths.sum())
-                yield pd.DataFrame({"id": part["id"].array, "shard": shard, "first": firsts,
-                                    "n_tokens": lengths, "tokens": ids})
+            for part in _by_size(batch):
+                ids, lengths = encoder.encode(part.column("text"), end_id)
+                ends = np.concatenate([[0], np.cumsum(lengths)])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), pa.array(np.full(len(part), shard, np.int32)),
+                     pa.array(first + ends[:-1]), pa.array(lengths),
+                     pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(ids))],
+                    names=["id", "shard", "first", "n_tokens", "tokens"])
+                first += int(ends[-1])
     return run
 
 
@@ -164,7 +186,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
                            F.col(text_column).cast("string").alias("text"))
                .repartitionByRange("id").sortWithinPartitions("id", "text"))
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encoded = ordered.mapInPandas(_encoded(definition, end_id), (
+    encoded = ordered.mapInArrow(_encoded(definition, end_id), (
         f"id {kind}, shard int, first long, n_tokens long, tokens array<int>"))
     encoded.withColumnRenamed("id", id_column).write.options(**WRITE_OPTIONS).parquet(path)
 

@@ -63,7 +63,7 @@ class WordEncoder(dict):
 
     MARKS = ".,;:!?*&%$#"
 
-    def __init__(self, definition: str, most_words: int = 400_000):
+    def __init__(self, definition: str, most_words: int = 300_000):
         super().__init__()
         self.older: dict[str, bytes] = {}
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -146,7 +146,7 @@ def word_encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
-def _by_size(batch: pa.RecordBatch, most_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def _by_size(batch: pa.RecordBatch, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in parts of about ``most_bytes`` of text, or one text where that is longer."""
     sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64)
     cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // most_bytes)) + 1

@@ -36,6 +36,8 @@ ASIDE_WORDS = re.compile(
     r"contentinfo|cookies?|disqus|footer|header|menu|nav|navbar|navigation|newsletter|notice|"
     r"popup|promo|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|"
     r"toolbar|widget)(?:$|[\s_-])", re.I)
+# Elements that mark the article itself.
+ARTICLES = frozenset(("article", "main"))
 # Elements that can hold an article.
 CONTAINERS = frozenset("article main section div td body".split())
 
@@ -136,11 +138,11 @@ def read_blocks(page: str) -> list[tuple[str, str, int]]:
 
 
 def vote(blocks: list[tuple[str, str, int]]) -> tuple[str, float]:
-    """The best container of a page and its score.
+    """The container of a page's article and its score, the text outside links in it.
 
-    A container counts the text outside links in all it holds, less what an
-    enclosing container has to add for its size: the smallest one that keeps
-    nearly all of the text wins.
+    If an article or main element holds nearly all of the text, the outermost
+    one is the container.  Otherwise it is the smallest that holds all blocks
+    which are not mostly links, so that no headline or lead is left outside.
     """
     scores: dict[str, float] = {}
     for path, text, linked in blocks:
@@ -148,12 +150,32 @@ def vote(blocks: list[tuple[str, str, int]]) -> tuple[str, float]:
         for depth in range(2, len(steps) + 1):
             inner = "/".join(steps[:depth])
             scores[inner] = scores.get(inner, 0.0) + len(text) - 2 * linked
-    if not scores:
-        return "", 0.0
-    most = max(scores.values())
-    path = max((path for path, score in scores.items() if score >= 0.9 * most),
-               key=lambda path: (path.count("/"), scores[path], path))
-    return path, max(most, 0.0)
+    most = max(scores.values(), default=0.0)
+    marked = [path for path, score in scores.items()
+              if score >= 0.9 * most > 0 and _is_article(path)]
+    if marked:
+        path = min(marked, key=lambda path: (path.count("/"), -scores[path], path))
+    else:
+        prose = [path for path, text, linked in blocks if len(text) > 2 * linked]
+        path = _common(prose or [path for path, _, _ in blocks])
+    return path, max(scores.get(path, 0.0), 0.0)
+
+
+def _is_article(path: str) -> bool:
+    """Whether the last step of a path is an article or main element."""
+    return path.rpartition("/")[2].partition(".")[0] in ARTICLES
+
+
+def _common(paths: list[str]) -> str:
+    """The innermost container around all paths."""
+    if not paths:
+        return ""
+    steps = [path.split("/") for path in paths]
+    first, last = min(steps), max(steps)
+    same = 0
+    while same < min(len(first), len(last)) and first[same] == last[same]:
+        same += 1
+    return "/".join(first[:same])
 
 
 def _within(path: str, container: str) -> bool:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -29,13 +30,16 @@ BLOCKS = frozenset("address article aside blockquote body center dd details dial
                    "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li "
                    "main menu nav ol p pre section summary table tbody td tfoot th thead tr "
                    "ul".split())
-# Elements, and words in a class, id or role, of what surrounds an article.
+# Elements, and whole names in a class, id or role, of what surrounds an article.
 ASIDE = frozenset("nav header footer aside form button menu dialog".split())
-ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|"
+ASIDE_NAMES = re.compile(
+    r"(?:^|\s)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|"
     r"contentinfo|cookies?|disqus|footer|header|menu|nav|navbar|navigation|newsletter|notice|"
     r"popup|promo|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|"
-    r"toolbar|widget)(?:$|[\s_-])", re.I)
+    r"toolbar|widget|site-(?:footer|header)|(?:main|site)-(?:menu|nav|navigation)|"
+    r"comments?-(?:area|list|section)|related-(?:articles|links|posts|stories)|"
+    r"(?:cookie|consent)-(?:banner|bar|notice|popup)|(?:share|sharing|social)-(?:buttons|icons|links)|"
+    r"(?:sidebar|widget)-area)(?:[_-]?\d+)?(?:$|\s)", re.I)
 # Elements that mark the article itself.
 ARTICLES = frozenset(("article", "main"))
 # Elements that can hold an article.
@@ -83,57 +87,105 @@ def _step_name(tag: str, attributes: str) -> str:
     return tag
 
 
+@dataclass
+class _Aside:
+    """An element that its tag or a name sets apart from the article."""
+
+    around: int  # the next aside around it, -1 if there is none
+    named: bool  # by class, id or role, or a form: those can be wrapped around a whole page
+    in_article: bool
+    has_article: bool = False
+    size: int = 0  # characters outside links
+
+
+def _left_out(asides: list[_Aside], total: int, articles: set[str]) -> list[bool]:
+    """Which asides are no part of the text, given the article elements outside all asides.
+
+    One that holds the page's only article, or most of its text, is a wrapper
+    with a misleading name.  Beside an article even a long one, such as a
+    discussion, stays out.
+    """
+    for aside in reversed(asides):
+        if aside.around >= 0:
+            asides[aside.around].size += aside.size
+            asides[aside.around].has_article |= aside.has_article
+    out: list[bool] = []
+    for aside in asides:
+        most = aside.named and 2 * aside.size > total and (
+            aside.in_article or "article" not in articles)
+        wrapper = most or aside.has_article and not articles
+        out.append(not wrapper or aside.around >= 0 and out[aside.around])
+    return out
+
+
 def read_blocks(page: str) -> list[tuple[str, str, int]]:
     """Text blocks in page order: path of the nearest container, text, characters inside links.
 
-    Blocks inside menus, headers, footers, notices, adverts, forms, comments and
-    the like are left out.  White space inside a block becomes one space.
+    Text inside menus, headers, footers, notices, adverts, forms, comments and
+    the like is left out, unless the element is a wrapper around the article.
+    White space inside a block becomes one space.
     """
-    blocks: list[tuple[str, str, int]] = []
-    open_: list[tuple[str, str, bool]] = []  # tag, path, outside the article
-    parts: list[str] = []
-    linked = 0
-    path, silent, links = "", False, 0
-
-    def flush() -> None:
-        nonlocal linked
-        text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
-        if text:
-            blocks.append((path, text, min(linked, len(text))))
-        parts.clear()
-        linked = 0
+    read: list[tuple[str, list[tuple[str, int, bool]]]] = []  # path; text, aside, in a link
+    asides: list[_Aside] = []
+    articles: set[str] = set()
+    open_: list[tuple[str, str, bool, int]] = []  # tag, path, silent, innermost aside
+    parts: list[tuple[str, int, bool]] = []
+    path, silent, within, links, total = "", False, -1, 0, 0
 
     for kind, value, attributes in _steps(page):
         if kind == "text":
             if not silent:
-                parts.append(value)
-                linked += len(value) if links else 0
+                parts.append((value, within, links > 0))
+                if not links:
+                    size = len(value.strip())
+                    total += size
+                    if within >= 0:
+                        asides[within].size += size
             continue
-        if value in BLOCKS:
-            flush()
+        if value in BLOCKS and parts:
+            read.append((path, parts))
+            parts = []
         elif value == "br":
-            parts.append(" ")
+            parts.append((" ", within, False))
         if value in VOID:
             continue
         if kind == "open":
             if value == "p" and open_ and open_[-1][0] == "p":
                 open_.pop()
-            aside = value in ASIDE or any(
-                ASIDE_WORDS.search("".join(values))
-                for _, *values in _ATTRIBUTE.findall(attributes)) and value not in ("html", "body")
-            silent = silent or value in SILENT or aside
+                path, silent, within = open_[-1][1:] if open_ else ("", False, -1)
+            named = value == "form" or value not in ("html", "body") and any(
+                ASIDE_NAMES.search("".join(values))
+                for _, *values in _ATTRIBUTE.findall(attributes))
+            silent = silent or value in SILENT
+            if named or value in ASIDE:
+                asides.append(_Aside(within, named, "/article" in path))
+                within = len(asides) - 1
+            if value in ARTICLES:
+                if within >= 0:
+                    asides[within].has_article = True
+                else:
+                    articles.add(value)
             if value in CONTAINERS:
                 path = f"{path}/{_step_name(value, attributes)}"
             links += value == "a"
-            open_.append((value, path, silent))
+            open_.append((value, path, silent, within))
         else:
             for depth in range(len(open_) - 1, -1, -1):
                 if open_[depth][0] == value:
-                    links -= sum(tag == "a" for tag, _, _ in open_[depth:])
+                    links -= sum(tag == "a" for tag, *_ in open_[depth:])
                     del open_[depth:]
                     break
-            path, silent = open_[-1][1:] if open_ else ("", False)
-    flush()
+            path, silent, within = open_[-1][1:] if open_ else ("", False, -1)
+    read.append((path, parts))
+
+    out = _left_out(asides, total, articles)
+    blocks = []
+    for path, parts in read:
+        kept = [(text, linked) for text, aside, linked in parts if aside < 0 or not out[aside]]
+        text = _SPACE.sub(" ", html.unescape("".join(text for text, _ in kept))).strip()
+        if text:
+            blocks.append((path, text, min(len(text), sum(
+                len(text) for text, linked in kept if linked))))
     return blocks
 
 

@@ -1,9 +1,10 @@
 """Main text of web pages by the container paths that a host's pages agree on.
 
-Each page scores its containers; the generalised tag-and-class path of the
-best one is its vote.  Votes are summed per host, and every page is read again
-at the path that won on its host, so a page with little text or odd markup is
-still cut where its siblings are.
+Each page votes for the generalised tag-and-class path of the container that
+holds its article.  Votes are summed per host.  The path that won on a host can
+widen the cut of a page, so that a headline which is only a link stays with the
+article as on its sibling pages; it never leaves out text that the page's own
+container holds.
 """
 
 from __future__ import annotations
@@ -246,11 +247,10 @@ def _votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _extract(pages: pd.Series, winners: pd.Series) -> pd.Series:
     def one(page: str, winner: str | None) -> str:
         blocks = read_blocks(page)
-        chosen = [text for path, text, _ in blocks if winner and _within(path, winner)]
-        if not chosen and blocks:
-            own, _ = vote(blocks)
-            chosen = [text for path, text, _ in blocks if _within(path, own)]
-        return "\n".join(chosen)
+        container, _ = vote(blocks)
+        if winner and _within(container, winner) and not _is_article(container):
+            container = winner
+        return "\n".join(text for path, text, _ in blocks if _within(path, container))
     return pd.Series([one(*row) for row in zip(pages, winners)], dtype=object)
 
 
@@ -260,9 +260,9 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
 
     Returns the id and URL columns, ``text`` and ``n_chars``.  NULL or empty
     pages, and pages without an article, give an empty text.  Pages without a
-    host vote among themselves.  A page in which the host's path does not occur
-    is cut at its own best container.  Repeated rows each get a result, an
-    empty table gives an empty one; other columns are ignored.
+    host vote among themselves.  A page whose article does not lie within the
+    host's path is cut at its own container.  Repeated rows each get a result,
+    an empty table gives an empty one; other columns are ignored.
     """
     host = F.lower(F.regexp_extract(text_or_empty(url_column), r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1))
     source = pages.select(F.col(id_column), F.col(url_column), host.alias("host"),

@@ -75,10 +75,13 @@ def dense_features(text: str | None, lexicon: Lexicon) -> list[float]:
     hits = np.flatnonzero(marks)
     nearest = 0.0
     if len(hits):
-        distances = [abs(k - hit) for hit in hits[:200].tolist()
-                     for k in range(max(0, hit - 8), min(len(words), hit + 9))
-                     if plain_word(words[k]) in SECOND_PERSON]
-        nearest = 1 / (1 + min(distances)) if distances else 0.0
+        around = np.unique((hits[:, None] + np.arange(-8, 9)).clip(0, len(words) - 1))
+        you = around[[plain_word(words[k]) in SECOND_PERSON for k in around.tolist()]]
+        if len(you):
+            after = np.searchsorted(hits, you)
+            gaps = np.minimum(np.abs(hits[np.minimum(after, len(hits) - 1)] - you),
+                              np.abs(hits[np.maximum(after - 1, 0)] - you))
+            nearest = 1 / (1 + int(gaps.min()))
     inner = sum(not word.isalpha() and any(c in "013457@$!*" for c in word[1:-1])
                 and any(map(str.isalpha, word)) for word in words)
     letters = body.encode("utf-8", "surrogatepass")

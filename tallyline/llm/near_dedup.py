@@ -15,7 +15,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.components import connected
@@ -129,7 +129,8 @@ def _sketches(words_each: int, bands: int, rows: int):
                         wide = (wide ^ np.arange(bands, dtype=np.uint64)) * _MIX
                     keys.append(wide.view(np.int64) if len(values) else [])
                 yield pd.DataFrame({
-                    "id": part["id"].array, "n_shingles": [len(values) for values in sets],
+                    "id": part["id"].array, "digest": part["digest"].array,
+                    "n_shingles": [len(values) for values in sets],
                     "content": [_content(values) for values in sets],
                     "registers": sketches, "bands": keys})
     return run
@@ -146,12 +147,12 @@ def _confirm(words_each: int, percent: int):
         kept = np.flatnonzero(promising(sketches, bucket["n_shingles"].to_numpy(), percent))
         links = []
         if len(kept) > 1:
-            ids = bucket["id"].to_numpy()[kept]
-            order = np.argsort(ids, kind="stable")
-            texts = bucket["text"].to_numpy()[kept[order]]
-            links = links_within(ids[order], [shingles(text, words_each) for text in texts],
-                                 percent)
-        return pd.DataFrame(links, columns=["high", "low"])
+            rows = bucket.iloc[kept].sort_values(["id", "digest"])
+            nodes = rows[["id", "digest"]].to_numpy()
+            links = [(*nodes[high], *nodes[low]) for high, low in links_within(
+                np.arange(len(rows)), [shingles(text, words_each) for text in rows["text"]],
+                percent)]
+        return pd.DataFrame(links, columns=["high", "high_digest", "low", "low_digest"])
     return run
 
 
@@ -197,69 +198,92 @@ def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     Returns the id column, ``n_shingles``, ``component_id`` and ``kept`` (the
     document is the one its group keeps).  Documents without words are linked
-    with nothing.  Repeated rows of one id and text appear once.  Rows with a
+    with nothing.  Repeated rows of one id and text appear once; different texts
+    of one id are documents of their own.  Rows with a
     NULL id cannot be named by others: they come back once for each text, with
     a NULL component and kept.  An empty table gives an empty result; other
     columns are ignored.
     """
+    return _grouped(docs, id_column, text_column, words_each, percent, bands, rows,
+                    block_shingles).select(
+        F.col("id").alias(id_column), "n_shingles", "component_id", "kept")
+
+
+def _digest(text_column: str) -> Column:
+    return F.xxhash64(F.col(text_column).cast("string"))
+
+
+def _grouped(docs: DataFrame, id_column: str, text_column: str, words_each: int = 5,
+             percent: int = 80, bands: int = 24, rows: int = 5,
+             block_shingles: int = 400_000) -> DataFrame:
+    """The result of ``near_groups`` with the digest that tells texts of one id apart."""
     source = docs.select(F.col(id_column).cast("long").alias("id"),
+                         _digest(text_column).alias("digest"),
                          F.col(text_column).cast("string").alias("text"))
     sketches = stage(source.mapInPandas(
         _sketches(words_each, bands, rows),
-        "id long, n_shingles long, content binary, registers binary, bands array<long>"),
+        "id long, digest long, n_shingles long, content binary, registers binary, bands array<long>"),
         "sketches")
 
     alike = stage(sketches.where("id is not null and content is not null").groupBy("content").agg(
-        F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"),
+        F.min(F.struct("id", "digest")).alias("node"), F.first("n_shingles").alias("n_shingles"),
         F.first("registers").alias("registers"), F.first("bands").alias("bands")), "classes")
-    members = stage(alike.select("id", "n_shingles", F.explode("bands").alias("bucket")), "bands")
+    members = stage(alike.select("node", "n_shingles", F.explode("bands").alias("bucket")), "bands")
     # Most groups meet in many buckets with the same members: one of those is enough.
     buckets = (members.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("members"), F.sum("n_shingles").alias("weight"),
-        F.min("id").alias("low"), F.max("id").alias("high"),
-        F.expr("bit_xor(xxhash64(id))").alias("mark"),
-        F.expr("bit_xor(xxhash64(id, 1))").alias("mark_2"))
-        .where("low < high")
+        F.min("node.id").alias("low"), F.max("node.id").alias("high"),
+        F.expr("bit_xor(xxhash64(node))").alias("mark"),
+        F.expr("bit_xor(xxhash64(node, 1))").alias("mark_2"))
+        .where("members > 1")
         .groupBy("members", "low", "high", "mark", "mark_2")
         .agg(F.min("bucket").alias("bucket"), F.min("weight").alias("weight"))
         .select("bucket", F.ceil(F.col("weight") / block_shingles).cast("int").alias("blocks")))
-    placed = members.join(stage(buckets, "buckets"), "bucket").select("bucket", "blocks", "id")
+    placed = members.join(stage(buckets, "buckets"), "bucket").select("bucket", "blocks", "node")
     # A large bucket is compared block against block, each pair of blocks in its own task.
-    own = F.pmod(F.xxhash64("id", F.lit(7)), F.col("blocks")).cast("int")
+    own = F.pmod(F.xxhash64("node", F.lit(7)), F.col("blocks")).cast("int")
     spread = placed.withColumn("own", own).select(
-        "bucket", "id", F.explode(F.transform(
+        "bucket", "node", F.explode(F.transform(
             F.sequence(F.lit(0), F.col("blocks") - 1),
             lambda other: F.struct(F.least(F.col("own"), other).alias("one"),
                                    F.greatest(F.col("own"), other).alias("two")))).alias("pair"))
-    placed = stage(spread.select("id", "bucket", "pair.one", "pair.two"), "placed")
+    placed = stage(spread.select("node", "bucket", "pair.one", "pair.two"), "placed")
     # The ids grow with the documents, so they are never broadcast.
-    texts = stage(source.join(placed.select("id").distinct().hint("merge"), "id", "left_semi")
-                  .dropDuplicates(["id"]), "texts")
-    links = (texts.join(alike.select("id", "n_shingles", "registers").hint("merge"), "id")
-             .join(placed.hint("merge"), "id").groupBy("bucket", "one", "two")
-             .applyInPandas(_confirm(words_each, percent), "high long, low long"))
-    roots = connected(links)
-
-    reached = (alike.join(roots, alike["id"] == roots["node"], "left")
-               .select("content", F.coalesce("root", "id").alias("component_id")))
-    unique = sketches.select("id", "n_shingles", "content").distinct()
-    per_row = (unique.join(stage(reached, "reached"), "content", "left")
-               .select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce(
-                   "component_id", "id")).alias("component_id")))
-    return per_row.select(
-        F.col("id").alias(id_column), "n_shingles", "component_id",
-        F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))
-
-
-def without_near_copies(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+    texts = stage(source.select(F.struct("id", "digest").alias("node"), "text")
+                  .join(placed.select("node").distinct().hint("merge"), "node", "left_semi")
+                  .dropDuplicates(["node"]), "texts")
+    links = (texts.join(alike.select("node", "n_shingles", "registers").hint("merge"), "node")
+             .join(placed.hint("merge"), "node")
+             .select("bucket", "one", "two", "node.id", "node.digest", "n_shingles", "registers",
+                     "text").groupBy("bucket", "one", "two")
+             .applyInPandas(_confirm(words_each, percent),
+                            "high long, high_digest long, low long, low_digest long"))
+    roots = connected(links.select(*(
+        F.struct(F.col(end).alias("id"), F.col(f"{end}_digest").alias("digest")).alias(end)
+        for end in ("high", "low")))).withColumnRenamed("node", "linked")
+
+    reached = (alike.join(roots, alike["node"] == roots["linked"], "left")
+               .select("content", F.coalesce("root", "node").alias("root")))
+    unique = sketches.select("id", "digest", "n_shingles", "content").distinct()
+    return unique.join(stage(reached, "reached"), "content", "left").select(
+        "id", "digest", "n_shingles",
+        F.when(F.col("id").isNotNull(), F.coalesce("root.id", "id")).alias("component_id"),
+        (F.col("id").isNull() | F.col("root").isNull()
+         | (F.struct("id", "digest") == F.col("root"))).alias("kept"))
+
+
+def without_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                        **options) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, in all their columns.
 
-    The one with the smallest id stays.  Repeated rows of an id count as one
-    document; rows with a NULL id all stay.
+    The one with the smallest id stays.  Repeated rows of one id and text count
+    as one document, different texts of one id as several; rows with a NULL id
+    all stay.
     """
-    groups = near_groups(docs, id_column, **options)
-    dropped = stage(groups.where("not kept").select(F.col(id_column).alias("dropped_id"))
-                    .distinct(), "dropped")
+    dropped = stage(_grouped(docs, id_column, text_column, **options).where("not kept").select(
+        F.col("id").alias("dropped_id"), F.col("digest").alias("dropped_digest")), "dropped")
     named = docs.where(F.col(id_column).isNotNull())
-    kept = named.join(dropped.hint("merge"), F.col(id_column) == F.col("dropped_id"), "left_anti")
-    return kept.dropDuplicates([id_column]).unionByName(docs.where(F.col(id_column).isNull()))
+    kept = named.join(dropped.hint("merge"), (F.col(id_column) == F.col("dropped_id"))
+                      & (_digest(text_column) == F.col("dropped_digest")), "left_anti")
+    return kept.dropDuplicates([id_column, text_column]).unionByName(
+        docs.where(F.col(id_column).isNull()))

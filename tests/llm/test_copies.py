@@ -101,6 +101,14 @@ def test_filter_keeps_one_of_each_group_in_all_columns(spark):
     assert sorted(str(x["doc_id"]) for x in got.collect()) == ["3", "9", "None", "None"]
 
 
+def test_different_texts_of_one_id_are_told_apart(spark):
+    text, other, third = (" ".join(f"{name}{k}" for k in range(60)) for name in "abc")
+    rows = [(3, text), (7, text + " end"), (7, other), (7, third), (7, third), (8, other + " end"),
+            (9, third), (9, third + " end")]
+    got = near_dedup.without_near_copies(frame(spark, rows)).collect()
+    assert sorted((x["doc_id"], x["text"]) for x in got) == [(3, text), (7, other), (7, third)]
+
+
 def test_sketches_merge_and_estimate():
     values = np.random.default_rng(5).integers(0, 1 << 63, 999, dtype=np.uint64)
     mixed = [values[:899], values[100:]]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm import (
-    decontamination, exact_dedup, html_text, mixing, near_dedup, quality, secrets, token_counts,
+    centroids, decontamination, exact_dedup, html_text, mixing, near_dedup, quality, secrets, token_counts,
     token_files, toxicity,
 )
 from tallyline.sources.tables import table_path
@@ -71,6 +71,16 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
                                       _table(spark, root, "labels"))
 
 
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding, with the squared distances of its cluster and of all."""
+    found = centroids.cluster_vectors(_table(spark, root, "embeddings"))
+    one_each = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = one_each.agg(F.sum("cluster_inertia").alias("inertia"))
+    return (found.join(F.broadcast(one_each), "cluster").join(F.broadcast(total))
+            .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                    F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")))
+
+
 def token_totals(spark: SparkSession, root: str) -> DataFrame:
     """Words and unigram tokens of every document, with the vocabulary in TOKENIZER_DIR."""
     return token_counts.count_tokens(_table(spark, root, "documents"), os.path.join(

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm import (
-    centroids, decontamination, exact_dedup, html_text, mixing, near_dedup, quality, secrets, token_counts,
-    token_files, toxicity,
+    centroids, decontamination, exact_dedup, html_text, mixing, near_dedup, quality, repeated_spans, secrets,
+    token_counts, token_files, toxicity,
 )
 from tallyline.sources.tables import table_path
 from tallyline.streaming.storage import work_folder
@@ -71,6 +71,14 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
                                       _table(spark, root, "labels"))
 
 
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document lies in strings of 200 bytes that occur more than once."""
+    cut = repeated_spans.remove_repeats(_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                      F.size("removed").cast("bigint").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
     """The cluster of every embedding, with the squared distances of its cluster and of all."""
     found = centroids.cluster_vectors(_table(spark, root, "embeddings"))

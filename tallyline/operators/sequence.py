@@ -27,8 +27,8 @@ from tallyline.functions.columns import open_end
 _LAST_SEGMENT = dt.date(9999, 12, 31)
 
 
-def _segment(col: str) -> Column:
-    return F.coalesce(F.col(col), F.lit(_LAST_SEGMENT))
+def _segment(col: str, last) -> Column:
+    return F.coalesce(F.col(col), F.lit(last))
 
 
 def _join_back(df: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -55,11 +55,13 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], segment: str, order: Sequen
                  peer_sums: Sequence[tuple[str, Column]] = (), peer_by: Sequence[str] = (),
                  previous: Sequence[tuple[str, Column]] = (),
                  last_known: Sequence[tuple[str, Column]] = (), number: str | None = None,
-                 intervals: tuple[str, str, int] | None = None) -> DataFrame:
+                 intervals: tuple[str, str, int] | None = None,
+                 last_segment=_LAST_SEGMENT) -> DataFrame:
     """Several ordered computations over each key's rows in one split-by-segment pass.
 
     ``order`` lists columns sorted ascending with NULLs last and must start
-    with ``segment``.  Outputs, each named by its first element:
+    with ``segment``, a date, or another type if ``last_segment`` gives the
+    value of that type that stands for NULL.  Outputs, each named by its first element:
 
     * ``sums`` / ``maxes``: running sum / maximum, row by row;
     * ``peer_sums``: running sum in which rows tied on ``peer_by`` (which
@@ -74,7 +76,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], segment: str, order: Sequen
     once for the per-(key, segment) summary whose carried values are joined
     back.
     """
-    rows = df.withColumn("__seg", _segment(segment))
+    rows = df.withColumn("__seg", _segment(segment, last_segment))
     for out, value in (*sums, *maxes, *peer_sums, *previous, *last_known):
         rows = rows.withColumn(f"__v_{out}", value)
     w = Window.partitionBy(*keys, "__seg").orderBy(*[F.col(c).asc_nulls_last() for c in order])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.columns import ntz, previous_sunday
+from tallyline.operators.ranges import overlap_join
 from tallyline.operators.snapshots import active_rows, version_at
 from tallyline.sources.tables import read_table
 
@@ -69,6 +70,38 @@ def run_payables_prior_week(spark: SparkSession, root: str,
                                read_table(spark, root, "payable_lines"), as_of)
 
 
+def unposted_cost_history(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Periods in which each vendor-invoice line was entered but not posted.
+
+    Every version of a line meets the versions of its header that were
+    neither deleted nor posted, whatever the active flags say.  The rows whose
+    period covers a moment are the lines pending at that moment.
+    """
+    period = ("invoiceid", "valid_from", "valid_to")
+    pending = headers.where((F.col("deleted") == 0) & (F.col("inserted_in_ap") == 0)).select(
+        *period, "vendor", "invoice", "accounting_date")
+    met = overlap_join(lines.select(*period, "distseq", "job", "cost_code", "amount"), pending,
+                       ["invoiceid"])
+    return met.select(
+        "left.invoiceid", "left.distseq", "right.vendor", "right.invoice", "right.accounting_date",
+        "left.job", "left.cost_code", "left.amount",
+        F.greatest("left.valid_from", "right.valid_from").alias("pending_from"),
+        F.least("left.valid_to", "right.valid_to").alias("pending_to"))
+
+
+def run_unposted_cost_history(spark: SparkSession, root: str) -> DataFrame:
+    return unposted_cost_history(read_table(spark, root, "payable_headers"),
+                                 read_table(spark, root, "payable_lines"))
+
+
+UNPOSTED_COST_HISTORY_SQL = """
+SELECT l.invoiceid, l.distseq, h.vendor, h.invoice, h.accounting_date, l.job, l.cost_code, l.amount,
+  greatest(l.valid_from, h.valid_from) AS pending_from, least(l.valid_to, h.valid_to) AS pending_to
+FROM payable_lines l JOIN payable_headers h ON l.invoiceid = h.invoiceid
+WHERE h.deleted = 0 AND h.inserted_in_ap = 0 AND l.valid_from <= l.valid_to
+  AND h.valid_from <= h.valid_to AND l.valid_from <= h.valid_to AND h.valid_from <= l.valid_to
+"""
+
 _SELECT = """l.invoiceid, l.distseq, h.vendor, h.invoice, l.job, l.cost_code, l.category,
   l.amount, l.expense_account, h.accounting_date, h.date_stamp, h.inserted_by"""
 

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyline.operators.hierarchy import hierarchy
 from tallyline.operators.snapshots import live_rows
 from tallyline.plans.payroll import payroll_costing
 from tallyline.sources.sinks import publish
@@ -505,3 +506,50 @@ SELECT DISTINCT company_id, c.contact_id, c.email, c.main_phone.number AS phone,
   c.mailing_address.state AS mailing_state, c.mailing_address.postal_code AS mailing_postal_code
 FROM c
 """
+
+
+# ---------------------------------------------------------------- reporting lines
+
+def hierarchy_paths(staff: DataFrame, companies: DataFrame) -> DataFrame:
+    """Reporting line of every associate and group structure of every company.
+
+    ``staff`` are the rows of :func:`headcount`, of which an associate's last
+    line names the manager; ``companies`` those of :func:`crm_companies`.
+    """
+    people = staff.where("associate_id IS NOT NULL").groupBy(F.col("associate_id").alias("id")).agg(
+        F.max_by("reports_to", "line_no").alias("parent_id"))
+    groups = companies.groupBy(F.col("company_id").cast("string").alias("id")).agg(
+        F.max("parent_company_id").cast("string").alias("parent_id"))
+    return hierarchy(people).select(F.lit("staff").alias("kind"), "*").unionByName(
+        hierarchy(groups).select(F.lit("company").alias("kind"), "*"))
+
+
+def run_hierarchy_paths(spark: SparkSession, root: str) -> DataFrame:
+    return hierarchy_paths(run_headcount(spark, root), run_crm_companies(spark, root))
+
+
+def _paths_sql(kind: str, nodes: str) -> str:
+    return f"""
+SELECT '{kind}' AS kind, n.id, n.parent_id, p.ids[1] AS root_id,
+  CAST(len(p.ids) - 1 AS INTEGER) AS depth, array_to_string(p.ids, '/') AS path,
+  CASE WHEN p.id IS NOT NULL THEN (SELECT count(*) FROM {kind}_paths x
+    WHERE list_contains(x.ids, n.id) AND x.id <> n.id) END AS below, p.id IS NULL AS in_cycle
+FROM {nodes} n LEFT JOIN {kind}_paths p ON n.id = p.id"""
+
+
+def _walk_sql(kind: str, nodes: str) -> str:
+    return f"""{kind}_paths AS (
+  SELECT id, [id] AS ids FROM {nodes}
+  WHERE parent_id IS NULL OR parent_id NOT IN (SELECT id FROM {nodes})
+  UNION ALL
+  SELECT n.id, list_append(p.ids, n.id) FROM {nodes} n JOIN {kind}_paths p ON n.parent_id = p.id)"""
+
+
+HIERARCHY_PATHS_SQL = f"""
+WITH RECURSIVE people AS (SELECT associate_id AS id, arg_max_null(reports_to, line_no) AS parent_id
+    FROM ({HEADCOUNT_SQL}) WHERE associate_id IS NOT NULL GROUP BY associate_id),
+firms AS (SELECT CAST(company_id AS VARCHAR) AS id, CAST(max(parent_company_id) AS VARCHAR)
+    AS parent_id FROM ({CRM_COMPANIES_SQL}) GROUP BY company_id),
+{_walk_sql('staff', 'people')}, {_walk_sql('company', 'firms')}
+{_paths_sql('staff', 'people')} UNION ALL {_paths_sql('company', 'firms')}
+"""

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.columns import full_name, size_band, title_case
+from tallyline.operators.names import compared_name, similar_names
 from tallyline.operators.snapshots import active_rows, latest_elements, latest_rows
 from tallyline.sources.sinks import publish
 from tallyline.sources.tables import read_table
@@ -817,3 +818,83 @@ SELECT p.job_id, p.job_number, p.supervisor AS field_supervisor, p.estimator AS
            AND p.supervisor = v.supervisor, false) AS names_match
 FROM p LEFT JOIN (SELECT * FROM job_versions WHERE is_active) v ON p.job_number = v.job
 """
+
+
+def staff_name_suggestions(pivot: DataFrame, job_versions: DataFrame,
+                           max_distance: int = 2) -> DataFrame:
+    """Accounting spellings for field-system staff names that the job master lacks.
+
+    Names are compared without regard to case and extra white space.  ``rank``
+    orders a name's suggestions by distance, then by spelling; a name without
+    any has one row of NULLs.
+    """
+    def staff(df: DataFrame) -> DataFrame:
+        names = F.explode(F.array("supervisor", "estimator", "coordinator"))
+        return (df.select(names.alias("stored")).distinct()
+                .withColumn("name", compared_name("stored")).where("name <> ''"))
+
+    known = staff(active_rows(job_versions))
+    unknown = staff(pivot).join(known.select("name"), "name", "left_anti")
+    close = similar_names(unknown.select("name").distinct(), known.select("name").distinct(),
+                          max_distance)
+    spelled = close.join(known, F.col("right_name") == F.col("name")).select(
+        "left_name", F.col("stored").alias("accounting_name"), "distance")
+    best = Window.partitionBy("field_name").orderBy("distance", "accounting_name")
+    return (unknown.join(spelled, F.col("name") == F.col("left_name"), "left")
+            .select(F.col("stored").alias("field_name"), "accounting_name", "distance")
+            .withColumn("rank", F.when(F.col("distance").isNotNull(), F.row_number().over(best))))
+
+
+def run_staff_name_suggestions(spark: SparkSession, root: str,
+                               max_distance: int = 2) -> DataFrame:
+    return staff_name_suggestions(run_participants_pivot(spark, root),
+                                  read_table(spark, root, "job_versions"), max_distance)
+
+
+# Milestones in the order in which a job should pass them.
+EXPECTED_STEPS = ("received", "contacted", "inspected", "work_authorized", "estimate_approved",
+                  "started", "majority_complete", "cos", "invoiced", "closed")
+
+
+def milestone_paths(dates: DataFrame) -> DataFrame:
+    """The order in which each job passed its milestones and how it departs from the expected one.
+
+    ``path`` lists the steps by time.  ``skipped`` steps have no date although a
+    later one has, ``repeated`` ones have several, and ``out_of_order`` ones
+    were first reached before a step that should come sooner.  ``path_jobs``
+    counts the jobs with the same path.
+    """
+    labels = dict(MILESTONES)
+    place = F.lit(None).cast("int")
+    for k, step in enumerate(EXPECTED_STEPS):
+        place = F.when(F.col("date_name") == labels[step], k).otherwise(place)
+    steps = (dates.where(F.col("value").isNotNull()).select("job_id", "value", place.alias("place"))
+             .where("place IS NOT NULL").distinct())
+    jobs = steps.groupBy("job_id").agg(
+        F.array_sort(F.collect_list(F.struct("value", "place"))).alias("passed"),
+        F.max("place").alias("furthest"),
+        *[F.min(F.when(F.col("place") == k, F.col("value"))).alias(step)
+          for k, step in enumerate(EXPECTED_STEPS)],
+        *[F.count_if(F.col("place") == k).alias(f"times_{step}")
+          for k, step in enumerate(EXPECTED_STEPS)])
+
+    def listed(test) -> Column:
+        return F.array_join(F.array_compact(F.array(*[
+            F.when(test(k, step), step) for k, step in enumerate(EXPECTED_STEPS)])), ",")
+
+    def too_early(k: int, step: str) -> Column:
+        sooner = [F.col(x) for x in EXPECTED_STEPS[:k]]
+        return F.col(step) < (F.greatest(*sooner) if k > 1 else sooner[0]) if k else F.lit(False)
+
+    names = F.array(*[F.lit(step) for step in EXPECTED_STEPS])
+    paths = jobs.select(
+        "job_id", F.array_join(F.transform("passed", lambda x: names[x["place"]]), ">").alias("path"),
+        listed(lambda k, step: F.col(step).isNull() & (F.col("furthest") > k)).alias("skipped"),
+        listed(lambda k, step: F.col(f"times_{step}") > 1).alias("repeated"),
+        listed(too_early).alias("out_of_order"))
+    common = paths.groupBy(F.col("path").alias("same_path")).agg(F.count(F.lit(1)).alias("path_jobs"))
+    return paths.join(common, F.col("path") == F.col("same_path")).drop("same_path")
+
+
+def run_milestone_paths(spark: SparkSession, root: str) -> DataFrame:
+    return milestone_paths(job_dates(read_table(spark, root, "field_jobs")))

@@ -214,3 +214,44 @@ UNION ALL SELECT 'payment', {_INVOICE_COLUMNS} FROM ({receivables.INVOICE_PAYMEN
 UNION ALL SELECT 'invoice', {_INVOICE_COLUMNS} FROM (SELECT *, subtotal AS amount FROM s)
 UNION ALL SELECT 'payment', {_INVOICE_COLUMNS} FROM (SELECT *, applied_amount AS amount FROM s)
 """
+
+
+def subsidiary_invoice_meta(records: DataFrame, pivot: DataFrame,
+                            subsidiary: str = SUBSIDIARY) -> DataFrame:
+    """Customer, job, description and job staff of each of the subsidiary's invoices.
+
+    ``uniqueid`` is that of :func:`unified_invoices`, which holds the amounts.
+    """
+    jobs = kind_rows(records, "customer").select(
+        F.col("full_name").alias("named"), F.col("name").alias("job"),
+        F.col("job_description").alias("description"))
+    staff = pivot.select("job_number", "supervisor", "estimator", "coordinator", "marketing")
+    parts = [F.upper(F.coalesce(F.col(name), F.lit("")))
+             for name in ("customer_name", "invoice", "job", "dbid")]
+    return (kind_rows(records, "invoice", "record_id")
+            .join(jobs, F.col("customer_name") == F.col("named"), "left")
+            .join(staff, F.col("job") == F.col("job_number"), "left")
+            .select("*", F.lit(subsidiary).alias("dbid"),
+                    F.col("record_id").cast("string").alias("invoice"))
+            .select("dbid", F.concat(*parts).alias("uniqueid"),
+                    F.upper("customer_name").alias("customer"), "invoice", "job", "description",
+                    "supervisor", "estimator", "coordinator", "marketing").distinct())
+
+
+def run_subsidiary_invoice_meta(spark: SparkSession, root: str) -> DataFrame:
+    return subsidiary_invoice_meta(read_table(spark, root, "subsidiary_accounting"),
+                                   field_ops.run_participants_pivot(spark, root))
+
+
+SUBSIDIARY_INVOICE_META_SQL = f"""
+WITH i AS (SELECT record_id, invoice.customer_name AS customer_name FROM subsidiary_accounting
+  WHERE invoice IS NOT NULL),
+c AS (SELECT customer.full_name AS full_name, customer.name AS job,
+    customer.job_description AS description FROM subsidiary_accounting WHERE customer IS NOT NULL)
+SELECT DISTINCT '{SUBSIDIARY}' AS dbid,
+  upper(concat(customer_name, record_id, job, '{SUBSIDIARY}')) AS uniqueid,
+  upper(customer_name) AS customer, CAST(record_id AS VARCHAR) AS invoice, job, description,
+  supervisor, estimator, coordinator, marketing
+FROM i LEFT JOIN c ON customer_name = full_name
+LEFT JOIN ({field_ops.PARTICIPANTS_PIVOT_SQL}) ON job = job_number
+"""

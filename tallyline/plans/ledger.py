@@ -16,20 +16,24 @@ from tallyline.sources.tables import read_table
 INCOME_EXPENSE_RANGE = (4000, 8000)
 
 
+def income_expense_rows(ledger_entries: DataFrame) -> DataFrame:
+    """Live postings to income and expense accounts.
+
+    The natural account is read as a decimal; text that is not a number is dropped.
+    """
+    as_number = natural_account_of("account").try_cast("decimal(18,2)")
+    lo, hi = INCOME_EXPENSE_RANGE
+    return live_rows(ledger_entries).filter((as_number >= lo) & (as_number < hi))
+
+
 def job_gl_metrics(ledger_entries: DataFrame) -> DataFrame:
     """Income and expense postings summed per company, batch, account, job, dates and text.
 
-    The natural account is read as a decimal; text that is not a number is
-    dropped.  Balance sums credit plus debit row by row, so a NULL debit adds
-    nothing to it.
+    Balance sums credit plus debit row by row, so a NULL debit adds nothing to it.
     """
-    live = live_rows(ledger_entries)
-    natural = natural_account_of("account")
-    as_number = natural.try_cast("decimal(18,2)")
-    lo, hi = INCOME_EXPENSE_RANGE
     keys = ["dbid", "batch", "account", "job", "accounting_date", "date_stamp",
             "transaction_desc"]
-    grouped = (live.filter((as_number >= lo) & (as_number < hi))
+    grouped = (income_expense_rows(ledger_entries)
                .groupBy(*keys)
                .agg(F.sum("debit").alias("debit"), F.sum("credit").alias("credit"),
                     F.sum(F.col("credit") + F.col("debit")).alias("balance")))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tallyline.functions.columns import (
     left, ntz, previous_sunday, report_status, right, size_band, total_contract,
 )
-from tallyline.operators.joins import bounded_broadcast
 from tallyline.operators.snapshots import active_rows, live_rows, version_at
 from tallyline.sources.sinks import publish
 from tallyline.sources.tables import read_table
@@ -171,9 +170,8 @@ def estimated_cost_rate(job_versions: DataFrame, rate_cards: DataFrame,
     other jobs of year 23 or earlier; from year 24 the type-and-band card for
     other companies, and for the special company the prevailing card when
     daily entry is required, else its alternative band card.  Several
-    matching card rows give several rates.  The rate cards are a fixed-size
-    lookup, joined by broadcast after a size check, on company plus a rule
-    test.
+    matching card rows give several rates.  Jobs meet the cards on card,
+    company and division or type; limits are tested on those few rows.
     """
     jobs = with_job_status(active_rows(job_versions)).select(
         "job", "dbid", "job_type", "daily_entry_control", "cost_rate_override",
@@ -190,20 +188,18 @@ def estimated_cost_rate(job_versions: DataFrame, rate_cards: DataFrame,
             .when(special & (year >= 24), 6)
             .otherwise(0))
     jobs = jobs.withColumn("rule", rule)
-    cards = rate_cards.select(F.col("card"), F.col("dbid").alias("c_dbid"),
-                              F.col("division").alias("c_division"), "type_number",
-                              "lower_limit", "upper_limit", F.col("cost_rate").alias("c_rate"))
-    in_band = ((F.col("lower_limit") <= F.col("total_contract"))
-               & (F.col("total_contract") <= F.col("upper_limit")))
-    same_type = F.col("type_number") == F.col("job_type")
     r = F.col("rule")
-    card_match = (
-        ((r == 3) & (F.col("card") == "division") & (F.col("c_division") == F.col("division")))
-        | ((r == 4) & (F.col("card") == "band") & same_type & in_band)
-        | ((r == 5) & (F.col("card") == "prevailing") & same_type)
-        | ((r == 6) & (F.col("card") == "band_alt") & same_type & in_band))
-    joined = jobs.join(bounded_broadcast(cards),
-                       (F.col("dbid") == F.col("c_dbid")) & card_match, "left")
+    jobs = jobs.withColumn("its_card", F.when(r == 3, "division").when(r == 4, "band").when(
+        r == 5, "prevailing").when(r == 6, "band_alt")).withColumn(
+        "its_code", F.when(r == 3, F.col("division")).otherwise(F.col("job_type")))
+    cards = rate_cards.select(
+        "card", F.col("dbid").alias("c_dbid"), "lower_limit", "upper_limit",
+        F.when(F.col("card") == "division", F.col("division")).otherwise(F.col("type_number"))
+        .alias("code"), F.col("cost_rate").alias("c_rate"))
+    in_band = (~F.col("card").isin("band", "band_alt")
+               | F.col("total_contract").between(F.col("lower_limit"), F.col("upper_limit")))
+    joined = jobs.join(cards, (F.col("its_card") == F.col("card")) & (F.col("dbid") == F.col("c_dbid"))
+                       & (F.col("its_code") == F.col("code")) & in_band, "left")
     rate = (F.when(r == 1, F.col("cost_rate_override"))
             .when(r == 2, F.lit(FLAT_RATE).cast("decimal(9,6)"))
             .otherwise(F.col("c_rate")))

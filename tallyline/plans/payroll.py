@@ -114,8 +114,8 @@ def payroll_cost_reconciliation(payroll: DataFrame, cost_entries: DataFrame) ->
     paid = (payroll_costing(current_payroll_lines(payroll)).where(F.col("work_date").isNotNull())
             .groupBy(F.col("job_number").alias("job"), monthly("work_date"))
             .agg(F.sum("hours").alias("hours"), F.sum("wages").alias("wages")))
-    booked = (job_cost_transactions(cost_entries)
-              .where((F.col("transaction_type") == "PR cost") & F.col("accounting_date").isNotNull())
+    booked = (job_cost_transactions(cost_entries, ["PR cost"])
+              .where(F.col("accounting_date").isNotNull())
               .groupBy("job", monthly("accounting_date")).agg(F.sum("amount").alias("posted")))
     sums = [F.coalesce(F.sum(name), F.lit(0)).cast("decimal(28,2)").alias(name)
             for name in ("hours", "wages", "posted")]

@@ -375,12 +375,16 @@ def revenue_recognition(jtd: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
     An increment is the change since the last known value (0 before any), so
     a job's increments add up to its last known value.  Increments and event
     numbers are computed per job and day with values carried from earlier
-    days; job-level values come from the job's last
-    event and a grouped pass, joined back by job.
+    days; job-level values come from one grouped pass, joined back by job.
     """
     rows = jtd.filter(F.col("event_date") <= F.lit(as_of))
     if excluded_jobs:
         rows = rows.filter(~F.col("job").isin(*excluded_jobs))
+    latest = F.struct("jtd_cost", "estimated_cost", "completion")
+    per_job = rows.groupBy(F.col("job").alias("__lj")).agg(
+        F.max_by(latest, nulls_last_key(TIMELINE_ORDER)).alias("__last"),
+        F.max("event_date").alias("latest_event_date"),
+        F.max(F.col("event_type") == SIZE).alias("has_size"))
     cum = ("jtd_revenue", "jtd_cost", "jtd_work_billed")
     rows = ordered_scan(rows, ["job"], "event_date", TIMELINE_ORDER,
                         last_known=[(f"__prev_{c}", F.col(c)) for c in cum],
@@ -389,15 +393,8 @@ def revenue_recognition(jtd: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
     def inc(col: str) -> Column:
         return (F.col(col) - F.coalesce(f"__prev_{col}", F.lit(0))).cast("decimal(28,2)")
 
-    last = rows.filter(F.col("event_number") == F.col("event_number_count")).select(
-        F.col("job").alias("__lj"), F.col("jtd_cost").alias("__lcost"),
-        F.col("estimated_cost").alias("__lest"),
-        F.col("completion").alias("latest_completion"))
-    whole = rows.groupBy(F.col("job").alias("__wj")).agg(
-        F.max("event_date").alias("latest_event_date"),
-        F.max(F.col("event_type") == SIZE).alias("has_size"))
-    per_job = last.join(whole, F.col("__lj") == F.col("__wj"), "inner").drop("__wj")
-    rows = rows.join(per_job, F.col("job") == F.col("__lj"), "left")
+    rows = rows.join(per_job, F.col("job") == F.col("__lj"), "left").withColumn(
+        "latest_completion", F.col("__last.completion"))
     lo, hi = TO_COMPLETE_RANGE
     return rows.select(
         *jtd.columns,
@@ -405,7 +402,8 @@ def revenue_recognition(jtd: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
         inc("jtd_cost").alias("incremental_cost"),
         inc("jtd_work_billed").alias("incremental_work_billed"),
         "event_number",
-        F.coalesce(F.col("__lcost") > F.col("__lest") * OVERRUN_FACTOR, F.lit(False))
+        F.coalesce(F.col("__last.jtd_cost") > F.col("__last.estimated_cost") * OVERRUN_FACTOR,
+                   F.lit(False))
         .alias("cost_overrun"),
         "latest_event_date", "latest_completion",
         F.coalesce(F.col("latest_completion").between(lo, hi)

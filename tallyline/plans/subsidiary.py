@@ -38,9 +38,11 @@ def subsidiary_job_data(records: DataFrame, detail: DataFrame, summary: DataFram
                   F.coalesce(F.sum(F.when(in_month, F.col("subtotal"))), F.lit(0))
                   .cast("decimal(28,2)").alias("mtd_billed"),
                   (-F.sum("applied_amount")).alias("jtd_payments")))
-    cost = detail.join(summary, "job_id").select(
-        F.col("job_number").alias("cost_of"), F.col("total_job_cost").alias("jtd_cost"),
-        F.col("gross_profit").alias("margin"))
+    # Of snapshots with the same time the one with the greatest cost counts.
+    cost = detail.join(summary, "job_id").groupBy(F.col("job_number").alias("cost_of")).agg(
+        F.max(F.struct("total_job_cost", "gross_profit")).alias("latest")).select(
+        "cost_of", F.col("latest.total_job_cost").alias("jtd_cost"),
+        F.col("latest.gross_profit").alias("margin"))
     state = F.col("job_status")
     status = (F.when(state == "NotAwarded", "Void").when(state == "Pending", "Unstarted")
               .when(state == "InProgress", "In progress").when(state == "Closed", "Closed"))
@@ -131,7 +133,8 @@ def all_jobs(weekly: DataFrame, transactions: DataFrame, subsidiary: DataFrame,
 
 def run_all_jobs(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return all_jobs(jobs.run_job_week_over_week(spark, root, as_of),
-                    costs.run_job_cost_transactions(spark, root),
+                    costs.job_cost_transactions(read_table(spark, root, "cost_entries"),
+                                                [*COST_TYPES, BILLED_TYPE]),
                     run_subsidiary_job_data(spark, root, as_of), as_of)
 
 

@@ -103,8 +103,9 @@ def read_ledger_reconciliation(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _midpoint(df: DataFrame) -> dt.datetime:
+    """The middle of the time in which the rows arrived; any time does for an empty table."""
     lo, hi = df.agg(F.min("synced_at"), F.max("synced_at")).first()
-    return lo + (hi - lo) / 2
+    return lo + (hi - lo) / 2 if lo else dt.datetime(2000, 1, 1)
 
 
 def run_incremental_ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -118,6 +119,8 @@ def run_incremental_ledger_reconciliation(spark: SparkSession, root: str) -> Dat
     refresh_ledger_reconciliation(spark, ce.filter(F.col("synced_at") <= cut),
                                   le.filter(F.col("synced_at") <= cut), table)
     refresh_ledger_reconciliation(spark, ce, le, table)
+    if _stored(spark, table) is None:  # no posting has landed yet
+        return ledger_reconciliation(job_cost_transactions(ce), job_gl_metrics(le))
     return read_ledger_reconciliation(spark, table)
 
 
@@ -177,4 +180,6 @@ def run_incremental_revenue_refresh(spark: SparkSession, root: str) -> DataFrame
              for t, df in full.items()}
     refresh_revenue(spark, early, table)
     refresh_revenue(spark, full, table)
+    if _stored(spark, table) is None:  # nothing has landed yet
+        return RevenueInputs(*full.values()).revenue_recognition()
     return read_revenue(spark, table)

@@ -90,7 +90,7 @@ def current_totals(spark: SparkSession, out: str) -> DataFrame:
     try:
         log = spark.read.parquet(out)
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         log = spark.createDataFrame([], (
             "dbid string, job string, total_cost decimal(28,2), entries bigint, "

@@ -74,6 +74,8 @@ def run_merge_current_jobs(spark: SparkSession, root: str, batches: int = 4) ->
     """Merge a folder's job versions batch by batch, in sync order, and return the table."""
     table = os.path.join(work_folder(spark, "current-jobs"), "state")
     feed = read_table(spark, root, "job_versions")
+    if feed.isEmpty():
+        return current_jobs(feed)
     for version, batch in enumerate(arrival_batches(feed, batches)):
         merge_batch(spark, table, batch, version)
     return current_jobs(read_state(spark, table))

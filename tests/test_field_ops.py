@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from tallyline.plans import field_ops as f
@@ -61,3 +63,23 @@ def test_job_funnel_rules(spark):
     assert [out[i]["funnel_status"] for i in range(1, 8)] == [
         "WIP", "Closed", "Closed", "WIP", "WIP", "Unstarted", "Unsold"]
     assert out[4]["numeric_job_number"] is False and out[1]["numeric_job_number"] is True
+
+
+def test_conversions_pair_won_jobs_only(spark):
+    detail = spark.createDataFrame([
+        (1, "24-02-10001", "02", "Work in Progress", None, 2),  # won emergency with a won rebuild
+        (2, "24-04-10001", "04", "Closed", "Completed – Paid in Full ", None),
+        (3, "24-02-10003", "02", "Closed", "Completed – Paid in Full", 2),  # never majority complete
+        (4, "24-02-10004", "02", "Closed", "Internal Error", 2),
+        (5, "24-06-10005", "06", "Invoice Pending", None, 2),
+        (6, "24-02-10006", "02", "Pre-Production", None, 5),
+        (7, "24-02-10007", "02", "Pre-Production", None, 4),  # its partner was lost
+        (8, "24-02-10008", "02", "Pending Sales", None, 2)],
+        "job_id long, job_number string, job_type string, status string, "
+        "reason_for_closing string, associated_job_id long").selectExpr("*", "'n' AS job_name")
+    done = dt.datetime(2024, 1, 1)
+    pivot = spark.createDataFrame([(k, None if k == 3 else done) for k in range(1, 9)],
+                                  "job_id long, majority_complete timestamp_ntz")
+    got = {(x["initial_job_id"], x["associated_job_id"], x["potential_conversion"],
+            x["rebuild_conversion"]) for x in f.job_conversion(detail, pivot).collect()}
+    assert got == {(1, 2, True, True), (5, 2, False, False), (6, 5, True, False)}

@@ -6,7 +6,6 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tallyline.functions import columns as c
-from tallyline.operators.joins import band_lookup, bounded_broadcast
 from tallyline.operators.snapshots import active_rows, drop_repeats, live_rows, version_at
 from tallyline.operators.temporal import forward_fill, running_total
 
@@ -93,18 +92,6 @@ def test_forward_fill_and_running_total(spark):
     assert [tuple(r) for r in out] == [("a", 1), ("a", 3), ("b", 3), ("b", 7), (None, 5)]
 
 
-def test_band_lookup_is_inclusive_and_keeps_unmatched(spark):
-    facts = spark.createDataFrame([(1, Decimal(100)), (2, Decimal(200)), (3, None)],
-                                  "id int, v decimal(18,2)")
-    bands = spark.createDataFrame([(Decimal(0), Decimal(100), "low"),
-                                   (Decimal(100), Decimal(150), "mid")],
-                                  "lo decimal(18,2), hi decimal(18,2), label string")
-    out = band_lookup(facts, bands, (F.col("lo") <= F.col("v")) & (F.col("v") <= F.col("hi")))
-    got = sorted((r["id"], r["label"]) for r in out.collect())
-    assert got == [(1, "low"), (1, "mid"), (2, None), (3, None)]
-    assert bounded_broadcast(bands, max_rows=1) is bands
-
-
 def test_assemble_timestamp(spark):
     rows = [(dt.date(2024, 3, 9), "07:05:09"), (dt.date(2024, 3, 9), None),
             (dt.date(2024, 3, 9), "7:5"), (None, "01:00:00"), (dt.date(2024, 3, 9), "9:00:00")]

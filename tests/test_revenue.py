@@ -142,3 +142,97 @@ def test_excluded_jobs_and_as_of(spark, small_revenue, data_dir):
     out = r.revenue_recognition(inputs.jtd_revenue(), dt.date(2023, 1, 1), [job])
     assert out.filter(F.col("job") == job).count() == 0
     assert out.filter(F.col("event_date") > dt.date(2023, 1, 1)).count() == 0
+
+
+EVENTS = ("job string, event_date date, event_type string, transaction_type string, "
+          "amount decimal(28,2), cost_rate decimal(9,6), time_stamp string, "
+          "entry_stamp timestamp_ntz, operator_stamp string")
+LAST = dt.datetime(9999, 12, 31, 23, 59, 59)
+
+
+def _contracts(spark):
+    half = Decimal("0.5")
+    return spark.createDataFrame([
+        ("A", D(2024, 1, 1), "Size", "Size", Decimal(1000), half, "01:00:00", None, None),
+        ("A", D(2024, 1, 1), "Contract Value", "Scheduled Value", Decimal(50), half, "02:00:00", None,
+         None),
+        ("A", D(2024, 1, 9), "Size", "Size", Decimal(400), half, "01:00:00", None, None),
+        ("A", D(2024, 2, 1), "Contract Value", "Scheduled Value", Decimal(-20), half, None, None,
+         None),
+        ("B", D(2024, 1, 5), "Contract Value", "Scheduled Value", Decimal(7), None, None, None,
+         None)], EVENTS)
+
+
+def test_contract_is_the_greatest_size_plus_all_scheduled_values(spark):
+    rows = r.contract_timeline(_contracts(spark)).collect()
+    got = sorted((x["job"], x["event_date"], str(x["time_stamp"]), x["contract_value"],
+                  x["estimated_cost"], x["valid_to"]) for x in rows)
+    minute = dt.timedelta(minutes=1)
+    assert got == [
+        ("A", D(2024, 1, 1), "01:00:00", 1000, 500, dt.datetime(2024, 1, 1) - minute),
+        ("A", D(2024, 1, 1), "02:00:00", 1050, 525, dt.datetime(2024, 1, 9) - minute),
+        ("A", D(2024, 1, 9), "01:00:00", 1050, 525, dt.datetime(2024, 2, 1) - minute),
+        ("A", D(2024, 2, 1), "None", 1030, 515, LAST),
+        ("B", D(2024, 1, 5), "None", 7, None, LAST)]
+
+
+def test_timeline_prices_costs_and_pairs_contracts_with_open_costs(spark):
+    costs = spark.createDataFrame([
+        (source, "A", kind, day, None, None, None, Decimal(amount),
+         dt.datetime.combine(day, dt.time()), LAST)
+        for source, kind, day, amount in (("ledger", "JC cost", D(2024, 1, 4), 10),
+                                          ("pending", "Pending AP", D(2023, 12, 1), 3))],
+        "source string, job string, type string, accounting_date date, time_stamp string, "
+        "entry_stamp timestamp_ntz, operator_stamp string, amount decimal(28,2), "
+        "valid_from timestamp_ntz, valid_to timestamp_ntz")
+    rows = r.event_timeline(costs, r.contract_timeline(_contracts(spark))).collect()
+    got = {(x["job"], x["event_date"], x["event_type"], x["cost_source"], x["cost_amount"],
+            x["contract_value"]) for x in rows}
+    assert len(rows) == 9 and got == {
+        # costs with the contract in force that day, if any
+        ("A", D(2024, 1, 4), "JC cost", "ledger", 10, 1050),
+        ("A", D(2023, 12, 1), "Pending AP", "pending", 3, None),
+        # contract events without cost, once for each source that has an open cost
+        ("A", D(2024, 1, 1), "Size", "pending", 0, 1000),
+        ("A", D(2024, 1, 1), "Contract Value", "pending", 0, 1050),
+        ("A", D(2024, 1, 9), "Size", "ledger", 0, 1050),
+        ("A", D(2024, 1, 9), "Size", "pending", 0, 1050),
+        ("A", D(2024, 2, 1), "Contract Value", "ledger", 0, 1030),
+        ("A", D(2024, 2, 1), "Contract Value", "pending", 0, 1030),
+    } | {x for x in got if x[0] == "B"}
+    assert {x[3] for x in got if x[0] == "B"} <= {None}
+
+
+def test_daily_timeline_sums_each_type_and_starts_from_the_first_value(spark):
+    rows = r.contract_timeline_daily(_contracts(spark).where("job = 'A'")).collect()
+    got = sorted((x["event_date"], x["event_type"], x["contract_value"], x["valid_to"]) for x in rows)
+    day = dt.timedelta(1)
+    # Size and contract events take the job's first value, 1000.
+    assert got == [
+        (D(2024, 1, 1), "Contract Value", 1000, dt.datetime(2024, 1, 9) - day),
+        (D(2024, 1, 1), "Size", 1000, dt.datetime(2024, 1, 1) - day),
+        (D(2024, 1, 9), "Size", 1000, dt.datetime(2024, 2, 1) - day),
+        (D(2024, 2, 1), "Contract Value", 1000, LAST)]
+
+
+def test_completion_inputs_take_the_override_in_force_and_drop_void_jobs(spark):
+    cumulative = spark.createDataFrame(
+        [(job, day, Decimal(cost), Decimal(100)) for job, day, cost in (
+            ("A", D(2024, 1, 1), 20), ("A", D(2024, 1, 5), 30), ("A", D(2024, 3, 1), 40),
+            ("V", D(2024, 1, 1), 1), ("N", D(2024, 1, 1), 1), ("gone", D(2024, 1, 1), 1))],
+        "job string, event_date date, jtd_cost decimal(28,2), estimated_cost decimal(28,2)")
+    overrides = spark.createDataFrame(
+        [("A", dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 20), Decimal("0.4"))],
+        "job string, valid_from timestamp_ntz, valid_to timestamp_ntz, override decimal(18,2)")
+    jobs = spark.createDataFrame(
+        [("A", "VOID check", "02", D(2024, 1, 1), D(2024, 2, 1)), ("V", "Roof VOID", "02", None, None),
+         ("N", None, "02", None, None)],
+        "job string, description string, job_type string, revised_comp_date date, "
+        "actual_complete_date date")
+    rows = r.completion_inputs(cumulative, overrides, jobs).collect()
+    assert sorted((x["job"], x["event_date"], x["percent_override"], x["percent_complete_actual"])
+                  for x in rows) == [("A", D(2024, 1, 1), None, 0.2),
+                                     ("A", D(2024, 1, 5), Decimal("0.40"), 0.3),
+                                     ("A", D(2024, 3, 1), None, 1.0)]
+    assert {(x["short_rule_date"], x["long_rule_date"]) for x in rows} == {
+        (D(2024, 1, 15), D(2024, 1, 22))}

@@ -1,18 +1,21 @@
 """Main text of web pages by the container paths that a host's pages agree on.
 
-Each page votes for the generalised tag-and-class path of the container that
-holds its article.  Votes are summed per host.  The path that won on a host can
-widen the cut of a page, so that a headline which is only a link stays with the
-article as on its sibling pages; it never leaves out text that the page's own
-container holds.
+A container's path is its chain of tags and names, numbers left out, so that
+the pages of a host share paths.  Each page scores its containers and votes for
+the path that holds its article; it also reports what stands in the others.
+Summed per host, the votes say which paths hold articles, which of those with
+a suspicious name are mere wrappers around one, and which hold text that stays
+the same while articles change.  A second pass extracts every page with its
+host's paths; a page that is alone on its host decides for itself.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,6 +27,8 @@ from tallyline.sources.staging import stage
 # Elements whose content is never text of the page.
 SILENT = frozenset("script style noscript template svg iframe object canvas head title "
                    "textarea select math".split())
+# Elements whose content has no markup.
+RAW = frozenset("script style textarea title".split())
 # Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that end a block of text before and after them.
@@ -31,227 +36,325 @@ BLOCKS = frozenset("address article aside blockquote body center dd details dial
                    "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li "
                    "main menu nav ol p pre section summary table tbody td tfoot th thead tr "
                    "ul".split())
-# Elements, and whole names in a class, id or role, of what surrounds an article.
+# Elements of what surrounds an article.
 ASIDE = frozenset("nav header footer aside form button menu dialog".split())
+# Names, in a class, id or role, of what surrounds an article: as a whole, or as one of the words.
 ASIDE_NAMES = re.compile(
-    r"(?:^|\s)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|"
-    r"contentinfo|cookies?|disqus|footer|header|menu|nav|navbar|navigation|newsletter|notice|"
-    r"popup|promo|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|"
-    r"toolbar|widget|site-(?:footer|header)|(?:main|site)-(?:menu|nav|navigation)|"
-    r"comments?-(?:area|list|section)|related-(?:articles|links|posts|stories)|"
-    r"(?:cookie|consent)-(?:banner|bar|notice|popup)|(?:share|sharing|social)-(?:buttons|icons|links)|"
-    r"(?:sidebar|widget)-area)(?:[_-]?\d+)?(?:$|\s)", re.I)
+    r"(?:^|\s)(?:complementary|contentinfo|header|site-header|notice)(?:[_-]?\d+)?(?:$|\s)|"
+    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|"
+    r"menu|nav|navbar|navigation|newsletter|popup|promo|related|replies|respond|share|sharing|"
+    r"sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s\d_-])", re.I)
 # Elements that mark the article itself.
 ARTICLES = frozenset(("article", "main"))
-# Elements that can hold an article.
+# Elements that can hold an article, and those that a host's pages can also rule out.
 CONTAINERS = frozenset("article main section div td body".split())
+REGIONS = CONTAINERS | frozenset("ul ol dl table form".split())
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<(?=/?[a-zA-Z])[^<]*$", re.S)
-_ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))",
+# On how many pages with different articles a host's paths are judged, and which share of a
+# path's pages must repeat its text.
+FEWEST_PAGES = 3
+REPEATED_SHARE = 0.8
+
+_NAME = re.compile(r"/?([a-zA-Z][^\s/>]*)")
+_TAG_END = re.compile(r">|=\s*[\"']")
+_ATTRIBUTE = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))",
                         re.I)
 _SPACE = re.compile(r"\s+")
 _NUMBERS = re.compile(r"\d+")
 
 
+def _tag_end(page: str, at: int) -> int:
+    """Where the tag that is open at ``at`` ends; quoted values can hold a '>'."""
+    while found := _TAG_END.search(page, at):
+        if found[0] == ">":
+            return found.start()
+        closing = page.find(found[0][-1], found.end())
+        if closing < 0:  # no such quote follows, so no later value is quoted this way either
+            return page.find(">", found.end())
+        at = closing + 1
+    return -1
+
+
 def _steps(page: str) -> Iterator[tuple[str, str, str]]:
-    """The page as ("text", text, ""), ("open", tag, attributes) and ("close", tag, "")."""
+    """The page as ("text", text, ""), ("open", tag, attributes) and ("close", tag, "").
+
+    Every character is passed once, however many tags or quotes stay open.
+    """
     at, end = 0, len(page)
     while at < end:
-        found = _TOKEN.search(page, at)
-        if not found:
-            yield "text", page[at:], ""
+        start = page.find("<", at)
+        if start < 0:
+            start = end
+        if start > at:
+            yield "text", page[at:start], ""
+        if start == end:
             return
-        if found.start() > at:
-            yield "text", page[at:found.start()], ""
-        at = found.end()
-        tag = (found[2] or "").lower()
-        if not tag:
+        name = _NAME.match(page, start + 1)
+        if name:
+            closing = _tag_end(page, name.end())
+        elif page.startswith("<!--", start):
+            closing = page.find("-->", start + 4)
+            closing += 2 if closing >= 0 else 0
+        elif page[start + 1:start + 2] in ("!", "?"):
+            closing = page.find(">", start)
+        else:
+            yield "text", "<", ""
+            at = start + 1
             continue
-        if found[1]:
+        if closing < 0:  # the last tag is cut off
+            return
+        at = closing + 1
+        if not name:
+            continue
+        tag = name[1].lower()
+        if page[start + 1] == "/":
             yield "close", tag, ""
             continue
-        yield "open", tag, found[3]
-        if tag in ("script", "style", "textarea", "title"):  # their content has no markup
-            closing = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
-            at = closing.end() if closing else end
+        yield "open", tag, page[name.end():closing]
+        if tag in RAW:
+            content = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
+            at = content.end() if content else end
             yield "close", tag, ""
 
 
-def _step_name(tag: str, attributes: str) -> str:
-    """Tag and classes with numbers left out, so that siblings share a path."""
-    for name, *values in _ATTRIBUTE.findall(attributes):
-        if name.lower() == "class":
-            words = sorted(set(_NUMBERS.sub("", "".join(values)).lower().split()))
-            return ".".join([tag, *words])
-    return tag
-
-
-@dataclass
-class _Aside:
-    """An element that its tag or a name sets apart from the article."""
-
-    around: int  # the next aside around it, -1 if there is none
-    named: bool  # by class, id or role, or a form: those can be wrapped around a whole page
-    in_article: bool
-    has_article: bool = False
-    size: int = 0  # characters outside links
+def _mark(value: str) -> int:
+    """A number that stands for a text."""
+    return int.from_bytes(hashlib.blake2b(value.encode("utf-8", "replace"), digest_size=7).digest())
 
 
-def _left_out(asides: list[_Aside], total: int, articles: set[str]) -> list[bool]:
-    """Which asides are no part of the text, given the article elements outside all asides.
+class Page:
+    """A page's containers as a tree, listed parents first, with the text blocks that they hold.
 
-    One that holds the page's only article, or most of its text, is a wrapper
-    with a misleading name.  Beside an article even a long one, such as a
-    discussion, stays out.
+    Each list has one item for each container: its ``parent``, its ``path``,
+    whether it is an ``aside`` by its tag or ``named`` like one, its characters
+    of text outside links (``size``), and ``texts``, a sum of marks of all its text.
     """
-    for aside in reversed(asides):
-        if aside.around >= 0:
-            asides[aside.around].size += aside.size
-            asides[aside.around].has_article |= aside.has_article
-    out: list[bool] = []
-    for aside in asides:
-        most = aside.named and 2 * aside.size > total and (
-            aside.in_article or "article" not in articles)
-        wrapper = most or aside.has_article and not articles
-        out.append(not wrapper or aside.around >= 0 and out[aside.around])
-    return out
-
-
-def read_blocks(page: str) -> list[tuple[str, str, int]]:
-    """Text blocks in page order: path of the nearest container, text, characters inside links.
-
-    Text inside menus, headers, footers, notices, adverts, forms, comments and
-    the like is left out, unless the element is a wrapper around the article.
-    White space inside a block becomes one space.
-    """
-    read: list[tuple[str, list[tuple[str, int, bool]]]] = []  # path; text, aside, in a link
-    asides: list[_Aside] = []
-    articles: set[str] = set()
-    open_: list[tuple[str, str, bool, int]] = []  # tag, path, silent, innermost aside
-    parts: list[tuple[str, int, bool]] = []
-    path, silent, within, links, total = "", False, -1, 0, 0
-
-    for kind, value, attributes in _steps(page):
-        if kind == "text":
-            if not silent:
-                parts.append((value, within, links > 0))
-                if not links:
-                    size = len(value.strip())
-                    total += size
-                    if within >= 0:
-                        asides[within].size += size
-            continue
-        if value in BLOCKS and parts:
-            read.append((path, parts))
-            parts = []
-        elif value == "br":
-            parts.append((" ", within, False))
-        if value in VOID:
-            continue
-        if kind == "open":
-            if value == "p" and open_ and open_[-1][0] == "p":
-                open_.pop()
-                path, silent, within = open_[-1][1:] if open_ else ("", False, -1)
-            named = value == "form" or value not in ("html", "body") and any(
-                ASIDE_NAMES.search("".join(values))
-                for _, *values in _ATTRIBUTE.findall(attributes))
-            silent = silent or value in SILENT
-            if named or value in ASIDE:
-                asides.append(_Aside(within, named, "/article" in path))
-                within = len(asides) - 1
-            if value in ARTICLES:
-                if within >= 0:
-                    asides[within].has_article = True
-                else:
-                    articles.add(value)
-            if value in CONTAINERS:
-                path = f"{path}/{_step_name(value, attributes)}"
-            links += value == "a"
-            open_.append((value, path, silent, within))
+
+    def __init__(self, page: str):
+        self.parent, self.path, self.depth, self.tag = [-1], [0], [0], [""]
+        self.aside, self.named = [False], [False]
+        self.blocks: list[tuple[int, list[tuple[str, int, bool]]]] = []
+        self._read(page)
+        count = len(self.parent)
+        self.size, self.texts, self.holds = [0] * count, [0] * count, [False] * count
+        self.longest = ""
+        for _, parts in self.blocks:
+            for text, node, linked in parts:
+                text = text.strip()
+                self.texts[node] += _mark(text) if text else 0
+                if not linked:
+                    self.size[node] += len(text)
+                    self.longest = max(self.longest, text, key=len)
+        self.holds = [tag in ARTICLES for tag in self.tag]
+        for node in range(count - 1, 0, -1):
+            above = self.parent[node]
+            self.size[above] += self.size[node]
+            self.texts[above] += self.texts[node]
+            self.holds[above] |= self.holds[node]
+
+    def _read(self, page: str) -> None:
+        open_: list[tuple[str, int, bool]] = []  # tag, container, silent
+        count: Counter = Counter()
+        parts: list[tuple[str, int, bool]] = []
+        node, silent = 0, False
+        steps = {}
+        for kind, value, attributes in _steps(page):
+            if kind == "text":
+                if not silent:
+                    parts.append((value, node, count["a"] > 0))
+                continue
+            if value in BLOCKS and parts:
+                self.blocks.append((node, parts))
+                parts = []
+            elif value == "br":
+                parts.append((" ", node, False))
+            if value in VOID:
+                continue
+            if kind == "open":
+                if value == "p" and open_ and open_[-1][0] == "p":
+                    open_.pop()
+                    count["p"] -= 1
+                silent = silent or value in SILENT
+                if value in BLOCKS:
+                    names = " ".join("".join(x) for x in _ATTRIBUTE.findall(attributes))
+                    named = value == "form" or value not in ("html", "body") and bool(
+                        ASIDE_NAMES.search(names))
+                    if named or value in ASIDE or value in REGIONS:
+                        step = " ".join([value, *sorted(set(
+                            _NUMBERS.sub("", names).lower().split()))])
+                        known = self.path[node], step
+                        if known not in steps:
+                            steps[known] = _mark(f"{known[0]} {step}")
+                        self.parent.append(node)
+                        self.path.append(steps[known])
+                        self.depth.append(self.depth[node] + 1)
+                        self.tag.append(value)
+                        self.aside.append(value in ASIDE)
+                        self.named.append(named)
+                        node = len(self.parent) - 1
+                open_.append((value, node, silent))
+                count[value] += 1
+            elif count[value]:
+                while True:
+                    tag, *_ = open_.pop()
+                    count[tag] -= 1
+                    if tag == value:
+                        break
+                node, silent = open_[-1][1:] if open_ else (0, False)
+        self.blocks.append((node, parts))
+
+    def left_out(self, host: dict[int, bool]) -> list[bool]:
+        """Which containers are no part of the article.
+
+        ``host`` has the paths that the host's pages have judged.  For others a
+        container with a telling name is out unless it is a wrapper: it holds
+        the page's only article or, where no article is marked outside, most of its text.
+        """
+        around = [False] * len(self.parent)  # in something named or tagged as an aside
+        inside = [False] * len(self.parent)  # in an article
+        articles = set()
+        for node in range(1, len(self.parent)):
+            above = self.parent[node]
+            around[node] = around[above] or self.aside[node] or self.named[node]
+            inside[node] = inside[above] or self.tag[above] == "article"
+            if self.tag[node] in ARTICLES and not around[node]:
+                articles.add(self.tag[node])
+        out = [False] * len(self.parent)
+        for node in range(1, len(self.parent)):
+            mine = host.get(self.path[node])
+            if mine is None and (self.aside[node] or self.named[node]):
+                most = self.named[node] and 2 * self.size[node] > self.size[0] and (
+                    inside[node] or "article" not in articles)
+                mine = not (most or self.holds[node] and not articles)
+            out[node] = out[self.parent[node]] or bool(mine)
+        return out
+
+    def text_blocks(self, host: dict[int, bool]) -> list[tuple[int, str, int]]:
+        """Container, text and characters inside links of every block that belongs to the article."""
+        out, found = self.left_out(host), []
+        for node, parts in self.blocks:
+            kept = [(text, linked) for text, at, linked in parts if not out[at]]
+            text = _SPACE.sub(" ", html.unescape("".join(text for text, _ in kept))).strip()
+            if text:
+                found.append((node, text, min(len(text), sum(
+                    len(text) for text, linked in kept if linked))))
+        return found
+
+    def article(self, blocks: list[tuple[int, str, int]]) -> tuple[int, float]:
+        """A container of the path that holds the article, and the text outside links in it.
+
+        If article or main elements hold nearly all of the text, it is the
+        outermost of them.  Otherwise it is the deepest path around all blocks
+        that are not mostly links, so that no headline or lead is left outside.
+        """
+        scores, prose = [0.0] * len(self.parent), [0] * len(self.parent)
+        any_prose = any(len(text) > 2 * linked for _, text, linked in blocks)
+        for node, text, linked in blocks:
+            scores[node] += len(text) - 2 * linked
+            prose[node] += len(text) > 2 * linked or not any_prose
+        score_of, prose_of = defaultdict(float), Counter()
+        for node in range(len(self.parent) - 1, -1, -1):
+            score_of[self.path[node]] += scores[node]
+            prose_of[self.path[node]] += prose[node]
+            if node:
+                scores[self.parent[node]] += scores[node]
+                prose[self.parent[node]] += prose[node]
+        nodes = range(len(self.parent))
+        marked = [node for node in nodes if self.tag[node] in ARTICLES
+                  and score_of[self.path[node]] >= 0.9 * scores[0] > 0]
+        if marked:
+            best = min(marked, key=lambda node: (self.depth[node], -score_of[self.path[node]], node))
         else:
-            for depth in range(len(open_) - 1, -1, -1):
-                if open_[depth][0] == value:
-                    links -= sum(tag == "a" for tag, *_ in open_[depth:])
-                    del open_[depth:]
-                    break
-            path, silent, within = open_[-1][1:] if open_ else ("", False, -1)
-    read.append((path, parts))
-
-    out = _left_out(asides, total, articles)
-    blocks = []
-    for path, parts in read:
-        kept = [(text, linked) for text, aside, linked in parts if aside < 0 or not out[aside]]
-        text = _SPACE.sub(" ", html.unescape("".join(text for text, _ in kept))).strip()
-        if text:
-            blocks.append((path, text, min(len(text), sum(
-                len(text) for text, linked in kept if linked))))
-    return blocks
-
-
-def vote(blocks: list[tuple[str, str, int]]) -> tuple[str, float]:
-    """The container of a page's article and its score, the text outside links in it.
-
-    If an article or main element holds nearly all of the text, the outermost
-    one is the container.  Otherwise it is the smallest that holds all blocks
-    which are not mostly links, so that no headline or lead is left outside.
-    """
-    scores: dict[str, float] = {}
-    for path, text, linked in blocks:
-        steps = path.split("/")
-        for depth in range(2, len(steps) + 1):
-            inner = "/".join(steps[:depth])
-            scores[inner] = scores.get(inner, 0.0) + len(text) - 2 * linked
-    most = max(scores.values(), default=0.0)
-    marked = [path for path, score in scores.items()
-              if score >= 0.9 * most > 0 and _is_article(path)]
-    if marked:
-        path = min(marked, key=lambda path: (path.count("/"), -scores[path], path))
-    else:
-        prose = [path for path, text, linked in blocks if len(text) > 2 * linked]
-        path = _common(prose or [path for path, _, _ in blocks])
-    return path, max(scores.get(path, 0.0), 0.0)
-
-
-def _is_article(path: str) -> bool:
-    """Whether the last step of a path is an article or main element."""
-    return path.rpartition("/")[2].partition(".")[0] in ARTICLES
-
-
-def _common(paths: list[str]) -> str:
-    """The innermost container around all paths."""
-    if not paths:
-        return ""
-    steps = [path.split("/") for path in paths]
-    first, last = min(steps), max(steps)
-    same = 0
-    while same < min(len(first), len(last)) and first[same] == last[same]:
-        same += 1
-    return "/".join(first[:same])
-
-
-def _within(path: str, container: str) -> bool:
-    return path == container or path.startswith(container + "/")
+            best = max((node for node in nodes if self.tag[node] in CONTAINERS | {""}
+                        and prose_of[self.path[node]] == prose[0]),
+                       key=lambda node: (self.depth[node], -node))
+        return best, max(score_of[self.path[best]], 0.0)
+
+    def extract(self, host: dict[int, bool], winner: int | None) -> str:
+        """The article's blocks, one to a line; the host's winning path can widen the cut."""
+        blocks = self.text_blocks(host)
+        if not blocks:
+            return ""
+        best, _ = self.article(blocks)
+        chosen, node = self.path[best], best
+        while self.tag[best] not in ARTICLES and node > 0:
+            if self.path[node] == winner:
+                chosen = winner
+            node = self.parent[node]
+        inside = [False] * len(self.parent)
+        for node in range(len(self.parent)):
+            inside[node] = self.path[node] == chosen or node > 0 and inside[self.parent[node]]
+        return "\n".join(text for node, text, _ in blocks if inside[node])
+
+
+VOTES = ("host string, path bigint, texts bigint, article bigint, named boolean, holds boolean, "
+         "score double")
 
 
 def _votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each page and path what stands there, and the score of the path that holds the article.
+
+    The longest text of a page stands for its article.
+    """
+    columns = [column.split()[0] for column in VOTES.split(", ")]
     for batch in batches:
         for start in range(0, len(batch), 500):
-            part = batch.iloc[start:start + 500]
-            votes = [vote(read_blocks(page)) for page in part["page"]]
-            yield pd.DataFrame({"host": part["host"].array, "path": [path for path, _ in votes],
-                                "score": [score for _, score in votes]})
-
-
-def _extract(pages: pd.Series, winners: pd.Series) -> pd.Series:
-    def one(page: str, winner: str | None) -> str:
-        blocks = read_blocks(page)
-        container, _ = vote(blocks)
-        if winner and _within(container, winner) and not _is_article(container):
-            container = winner
-        return "\n".join(text for path, text, _ in blocks if _within(path, container))
-    return pd.Series([one(*row) for row in zip(pages, winners)], dtype=object)
+            rows = []
+            for host, source in zip(*[batch[name].iloc[start:start + 500]
+                                      for name in ("host", "page")]):
+                page = Page(source)
+                blocks, out = page.text_blocks({}), page.left_out({})
+                best, score = page.article(blocks) if blocks else (0, 0.0)
+                article = _mark(page.longest)
+                seen = {}
+                for node in range(1, len(page.parent)):
+                    if page.texts[node] and page.tag[node] in REGIONS and not page.aside[node]:
+                        holds = (not out[node]) if page.named[node] else (
+                            page.holds[node] or 2 * page.size[node] > page.size[0])
+                        seen[page.path[node]] = [
+                            host, page.path[node], page.texts[node] % (1 << 62), article,
+                            page.named[node], holds, 0.0]
+                if page.path[best] in seen:
+                    seen[page.path[best]][-1] = score
+                rows += seen.values()
+            yield pd.DataFrame(rows, columns=columns)
+
+
+def host_paths(pages: DataFrame) -> DataFrame:
+    """``winner``, ``dropped`` and ``kept`` paths for every host of ``pages`` (host, page).
+
+    Paths are judged that stand on at least three pages with different
+    articles.  Those that do not hold the article on most of them are dropped
+    if they are named like an aside, or if their text stays the same while the
+    articles change.  Named ones that hold it are kept.
+    """
+    seen = (pages.mapInPandas(_votes, VOTES).groupBy("host", "path", "texts", "article").agg(
+        F.max("named").alias("named"), F.avg(F.col("holds").cast("int")).alias("holds"),
+        F.sum("score").alias("score")))
+    texts = seen.groupBy("host", "path", "texts").agg(
+        F.count(F.lit(1)).alias("pages"), F.max("named").alias("named"),
+        F.sum("holds").alias("holds"), F.sum("score").alias("score"))
+    paths = texts.groupBy("host", "path").agg(
+        F.sum("pages").alias("pages"), F.max("named").alias("named"), F.sum("holds").alias("holds"),
+        F.sum(F.when(F.col("pages") >= FEWEST_PAGES, F.col("pages")).otherwise(0)).alias("repeated"),
+        F.sum("score").alias("score"))
+    known = F.col("pages") >= FEWEST_PAGES
+    article = 2 * F.col("holds") >= F.col("pages")
+    fixed = F.col("repeated") >= REPEATED_SHARE * F.col("pages")
+    return paths.groupBy("host").agg(
+        F.max(F.when(F.col("score") > 0, F.struct("score", "path")))["path"].alias("winner"),
+        F.collect_list(F.when(known & ~article & (F.col("named") | fixed), F.col("path")))
+        .alias("dropped"),
+        F.collect_list(F.when(known & article & F.col("named"), F.col("path"))).alias("kept"))
+
+
+def _extract(pages: pd.Series, winners: pd.Series, dropped: pd.Series,
+             kept: pd.Series) -> pd.Series:
+    def one(page: str, winner: float | None, dropped, kept) -> str:
+        host = {int(path): True for path in (() if dropped is None else dropped)}
+        host |= {int(path): False for path in (() if kept is None else kept)}
+        return Page(page).extract(host, None if winner is None else int(winner))
+    return pd.Series([one(*row) for row in zip(pages, winners, dropped, kept)], dtype=object)
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
@@ -267,12 +370,10 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     host = F.lower(F.regexp_extract(text_or_empty(url_column), r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1))
     source = pages.select(F.col(id_column), F.col(url_column), host.alias("host"),
                           text_or_empty(html_column).alias("page"))
-    votes = source.select("host", "page").mapInPandas(
-        _votes, "host string, path string, score double")
-    tally = votes.where("path <> ''").groupBy("host", "path").agg(F.sum("score").alias("score"))
-    winners = stage(tally.groupBy("host").agg(
-        F.max(F.struct("score", "path")).alias("best")).select("host", "best.path"), "host_paths")
+    judged = stage(host_paths(source.select("host", "page")), "host_paths")
+    # As text, since a missing number would turn the others into rounded ones.
+    winner = F.col("winner").cast("string")
     extract = F.pandas_udf(_extract, "string")
-    return (source.join(winners, "host", "left")
-            .select(id_column, url_column, extract("page", "path").alias("text"))
+    return (source.join(judged, "host", "left")
+            .select(id_column, url_column, extract("page", winner, "dropped", "kept").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))

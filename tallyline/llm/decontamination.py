@@ -1,10 +1,12 @@
 """Benchmark decontamination with a BM25 index of test items.
 
 Test items are few and documents are many, so the items are indexed and every
-passage of every document is a query.  Postings carry block maxima: a passage
-whose best possible score stays below the threshold is never scored.  What is
-retrieved is verified: the document must repeat the item's question and its
-answer word by word.
+passage of every document is a query.  A word's postings list the items that
+hold it, in blocks with the largest score of each.  A search moves from pivot to
+pivot: to the next block in which the passage's words could together reach the
+threshold.  Blocks between are skipped, and only a pivot's postings are added up.
+What is retrieved is verified: the document must repeat the item's question and
+its answer word by word.
 """
 
 from __future__ import annotations
@@ -43,24 +45,24 @@ def runs(words: list[bytes], size: int) -> set[tuple[bytes, ...]]:
 
 
 class ItemIndex:
-    """BM25 postings of test items, kept by blocks of items with each term's largest score.
+    """Inverted BM25 lists of test items, cut into blocks with each word's largest score.
 
     Scores are shares of what an item scores when a passage holds all of it, so
-    one threshold suits long and short items.
+    one threshold suits long and short items.  Items of fewer than
+    ``fewest_words`` are left out, as any text may hold them by chance.
     """
 
-    def __init__(self, items: list[tuple[int, str]], blocks: int = 64):
+    def __init__(self, items: list[tuple[int, str]], blocks: int = 64, fewest_words: int = 5):
         split = [(item_id, split_words(text)) for item_id, text in items]
-        self.items = [(item_id, words) for item_id, words in split if words]
+        self.items = [(item_id, words) for item_id, words in split if len(words) >= fewest_words]
         counts = [Counter(words) for _, words in self.items]
         holders = Counter(word for count in counts for word in count)
         self.vocabulary = {word: k for k, word in enumerate(holders)}
         mean = sum(len(words) for _, words in self.items) / max(1, len(self.items))
         per_block = max(1, -(-len(self.items) // blocks))
-        self.blocks = [range(at, min(at + per_block, len(self.items)))
-                       for at in range(0, len(self.items), per_block)]
-        self.postings = []
-        self.most = np.zeros((len(holders), max(1, len(self.blocks))), np.float32)
+        self.starts = np.arange(0, len(self.items) + per_block, per_block)  # of the blocks
+        self.most = np.zeros((len(holders), max(1, len(self.starts) - 1)), np.float32)
+        lists = []
         for number, count in enumerate(counts):
             terms = np.array([self.vocabulary[word] for word in count])
             times = np.array(list(count.values()), float)
@@ -69,30 +71,31 @@ class ItemIndex:
             length = len(self.items[number][1]) / mean
             scores = rarity * times * (K1 + 1) / (times + K1 * (1 - B + B * length))
             scores /= scores.sum()
-            self.postings.append((terms, scores))
+            lists.append((terms, np.full(len(terms), number), scores))
             block = number // per_block
             self.most[terms, block] = np.maximum(self.most[terms, block], scores)
-        self.highest = self.most.max(axis=1)
+        terms, self.held_by, self.scores = (
+            np.concatenate(column) for column in zip(*lists)) if lists else np.empty((3, 0))
+        order = np.lexsort((self.held_by, terms))
+        terms, self.held_by, self.scores = terms[order], self.held_by[order], self.scores[order]
+        # Where each word's postings of each block begin, and where its last ones end.
+        self.cuts = np.searchsorted(terms * len(self.starts) + self.held_by // per_block, np.arange(
+            len(holders))[:, None] * len(self.starts) + np.arange(len(self.starts)))
+        self.highest = self.most.max(axis=1) if len(holders) else np.zeros(1, np.float32)
         self.parts = [tuple(runs(part, 5) for part in question_and_answer(words))
                       for _, words in self.items]
 
     def search(self, terms: np.ndarray, share: float) -> list[int]:
-        """Items of which the passage's distinct ``terms`` reach ``share`` of the full score.
-
-        The block maxima bound what any item of a block can score; blocks whose
-        bound stays below the threshold are skipped whole.
-        """
-        bounds = self.most[terms].sum(axis=0)
+        """Items of which the passage's distinct ``terms`` reach ``share`` of the full score."""
         found = []
-        here = None
-        for block in np.flatnonzero(bounds >= share * 0.9999):
-            if here is None:
-                here = np.zeros(len(self.most), bool)
-                here[terms] = True
-            for number in self.blocks[block]:
-                held, scores = self.postings[number]
-                if scores[here[held]].sum() >= share:
-                    found.append(number)
+        for pivot in np.flatnonzero(self.most[terms].sum(axis=0) >= share * 0.9999).tolist():
+            begin, end = self.cuts[terms, pivot], self.cuts[terms, pivot + 1]
+            count = end - begin
+            postings = np.arange(count.sum()) + np.repeat(begin - np.cumsum(count) + count, count)
+            first = self.starts[pivot]
+            sums = np.bincount((self.held_by[postings] - first).astype(np.int64),
+                               self.scores[postings])
+            found += (first + np.flatnonzero(sums >= share * (1 - 1e-9))).tolist()
         return found
 
 
@@ -176,7 +179,8 @@ def contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
     and its answer.  Returns the id column, the item's id and the shares
     ``question`` and ``answer``.
 
-    NULL and empty documents or items match nothing.  Repeated documents each
+    NULL and empty documents or items match nothing, nor do items of fewer than
+    five words, which any text may hold.  Repeated documents each
     give their pairs.  Empty tables give an empty result; other columns are
     ignored.
     """

@@ -19,6 +19,8 @@ from tallyline.sources.staging import stage
 def _name_units(units: DataFrame, keys: list[str], keep: list[str], salts: int) -> DataFrame:
     """One integer per distinct value of ``keys``: the number of its first unit.
 
+    ``units`` comes straight from a table, so a task that runs again numbers
+    its rows as before.
     Sorting happens within (value, salt), so a value that fills a third of all
     units is spread over ``salts`` tasks; the few survivors of each salt are
     then sorted once more without it.
@@ -79,7 +81,7 @@ def find_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
                       F.max(F.when(F.col("position") % 2 == 1, F.col("name"))).alias("right"),
                       F.ceil(F.first("units") / 2).cast("int").alias("units"))
                  .withColumnRenamed("half", "position"))
-        level = _name_units(pairs, ["left", "right"], ["row", "units", "position"], salts)
+        level = _name_units(stage(pairs, "pairs"), ["left", "right"], ["row", "units", "position"], salts)
         depth += 1
 
     whole = first.where("position = 0").select("row", "id", "chars", "digest", "units", "name")

@@ -148,14 +148,15 @@ def _scored(model: FactorisationMachine):
 
 def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
                   text_column: str = "text", length_column: str = "n_chars",
-                  label_column: str = "quality", most_examples: int = 20_000) -> DataFrame:
-    """``docs`` with ``quality_score``, the probability that a text is of good quality.
+                  label_column: str = "quality", most_examples: int = 20_000,
+                  score_column: str = "quality_score") -> DataFrame:
+    """``docs`` with ``score_column``, the probability that a text is of good quality.
 
     The machine learns from at most ``most_examples`` labelled rows outside the
     held-out fold.  Inputs of a score are the text and the declared length (the
     text's own where it is NULL or absent).  NULL counts as an empty text, which
     has a score like any other.  Without labels every score is 0.5.  Rows, their
-    order of columns and repeats stay as they are.
+    order of columns and repeats stay as they are, but for a column named ``score_column``.
     """
     if length_column in docs.columns:
         declared = F.col(length_column).cast("double")
@@ -169,7 +170,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     model = train([np.asarray(slots, np.int32) for slots in rows["slots"]],
                   rows["label"].to_numpy(float))
     score = F.pandas_udf(_scored(model), "double")
-    return docs.withColumn("quality_score", score(F.col(text_column).cast("string"), declared))
+    return docs.withColumn(score_column, score(F.col(text_column).cast("string"), declared))
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",

@@ -146,6 +146,14 @@ def word_encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
+def check_tokenizer(definition: str) -> None:
+    """Raise an error for a tokenizer whose ids for a text are not those of its words in turn."""
+    encoder = word_encoder(definition)
+    for text in ("the quick brown fox", "Two  lines,\nand\ttabs. ", " 12 Été 34"):
+        if encoder._ids(text) != b"".join(encoder[word] for word in text.split()):
+            raise ValueError("the tokenizer joins words with the white space around them")
+
+
 def _by_size(batch: pa.RecordBatch, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in parts of about ``most_bytes`` of text, or one text where that is longer."""
     sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64)
@@ -179,13 +187,14 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
     its shard; shards follow each other in id order.  NULL and empty texts hold
     the end id alone, rows without an id come first, and repeated rows are
     written as often as they occur.  The driver reads the tokenizer's definition
-    and sends it to the tasks.
+    and sends it to the tasks; one that treats white space as part of words is refused.
     """
     kind = docs.schema[id_column].dataType.simpleString()
     ordered = (docs.select(F.col(id_column).alias("id"),
                            F.col(text_column).cast("string").alias("text"))
                .repartitionByRange("id").sortWithinPartitions("id", "text"))
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    check_tokenizer(definition)
     encoded = ordered.mapInArrow(_encoded(definition, end_id), (
         f"id {kind}, shard int, first long, n_tokens long, tokens array<int>"))
     encoded.withColumnRenamed("id", id_column).write.options(**WRITE_OPTIONS).parquet(path)

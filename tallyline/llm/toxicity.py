@@ -47,12 +47,22 @@ def word_terms(text: str | None) -> set[str]:
                          for size in PREFIXES)) - {""}
 
 
+class Addressed(dict):
+    """Remembers for each written word whether it is in the second person."""
+
+    def __missing__(self, word: str) -> bool:
+        if len(self) > 400_000:
+            self.clear()
+        self[word] = found = plain_word(word) in SECOND_PERSON
+        return found
+
+
 class Lexicon(dict):
     """Remembers for each written word how strongly it marks toxic text; 0 if not at all."""
 
     def __init__(self, strengths: dict[str, float], most: int = 400_000):
         super().__init__()
-        self.strengths, self.most = strengths, most
+        self.strengths, self.most, self.addressed = strengths, most, Addressed()
 
     def __missing__(self, word: str) -> float:
         plain = plain_word(word)
@@ -75,8 +85,8 @@ def dense_features(text: str | None, lexicon: Lexicon) -> list[float]:
     hits = np.flatnonzero(marks)
     nearest = 0.0
     if len(hits):
-        around = np.unique((hits[:, None] + np.arange(-8, 9)).clip(0, len(words) - 1))
-        you = around[[plain_word(words[k]) in SECOND_PERSON for k in around.tolist()]]
+        you = np.flatnonzero(np.fromiter(map(lexicon.addressed.__getitem__, words), bool,
+                                         len(words)))
         if len(you):
             after = np.searchsorted(hits, you)
             gaps = np.minimum(np.abs(hits[np.minimum(after, len(hits) - 1)] - you),
@@ -102,12 +112,12 @@ def _terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"term": terms, "label": np.full(len(terms), label, np.int32)})
 
 
-def learn_lexicon(learned: DataFrame, most_terms: int = 2_000) -> dict[str, float]:
+def learn_lexicon(learned: DataFrame) -> dict[str, float]:
     """Strengths of the terms that occur in toxic examples beyond chance.
 
     A term stays if the likelihood ratio of its counts against the general
     share of toxic examples exceeds what the best of so many terms would reach
-    by chance.  At most ``most_terms``, the clearest, are kept.
+    by chance.  The examples are bounded in number, and with them the terms.
     """
     toxic, total = learned.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("label")).first()
     strengths = dict.fromkeys(INSULTS, 1.0)
@@ -124,7 +134,6 @@ def learn_lexicon(learned: DataFrame, most_terms: int = 2_000) -> dict[str, floa
     chance = float(np.log(max(2, counts.count()))) + 2
     found = (counts.where((F.col("toxic") > 2) & (rate > share)).withColumn("ratio", ratio)
              .where((F.col("ratio") > chance) & (rate > 0.5))
-             .orderBy(F.desc("ratio"), "term").limit(most_terms)
              .select("term", rate.alias("rate")).collect())
     return strengths | {row["term"]: row["rate"] for row in found}
 
@@ -138,16 +147,18 @@ def _measured(strengths: dict[str, float]):
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
                    text_column: str = "text", label_column: str = "toxic",
-                   most_examples: int = 20_000) -> DataFrame:
-    """``docs`` with ``toxicity_score``, the probability that a text is toxic.
+                   most_examples: int = 20_000,
+                   score_column: str = "toxicity_score") -> DataFrame:
+    """``docs`` with ``score_column``, the probability that a text is toxic.
 
     Lexicon, trees and calibration learn from at most ``most_examples`` labelled
     rows outside the held-out fold; a quarter of them, which the trees don't
     see, calibrates.  The text is the only input of a score.  NULL counts as an
     empty text, which has a score like any other.  Where the examples lack a
     class, the score is 1 for texts with a listed insult and 0 for others.
-    Rows, columns and repeats stay as they are.
+    Rows, columns and repeats stay as they are, but for a column named ``score_column``.
     """
+    docs = docs.drop(score_column)
     inputs = docs.select(F.col(id_column).alias("id"), F.coalesce(
         F.col(text_column).cast("string"), F.lit("")).alias("text"))
     learned = stage(examples(inputs, labels.withColumnRenamed(id_column, "id"), label_column, "id",
@@ -161,7 +172,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
         "label", "calibrate", array_to_vector("values").alias("features"))
     kinds = {(row[0], row[1]) for row in table.groupBy("calibrate", "label").count().collect()}
     if len(kinds) < 4:
-        return docs.withColumn("toxicity_score", F.when(
+        return docs.withColumn(score_column, F.when(
             vector_to_array(vector)[1] > 0, F.lit(1.0)).otherwise(0.0))
     trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.2, seed=5, maxBins=64).fit(
         table.where("not calibrate"))
@@ -177,13 +188,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     columns = [F.struct(*docs.columns).alias("row"), vector.alias("features")]
     scored = trees.transform(docs.select(*columns)).select("row", margin.alias("margin"))
     return scored.select("row.*", F.pandas_udf(calibrated, "double")("margin")
-                         .alias("toxicity_score"))
+                         .alias(score_column))
 
 
 def classify_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
-                      threshold: float = 0.5, **options) -> DataFrame:
+                      text_column: str = "text", threshold: float = 0.5, **options) -> DataFrame:
     """The id column, ``held_out``, ``score`` and ``predicted`` (1 from ``threshold`` on)."""
-    scored = score_toxicity(docs, labels, id_column, **options)
+    scored = score_toxicity(docs.select(id_column, text_column), labels, id_column, text_column,
+                            **options)
     return scored.select(
         id_column, is_held_out(id_column).alias("held_out"),
         F.col("toxicity_score").alias("score"),

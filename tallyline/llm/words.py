@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLANKS = (" ", "\t", "\n", "\x0b", "\x0c", "\r")
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def free_name(df: DataFrame, wanted: str) -> str:
+    """``wanted``, or the same with underscores behind it where ``df`` has such a column."""
+    taken = {name.lower() for name in df.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def text_or_empty(column: str) -> Column:
     """The column as text, with NULL read as an empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

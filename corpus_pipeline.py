@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm import decontamination, mixing, near_dedup, quality, token_files
+from tallyline.llm.words import free_name
 from tallyline.sources.staging import stage
 from tallyline.sources.tables import table_path
 from tallyline.streaming.storage import work_folder
@@ -24,8 +25,9 @@ QUALITY_THRESHOLD = 0.3
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose quality score is below the threshold."""
     labels = spark.read.parquet(table_path(root, "labels"))
-    return (quality.score_quality(docs, labels)
-            .where(F.col("quality_score") >= QUALITY_THRESHOLD).select(*docs.columns))
+    score = free_name(docs, "quality_score")
+    return (quality.score_quality(docs, labels, score_column=score)
+            .where(F.col(score) >= QUALITY_THRESHOLD).select(*docs.columns))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -328,12 +328,28 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     A shard of more than ``most_together`` different blocks is sorted in parts
     whose strings are then compared by digest.  Anchors that a sample of the
     texts shows to be very common are spread over ``salts`` groups beforehand;
-    the sample decides where blocks meet, never what repeats.
+    the sample decides where blocks meet, never what repeats.  Texts with very
+    many copies are spread likewise.
     """
     text = text_or_empty(text_column)
     key = F.coalesce(F.unhex(F.substring(F.sha2(text, 256), 1, 2 * DIGEST_BYTES)), F.lit(b""))
     texts = docs.select(F.col(id_column).alias("id"), text.alias("text"), key.alias("key"),
                         F.xxhash64(id_column).alias("owner"))
+    # Texts with very many copies, which joins by key would send to one task.
+    copied = stage(texts.groupBy("key").count().where(F.col("count") > most_together)
+                   .orderBy(F.desc("count")).limit(10_000).select("key", F.lit(True).alias("copied")),
+                   "copied_texts")
+    spread = texts.join(F.broadcast(copied), "key", "left").select(
+        "id", "text", "key", "owner",
+        F.when(F.col("copied"), F.pmod("owner", F.lit(salts)).cast("int")).otherwise(0).alias("place"))
+
+    def everywhere(found: DataFrame) -> DataFrame:
+        """Rows by key, once for each place that the key's texts are spread over."""
+        places = F.when(F.col("copied"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
+            F.array(F.lit(0)))
+        return found.join(F.broadcast(copied), "key", "left").withColumn(
+            "place", F.explode(places)).drop("copied")
+
     cut = _cut_texts(length, gram)
     common = (texts.sample(1 / salts, seed=1).select("key", "owner", "text")
               .mapInArrow(cut, BLOCKS).where("name IS NOT NULL").groupBy("anchor")
@@ -368,8 +384,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     listed = judged.where("compared").groupBy("key").agg(F.collect_list(F.struct(
         "anchor", "salt", "part", "split", "repeated", "lead", "start", "stop", "owner"))
         .alias("blocks"))
-    # Both joins take the same columns of ``texts``, so its shuffle is done once.
-    strings = (texts.join(listed, "key").select("id", "key", "owner", "text", "blocks")
+    # Both joins take the same columns of ``spread``, so its shuffle is done once.
+    strings = (spread.join(everywhere(listed), ["key", "place"]).select("id", "key", "owner", "text", "blocks")
                .mapInArrow(_take_blocks(length),
                            "anchor bigint, salt int, part int, split boolean, repeated boolean, "
                            "lead int, key binary, start int, bytes binary")
@@ -385,7 +401,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spans = whole.unionByName(equal).distinct().groupBy("key").agg(
         F.collect_list(F.struct("start", "stop")).alias("spans"))
     id_type = docs.schema[id_column].dataType.simpleString()
-    return (texts.join(spans, "key", "left").select("id", "owner", "text", "spans")
+    return (spread.join(everywhere(spans), ["key", "place"], "left")
+            .select("id", "owner", "text", "spans")
             .mapInArrow(_remove_spans, f"id {id_type}, n_bytes bigint, kept binary, "
                         "removed array<struct<start:int,stop:int>>")
             .withColumnRenamed("id", id_column))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.llm import (
@@ -82,9 +82,9 @@ def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
     """The cluster of every embedding, with the squared distances of its cluster and of all."""
     found = centroids.cluster_vectors(_table(spark, root, "embeddings"))
-    one_each = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
-    total = one_each.agg(F.sum("cluster_inertia").alias("inertia"))
-    return (found.join(F.broadcast(one_each), "cluster").join(F.broadcast(total))
+    one_each = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).withColumn(
+        "inertia", F.sum("cluster_inertia").over(Window.partitionBy()))  # a row for each cluster
+    return (found.join(F.broadcast(one_each), "cluster")
             .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
                     F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")))
 

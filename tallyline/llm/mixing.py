@@ -180,7 +180,7 @@ def mix_words(docs: DataFrame, id_column: str = "doc_id", text_column: str = "te
     slots = (spark.createDataFrame(_shard_draws(draws, shard_blocks, seed), (
         "shard long, source_rank int, first long, count long, draws long, last long, "
         "blocks long, seed long"))
-        .repartition(max(1, min(200, len(draws)))).mapInPandas(
+        .repartition("shard", "source_rank").mapInPandas(
         _slots, "source_rank int, block long, pass long, shard long, words long"))
     pieces = placed.select(
         "id", "copy_no", "source_rank", "start", "size", F.explode(F.sequence(

@@ -201,11 +201,3 @@ def day_intervals(df: DataFrame, keys: Sequence[str], day: str, order: Sequence[
     the next rows have no date), and the key's last row gets the open end.
     """
     return ordered_scan(df, keys, day, order, intervals=(start_name, end_name, gap_minutes))
-
-
-def key_summary(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
-    """Whole-key aggregates joined back to every row (grouped, then joined, not a window)."""
-    tags = {k: f"__k_{k}" for k in keys}
-    summary = df.groupBy(*[F.col(k).alias(t) for k, t in tags.items()]).agg(*aggs)
-    cond = [F.col(k).eqNullSafe(F.col(t)) for k, t in tags.items()]
-    return df.join(summary, cond, "left").drop(*tags.values())

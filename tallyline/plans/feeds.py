@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.operators.hierarchy import hierarchy
-from tallyline.operators.snapshots import live_rows
+from tallyline.operators.snapshots import latest_dated_file, live_rows
 from tallyline.plans.payroll import payroll_costing
+from tallyline.plans.quality import entitled_rows
 from tallyline.sources.sinks import publish
 from tallyline.sources.tables import read_table
 
@@ -274,11 +275,8 @@ FROM f QUALIFY modified_at = max(modified_at) OVER (PARTITION BY staff.associate
 
 def _newest_sheets(lines: DataFrame) -> DataFrame:
     """Lines of the files that share the latest date on which a file names a job."""
-    date = F.regexp_extract("file_name", r"^(\d{4}-\d{2}-\d{2})", 1)
-    dated = lines.withColumn("sheet_date", date).where("sheet_date <> ''")
-    newest = dated.where(F.col("job").isNotNull()).agg(F.max("sheet_date").alias("newest_date"))
-    return dated.join(F.broadcast(newest), F.col("sheet_date") == F.col("newest_date")).drop(
-        "sheet_date", "newest_date")
+    return latest_dated_file(lines, valid=F.col("job").isNotNull(),
+                             date_pattern=r"^(\d{4}-\d{2}-\d{2})")
 
 
 def aging_report(lines: DataFrame) -> DataFrame:
@@ -338,10 +336,8 @@ DEFAULT_USER = "avery.calder@mail.example"
 def entitled_payroll(payroll_files: DataFrame, lines: DataFrame, email: str = DEFAULT_USER
                      ) -> DataFrame:
     """Payroll lines that one user may see, by the locations granted to the user."""
-    rights = (kind_rows(lines, "access").where(F.col("email") == email)
-              .select(F.col("location").alias("granted")).distinct())
-    return payroll_costing(payroll_files).join(
-        rights, F.col("location") == F.col("granted"), "left_semi")
+    return entitled_rows(payroll_costing(payroll_files), kind_rows(lines, "access"), email,
+                         ["location"], user_col="email")
 
 
 def run_entitled_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -341,7 +341,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                    "copied_texts")
     spread = texts.join(F.broadcast(copied), "key", "left").select(
         "id", "text", "key", "owner",
-        F.when(F.col("copied"), F.pmod("owner", F.lit(salts)).cast("int")).otherwise(0).alias("place"))
+        F.coalesce(F.when(F.col("copied"), F.pmod("owner", F.lit(salts)).cast("int")), F.lit(0))
+        .alias("place"))
 
     def everywhere(found: DataFrame) -> DataFrame:
         """Rows by key, once for each place that the key's texts are spread over."""
@@ -360,7 +361,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
               .join(F.broadcast(common), "anchor", "left")
               .withColumn("common", F.coalesce("common", F.lit(False)))
               .withColumn("salt", F.when(F.col("common"), F.pmod(F.hash("name"), F.lit(salts)))
-                          .otherwise(0)))
+                          .otherwise(0))
+              .repartition("anchor", "salt"))  # serves both windows below
     alike = Window.partitionBy("anchor", "salt", "name")
     group = Window.partitionBy("anchor", "salt")
     is_block = F.col("name").isNotNull()

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.columns import ntz
@@ -34,19 +34,34 @@ def merge_state(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_rows(rows, list(KEYS), "valid_from").distinct()
 
 
-def read_state(spark: SparkSession, table: str, version: int | None = None) -> DataFrame:
-    """State at ``version`` (default: the newest written)."""
-    log = spark.read.parquet(table)
-    if version is None:
-        version = log.agg(F.max("version")).first()[0]
-    return log.filter(F.col("version") == version).drop("version")
+def _part(parts: int) -> Column:
+    return F.pmod(F.xxhash64(*KEYS), F.lit(parts)).cast("int")
 
 
-def merge_batch(spark: SparkSession, table: str, batch: DataFrame, version: int) -> None:
-    """Merge ``batch`` onto state ``version - 1`` and write it as ``version``."""
-    previous = read_state(spark, table, version - 1) if version > 0 else None
-    (merge_state(previous, batch).withColumn("version", F.lit(version)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(table))
+def read_state(spark: SparkSession, table: str, version: int | None = None) -> DataFrame:
+    """State at ``version`` (default: the newest written): the latest of each part up to then."""
+    log = spark.read.parquet(table)
+    if version is not None:
+        log = log.filter(F.col("version") <= version)
+    newest = log.groupBy("part").agg(F.max("version").alias("version"))  # a row for each part
+    return log.join(F.broadcast(newest), ["part", "version"]).drop("part", "version")
+
+
+def merge_batch(spark: SparkSession, table: str, batch: DataFrame, version: int,
+                parts: int = 64) -> None:
+    """Merge ``batch`` onto the state before ``version`` and write what it changes as ``version``.
+
+    The state is dealt to ``parts`` by a hash of the key.  Only parts with a
+    key of the batch are read and written; the others keep their last version.
+    """
+    previous = None
+    if version > 0:
+        touched = F.broadcast(batch.select(_part(parts).alias("touched")).distinct())
+        previous = read_state(spark, table, version - 1).join(
+            touched, _part(parts) == F.col("touched"), "left_semi")
+    (merge_state(previous, batch).withColumn("part", _part(parts))
+     .withColumn("version", F.lit(version)).repartition("part").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("part", "version").parquet(table))
 
 
 def current_jobs(state: DataFrame) -> DataFrame:

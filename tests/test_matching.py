@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.compare import changed_rows
 from tallyline.operators.hierarchy import hierarchy
-from tallyline.operators.keys import find_keys
+from tallyline.operators.keys import _repeats, find_keys, minimal_keys
 from tallyline.operators.names import compared_name, similar_names
 from tallyline.operators.ranges import overlap_join, overlapping_pairs, use_up
 from tallyline.plans import investigations
@@ -216,3 +216,16 @@ def test_milestone_paths(spark):
         1: ("received>contacted>inspected", "", "", "", 1),
         2: ("inspected>received>inspected>started", "contacted,work_authorized,estimate_approved",
             "inspected", "inspected", 1)}
+
+
+def test_keys_are_found_without_moving_every_row_for_each_set(spark):
+    """A repeat among many rows refutes a set on a share of them; a single one still counts."""
+    rows = spark.range(20000).select(
+        "id", (F.col("id") % 5000).alias("a"), F.col("id").cast("int").alias("b"),
+        F.when(F.col("id") == 7, 8).otherwise(F.col("id")).alias("once_repeated"))
+    columns = ["id", "a", "b", "once_repeated"]
+    marked = rows.withColumn("__row", F.xxhash64("id"))
+    sets = [("a",), ("b",), ("once_repeated",)]
+    assert set(_repeats(marked, columns, sets, share=256)) == {("a",)}
+    assert set(_repeats(marked, columns, sets)) == {("a",), ("once_repeated",)}
+    assert minimal_keys(rows) == [("id",), ("b",), ("a", "once_repeated")]

@@ -113,7 +113,7 @@ def use_up(rows: DataFrame, keys: Sequence[str], side: Column, day: str, order:
                                         F.max("__second").alias("__second"))
             .withColumn("__piece", F.floor(F.col("__at") / step).cast("bigint")))
     sides = ("__first", "__second")
-    line = ordered_scan(line, keys, "__piece", ["__piece", "__at"], last_segment=1 << 62,
+    line = ordered_scan(line, keys, "__piece", ["__piece", "__at"],
                         last_known=[(f"{c}_before", F.col(c)) for c in sides])
     for c in sides:
         current = F.coalesce(F.col(c), F.col(f"{c}_before"))

@@ -14,7 +14,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyline.operators.sequence import (
-    day_intervals, previous_value, running_aggregate, sequence_number,
+    day_intervals, ordered_scan, previous_value, running_aggregate, sequence_number,
 )
 from tallyline.operators.snapshots import latest_elements, latest_file, latest_rows
 from tallyline.operators.temporal import asof_lookup, validity_intervals
@@ -132,3 +132,33 @@ def test_running_aggregate_whole_day_peers(events):
     want = events.withColumn("r", F.sum("amount").over(w))
     got = running_aggregate(events, ["job"], "day", ["day"], F.col("amount"), "r", peers=True)
     assert _same(got, want, ["id", "r"])
+
+
+def test_scan_shuffles_the_rows_once(spark, events):
+    """The join with carried values finds the rows dealt by the window pass, NULL keys too."""
+    text = "stamp"
+    got = sequence_number(events, ["job"], "day", ORDER, "n").select("id", text, "n")
+    with_adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = got.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", with_adaptive)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # One for the rows; the summary is dealt by segment, by key and by segment again.
+    assert plan.count("Exchange hashpartitioning") == 4
+
+
+def test_values_are_carried_between_months(spark):
+    rows = spark.createDataFrame(
+        [(1, "a", dt.date(2024, 1, 30), None, Decimal(5)), (2, "a", dt.date(2024, 3, 2), None, None),
+         (3, "a", dt.date(2024, 3, 9), None, Decimal(7)), (4, "a", None, None, None),
+         (5, None, dt.date(2024, 3, 9), None, Decimal(1))], SCHEMA)
+    got = ordered_scan(rows, ["job"], "day", ORDER, sums=[("total", F.col("amount"))],
+                       overall=[("latest", F.col("amount"))], intervals=("start", "end", 1))
+    assert [tuple(x) for x in got.orderBy("id").select("total", "latest", "end").collect()] == [
+        (5, 7, dt.datetime(2024, 3, 1, 23, 59)), (5, 7, dt.datetime(2024, 3, 8, 23, 59)),
+        (12, 7, None), (12, 7, dt.datetime(9999, 12, 31, 23, 59, 59)),
+        (1, 1, dt.datetime(9999, 12, 31, 23, 59, 59))]

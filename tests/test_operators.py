@@ -14,10 +14,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyline.operators.sequence import (
-    day_intervals, ordered_scan, previous_value, running_aggregate, sequence_number,
+    day_intervals, ordered_scan, previous_value, running_aggregate, sequence_number, span_of,
 )
 from tallyline.operators.snapshots import latest_elements, latest_file, latest_rows
 from tallyline.operators.temporal import asof_lookup, validity_intervals
+from tallyline.sources.staging import stage_dealt
 from tallyline.testing import normalise
 
 SCHEMA = "id long, job string, day date, stamp string, amount decimal(18,2)"
@@ -162,3 +163,44 @@ def test_values_are_carried_between_months(spark):
         (5, 7, dt.datetime(2024, 3, 1, 23, 59)), (5, 7, dt.datetime(2024, 3, 8, 23, 59)),
         (12, 7, None), (12, 7, dt.datetime(9999, 12, 31, 23, 59, 59)),
         (1, 1, dt.datetime(9999, 12, 31, 23, 59, 59))]
+
+
+def _planned_shuffles(df):
+    conf = df.sparkSession.conf
+    changed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            conf.set(name, value)
+        return df.select("*")._jdf.queryExecution().executedPlan().toString().count(
+            "Exchange hashpartitioning")
+    finally:
+        for name, value in before.items():
+            conf.set(name, value)
+
+
+def test_dealt_rows_stay_where_they_are(spark):
+    """Scans and lookups of staged events move only what a month carries, with equal results."""
+    rnd = random.Random(4)
+    days = [dt.date(2024, m, d) for m in (1, 2, 4) for d in (1, 2, 15, 28)] + [None]
+    plain = spark.createDataFrame(
+        [(i, rnd.choice(["HOT", "HOT", "a", "b", None]), rnd.choice(days), None, Decimal(i))
+         for i in range(200)], SCHEMA)
+    span = span_of(["job"], "day")
+    dealt = stage_dealt([plain.where("id % 2 = 0").withColumn("span", span),
+                         plain.where("id % 2 = 1").withColumn("span", span)], "events", "span")
+    assert dealt.count() == 200
+
+    def steps(rows):
+        rows = ordered_scan(rows, ["job"], "day", ["day", "id"], number="n",
+                            sums=[("total", F.col("amount"))])
+        some = rows.where("id % 7 = 0 and (job <> 'a' or day is not null)")
+        periods = day_intervals(some.drop("n", "n_count", "total"), ["job"], "day", ["day", "id"])
+        return asof_lookup(rows, periods, "job", F.col("day").cast("timestamp_ntz"), "valid_from",
+                           "valid_to", {"hit": F.col("id")})
+
+    got = steps(dealt)
+    assert _same(got, steps(plain), ["id", "total", "n", "n_count", "hit"])
+    assert got.where("hit is not null").count() > 20
+    lone = ordered_scan(dealt, ["job"], "day", ["day", "id"], number="n")
+    assert _planned_shuffles(lone) == 2  # the months by key and back by month

@@ -7,7 +7,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tallyline.operators.sequence import span_of
 from tallyline.plans import revenue as r
+from tallyline.sources.staging import stage_dealt
 from tallyline.testing import normalise
 
 D = dt.date
@@ -236,3 +238,32 @@ def test_completion_inputs_take_the_override_in_force_and_drop_void_jobs(spark):
                                      ("A", D(2024, 3, 1), None, 1.0)]
     assert {(x["short_rule_date"], x["long_rule_date"]) for x in rows} == {
         (D(2024, 1, 15), D(2024, 1, 22))}
+
+
+def test_job_dimensions_meet_dealt_events_where_they_are(spark):
+    events = spark.createDataFrame(
+        [("A", D(2024, 1, 5), Decimal(30), Decimal(100)), ("A", None, Decimal(40), Decimal(100)),
+         ("V", D(2024, 1, 1), Decimal(1), Decimal(1)), (None, D(2024, 1, 1), Decimal(1), Decimal(1))],
+        "job string, event_date date, jtd_cost decimal(28,2), estimated_cost decimal(28,2)")
+    overrides = spark.createDataFrame(
+        [("A", dt.datetime(2023, 12, 2), dt.datetime(2024, 1, 20), Decimal("0.4"))],
+        "job string, valid_from timestamp_ntz, valid_to timestamp_ntz, override decimal(18,2)")
+    jobs = spark.createDataFrame(
+        [("A", "Roof", "02", None, None), ("V", "Roof VOID", "02", None, None)],
+        "job string, description string, job_type string, revised_comp_date date, "
+        "actual_complete_date date")
+    dealt = stage_dealt([events.withColumn("span", span_of(["job"], "event_date"))], "events", "span")
+    changed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        got = r.completion_inputs(dealt, overrides, jobs)
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        rows = got.collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert "hashpartitioning(job#" not in plan
+    assert {(x["job"], x["event_date"], x["percent_override"]) for x in rows} == {
+        ("A", D(2024, 1, 5), Decimal("0.40")), ("A", None, None)}

@@ -71,6 +71,23 @@ def test_revenue_is_restated_by_late_arrivals_only(spark, data_dir):
         F.col("synced_at") > F.lit(closing.FIRST_KNOWN)).count() == 0
 
 
+def test_closing_takes_the_month_and_the_latest_events_only(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    june = dt.date(2026, 6, 30)
+    package = closing.MonthEnd(spark, root, june)
+    in_june = F.trunc("event_date", "month") == F.lit(dt.date(2026, 6, 1))
+    assert package.revenue.where(~in_june).count() == 0
+    events = revenue.run_revenue_recognition(spark, root, june)
+    summed = [F.sum(f"incremental_{x}") for x in ("revenue", "cost", "work_billed")]
+    assert package.revenue.agg(*summed).first() == events.where(in_june).agg(*summed).first()
+    assert normalise(package.schedule.drop("dbid").collect()) == normalise(
+        revenue.wip_schedule(events, june).collect())
+    variances_of_june = ledger.run_ledger_reconciliation(spark, root).where(
+        (F.coalesce("month_jc", "month_gl") == 6) & (F.coalesce("year_jc", "year_gl") == 2026))
+    assert normalise(package.variances.collect()) == normalise(variances_of_june.collect())
+    assert package.variances.count() > 0
+
+
 def test_closing_a_month_again_replaces_it(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
     may, june = dt.date(2026, 5, 31), dt.date(2026, 6, 30)

@@ -267,3 +267,25 @@ def test_job_dimensions_meet_dealt_events_where_they_are(spark):
     assert "hashpartitioning(job#" not in plan
     assert {(x["job"], x["event_date"], x["percent_override"]) for x in rows} == {
         ("A", D(2024, 1, 5), Decimal("0.40")), ("A", None, None)}
+
+
+def test_monthly_revenue_sums_events_before_they_meet_the_job_dimension(spark):
+    events = spark.createDataFrame(
+        [("22-04-11001", D(2024, 1, 5), Decimal(3), Decimal(2), None),
+         ("22-04-11001", D(2024, 1, 9), Decimal(4), Decimal(1), Decimal(5)),
+         ("22-04-11001", D(2024, 2, 1), Decimal(1), Decimal(1), None),
+         ("22-04-11002", D(2024, 1, 7), None, Decimal(6), None),
+         ("22-04-12003", D(2024, 1, 7), Decimal(9), Decimal(9), Decimal(9)),
+         (None, D(2024, 1, 7), Decimal(8), None, None)],
+        "job string, event_date date, incremental_revenue decimal(28,2), "
+        "incremental_cost decimal(28,2), incremental_work_billed decimal(28,2)")
+    jobs = spark.createDataFrame([("22-04-11001", "METRO"), ("22-04-11002", "METRO"),
+                                  ("22-04-12003", None)], "job string, dbid string")
+    monthly = r.monthly_revenue_by_division(events, jobs)
+    assert {tuple(x) for x in monthly.collect()} == {
+        (D(2024, 1, 1), "METRO", "11", Decimal(7), Decimal(9), Decimal(5), 2),
+        (D(2024, 2, 1), "METRO", "11", Decimal(1), Decimal(1), None, 1),
+        (D(2024, 1, 1), None, "12", Decimal(9), Decimal(9), Decimal(9), 1),
+        (D(2024, 1, 1), None, None, Decimal(8), None, None, 0)}
+    plan = monthly._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [job#" in plan[plan.index("Join LeftOuter"):]
